@@ -25,6 +25,11 @@ def clamp_to_scale(value: Column | str) -> Column:
     return F.least(F.greatest(value, F.lit(MIN_RATING)), F.lit(MAX_RATING))
 
 
-def rounded(score: Column | str) -> Column:
-    """A score at the precision at which scores are compared."""
-    return F.round(score, SCORE_PLACES)
+def rounded(score: str) -> Column:
+    """A SQL expression at the precision at which scores are compared, halves away from zero.
+
+    This stays in floating point, where ``round`` would build a decimal number for every row.
+    """
+    units = f"abs({score}) * 1e{SCORE_PLACES}"
+    nearest = f"signum({score}) * floor({units} + 0.5D) / 1e{SCORE_PLACES}"
+    return F.expr(f"IF({units} < {2**52}, {nearest}, {score})")

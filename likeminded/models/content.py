@@ -21,10 +21,11 @@ def movie_traits(movies: DataFrame, tags: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(movie_name()), F.lit(r"\p{L}+"), 0)
     decade = (F.floor(release_year() / 10) * 10).cast("string")
     traits = (
-        movies.select("movie_id", F.lit("genre").alias("kind"), F.explode(genre_list()).alias("text"))
+        movies.select("movie_id", F.lit("genre"), F.explode(genre_list()))
         .union(movies.select("movie_id", F.lit("word"), F.explode(words)))
         .union(movies.select("movie_id", F.lit("decade"), decade))
         .union(tags.select("movie_id", F.lit("tag"), folded("tag")))
+        .toDF("movie_id", "kind", "text")
     )
     named = traits.where("text <> ''").selectExpr("movie_id", "kind || ':' || text AS trait")
     return named.distinct()

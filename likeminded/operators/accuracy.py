@@ -8,13 +8,15 @@ from likeminded.functions.scale import MAX_RATING, rounded
 from likeminded.operators.matrix import CELL, finite_ratings
 from likeminded.operators.ranking import with_position
 from likeminded.operators.selection import drop_undefined
-from likeminded.operators.skew import lookup_join
+from likeminded.operators.skew import KeySizes, lookup_join
 from likeminded.workspace import materialize
 
 
-def with_actuals(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
+def with_actuals(
+    predictions: DataFrame, ratings: DataFrame, heavy: KeySizes | None = None
+) -> DataFrame:
     """Each finite rating row that has a prediction row, with that row's columns."""
-    return lookup_join(finite_ratings(ratings), predictions, CELL)
+    return lookup_join(finite_ratings(ratings), predictions, CELL, heavy=heavy)
 
 
 def user_accuracy(matched: DataFrame, max_rating: float = MAX_RATING) -> DataFrame:
@@ -38,8 +40,8 @@ def user_accuracy(matched: DataFrame, max_rating: float = MAX_RATING) -> DataFra
 
 def strict_accuracy(matched: DataFrame, max_rating: float = MAX_RATING) -> DataFrame:
     """Each user's ``accuracy`` over their ``n`` defined predictions."""
-    predicted = drop_undefined(matched, "prediction")
-    return predicted.groupBy("user_id").agg(aggregates.accuracy(max_rating), F.expr("count(*) AS n"))
+    per_user = drop_undefined(matched, "prediction").groupBy("user_id")
+    return per_user.agg(aggregates.accuracy(max_rating), F.expr("count(*) AS n"))
 
 
 def global_accuracy(predictions: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def rating_floods(dated: DataFrame, min_ratings: int = 5, min_gap: float = 1.5)
             "n_other",
             "try_divide(other_sum, n_other) AS other_avg",
         )
-        .where(rounded(F.expr("abs(day_avg - other_avg)")) >= min_gap)
+        .where(rounded("abs(day_avg - other_avg)") >= min_gap)
     )
 
 
@@ -148,4 +148,5 @@ def _copying(matrix: DataFrame) -> DataFrame:
 
 def _retractions(feed: DataFrame) -> DataFrame:
     share = f"count_if(kind = 'retract') / (count(*) + {_BENEFIT_OF_DOUBT}) AS retraction_share"
-    return feed.select("event_id", "user_id", "kind").distinct().groupBy("user_id").agg(F.expr(share))
+    events = feed.select("event_id", "user_id", "kind").distinct()
+    return events.groupBy("user_id").agg(F.expr(share))

@@ -89,7 +89,8 @@ def user_influence(
         )
     )
     heavy = heavy_keys(flows, "source")
-    received = F.lit((1 - damping) * even_share) + damping * F.expr("sum(value * share)")
+    restarts = (1 - damping) * even_share * F.expr("count_if(NOT follows)")
+    received = restarts + damping * F.expr("sum(value * share)")
 
     def passed_on(values: DataFrame) -> DataFrame:
         sources = values.withColumnRenamed("node", "source").hint("shuffle_hash")

@@ -37,8 +37,8 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """Sum up each user's finite ratings of a movie, so that repeats can't multiply in a join.
 
-    Columns: ``user_id``, ``movie_id``, ``n_ratings``, ``total``, ``squares`` and ``varies``, which
-    is true if the ratings aren't all the same.
+    Columns: ``user_id``, ``movie_id``, ``n_ratings``, ``total``, ``squares``, the ``lowest`` rating
+    and ``varies``, which is true if the ratings aren't all the same.
     """
     return (
         finite_ratings(ratings)
@@ -47,6 +47,7 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_ratings"),
             _sum_without_drift("rating").alias("total"),
             _sum_without_drift("rating * rating").alias("squares"),
+            F.expr("min(rating) AS lowest"),
             F.expr("min(rating) < max(rating) AS varies"),
         )
     )
@@ -71,7 +72,7 @@ def dated_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def versioned_ratings(ratings: DataFrame) -> DataFrame:
-    """The rows of :func:`current_ratings` with ``n_versions``, the number of distinct valid rows."""
+    """:func:`latest_valid_ratings` with ``n_versions``, the number of distinct valid rows."""
     versions = ratings.where(is_on_scale()).select(*CELL, "rated_at", "rating").distinct()
     return (
         versions.groupBy(CELL)

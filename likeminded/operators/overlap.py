@@ -26,8 +26,8 @@ def overlapping_users(matrix: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     rated = matrix.select(CELL)
     candidates = _candidates(
         rated,
-        needed=lambda size, other: f"{min_jaccard} * ({size} + {other}) / (1 + {min_jaccard})",
-        least_needed=lambda size: f"{min_jaccard} * {size}",
+        needed=lambda size, other: f"{min_jaccard / (1 + min_jaccard)}D * ({size} + {other})",
+        least_needed=lambda size: f"{min_jaccard}D * {size}",
     )
     return larger_id_first(
         shared_ratings(candidates, rated)
@@ -47,7 +47,7 @@ def copied_profiles(matrix: DataFrame, min_equal: int = 10, min_share: float = 0
     rated = matrix.select(*CELL, "rating")
 
     def least_needed(size: str) -> str:
-        return f"greatest({min_equal}, {min_share} * {size})"
+        return f"greatest({min_equal}, {min_share}D * {size})"
 
     candidates = _candidates(rated, lambda size, _: least_needed(size), least_needed)
     return larger_id_first(
@@ -75,13 +75,16 @@ def _candidates(
         .selectExpr("user_id", *entry, "position", "group_size AS size")
     )
 
+    def whole(overlap: str) -> str:
+        return f"ceil({overlap} - 1e-6)"
+
     def prefixes(overlap: str) -> DataFrame:
-        unjoined = f"least(ceil({overlap}) - 1, ceil({_UNJOINED_SHARE} * ceil({overlap})))"
-        with_rest = rarest_first.withColumn("unjoined", F.expr(f"bigint({unjoined})"))
+        unjoined = f"least({whole(overlap)} - 1, ceil({_UNJOINED_SHARE}D * {whole(overlap)}))"
+        with_rest = rarest_first.withColumn("unjoined", F.expr(unjoined))
         return with_rest.where("position <= size - unjoined")
 
     larger, smaller = prefixes(least_needed("size")), prefixes(needed("size", "size"))
-    wanted = needed("double(size)", "double(other_size)") + " - 1e-6"
+    wanted = whole(needed("size", "other_size"))
     return materialize(
         expanding_join(larger, as_other(smaller, *entry), entry, spread_by="user_id")
         .where("size > other_size OR (size = other_size AND user_id > other_user_id)")

@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likeminded.operators.matrix import CELL, finite_ratings
+from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.ranking import top_k
-from likeminded.operators.skew import crowded_ids, crowding, expanding_join, heavy_keys, lookup_join
+from likeminded.operators.skew import crowded_ids, crowding, expanding_join, lookup_join
+from likeminded.workspace import materialize
 
 PAIR = ["user_id", "other_user_id"]
 
@@ -55,9 +56,13 @@ def first_pair_per_item(ratings: DataFrame) -> DataFrame:
 
     That is its two lowest-numbered raters, each with their lowest rating of it.
     """
-    lowest = finite_ratings(ratings).groupBy(CELL).agg(F.min("rating").alias("rating"))
+    return first_pair_of_cells(rating_cells(ratings))
+
+
+def first_pair_of_cells(cells: DataFrame) -> DataFrame:
+    """:func:`first_pair_per_item`, from :func:`~likeminded.operators.matrix.rating_cells`."""
     return (
-        top_k(lowest, ["movie_id"], ["user_id"], 2)
+        top_k(cells.selectExpr(*CELL, "lowest AS rating"), ["movie_id"], ["user_id"], 2)
         .groupBy("movie_id")
         .agg(
             F.expr("min(user_id) AS user_id"),
@@ -109,29 +114,41 @@ def sum_over_shared_movies(
 
     The result holds every pair that shares at least ``min_shared`` movies, and may hold others; the
     sums are always exact. Such a pair still meets when any ``min_shared - 1`` movies are left out.
-    So that many of the most crowded movies are never paired up: their terms are looked up
-    afterwards, for the pairs that met elsewhere. A movie that everyone has rated thus costs one row
-    per rater instead of one per two raters.
+    So that many of the most crowded movies are held back from the join. Users carry their ratings
+    of them along instead, and the terms are added once to each pair that meets elsewhere. A movie
+    that everyone has rated thus costs one value per rating instead of one row per two raters.
 
     ``enough_alone`` and ``focus`` name boolean columns. Two ratings marked ``enough_alone`` make a
     pair wanted whatever else it shares. ``focus`` marks all ratings of some users and limits the
-    result to pairs with one of them, who comes first. Otherwise the larger id comes first.
+    result to pairs with one of them, who comes first. Otherwise the larger id comes first. The
+    remaining columns are those that ``terms`` reads, and must not be null.
     """
+    values = [name for name in matrix.columns if name not in (*CELL, enough_alone, focus)]
     held = list(crowded_ids(matrix, "movie_id"))[: min_shared - 1] if min_shared > 1 else []
+    slots = {f"held_{number}_": movie for number, movie in enumerate(held)}
     is_held = F.col("movie_id").isin(held) if held else F.lit(False)
-    paired = matrix.where(~is_held | F.expr(enough_alone or "false"))
-    meetings = _meetings(paired, focus).withColumn("is_held", is_held)
-    sums = meetings.groupBy(PAIR).agg(
-        F.expr("count(*) AS n_meetings"),
-        *(
-            F.expr(f"sum(IF(is_held, 0, {term})) AS {name}")
-            for name, term in terms("", "other_").items()
-        ),
+    if held:
+        joined = matrix.where(~is_held | F.expr(enough_alone or "false"))
+        carried = _one_row_per_user(matrix.where(is_held), slots, values)
+        matrix = materialize(lookup_join(joined, carried, "user_id", "left"))
+
+    totals = {name: f"sum(IF(is_held, 0, {term}))" for name, term in terms("", "other_").items()}
+    for slot in slots:
+        is_shared = f"{slot}{values[0]} IS NOT NULL AND other_{slot}{values[0]} IS NOT NULL"
+        for name, term in terms(slot, f"other_{slot}").items():
+            totals[name] += f" + IF({is_shared}, {term}, 0)"
+    luggage = [side + slot + name for side in ("", "other_") for slot in slots for name in values]
+    return (
+        _meetings(matrix, focus)
+        .withColumn("is_held", is_held)
+        .groupBy(*PAIR, *luggage)
+        .agg(
+            F.expr("count(*) AS n_meetings"),
+            *(F.expr(f"{total} AS {name}") for name, total in totals.items()),
+        )
+        .where(f"n_meetings >= {1 if enough_alone else min_shared - len(held)}")
+        .select(*PAIR, *totals)
     )
-    if not enough_alone:
-        sums = sums.where(f"n_meetings >= {min_shared - len(held)}")
-    sums = sums.drop("n_meetings")
-    return _add_held_movies(sums, matrix, terms, held) if held else sums
 
 
 def _meetings(matrix: DataFrame, focus: str | None) -> DataFrame:
@@ -142,21 +159,11 @@ def _meetings(matrix: DataFrame, focus: str | None) -> DataFrame:
     return expanding_join(firsts, others, "movie_id", spread_by="user_id").where(once)
 
 
-def _add_held_movies(sums: DataFrame, matrix: DataFrame, terms: Terms, held: list) -> DataFrame:
-    """Attach both users' ratings of the held movies, a column for each, and add their terms."""
-    values = F.struct(*(name for name in matrix.columns if name not in CELL))
-    slots = {f"held_{number}": F.col("movie_id") == movie for number, movie in enumerate(held)}
-    per_user = (
-        matrix.where(F.col("movie_id").isin(held))
-        .groupBy("user_id")
-        .agg(*(F.max(F.when(match, values)).alias(slot) for slot, match in slots.items()))
+def _one_row_per_user(ratings: DataFrame, slots: dict, values: list[str]) -> DataFrame:
+    return ratings.groupBy("user_id").agg(
+        *(
+            F.max(F.when(F.col("movie_id") == movie, F.col(name))).alias(slot + name)
+            for slot, movie in slots.items()
+            for name in values
+        )
     )
-    heavy = heavy_keys(matrix, "user_id")
-    sums = lookup_join(sums, per_user, "user_id", "left", heavy=heavy)
-    sums = lookup_join(sums, as_other(per_user), "other_user_id", "left", heavy=heavy)
-
-    totals = {name: name for name in terms("", "other_")}
-    for slot in slots:
-        for name, term in terms(f"{slot}.", f"other_{slot}.").items():
-            totals[name] += f" + IF({slot} IS NULL OR other_{slot} IS NULL, 0, {term})"
-    return sums.selectExpr(*PAIR, *(f"{total} AS {name}" for name, total in totals.items()))

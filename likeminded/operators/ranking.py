@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from likeminded.operators.skew import heavy_keys, lookup_join
+from likeminded.operators.skew import heavy_keys
 from likeminded.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -38,7 +38,7 @@ def with_position(rows: DataFrame, order: Order, name: str, first: int = 1) -> D
     laid_out = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+        .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     parts = laid_out.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect()
     spans = {part: (size, start) for part, size, start in parts}
@@ -57,10 +57,11 @@ def with_position_in_group(rows: DataFrame, group: str, order: Order) -> DataFra
     heavy = heavy_keys(rows, group)
     if not heavy:
         return _numbered_by_window(rows, group, order)
-    is_heavy = F.col(group).isin([value for (value,) in heavy])
+    ids = [value for (value,) in heavy if value is not None]
+    is_heavy = F.coalesce(F.col(group).isin(ids), F.lit(False))
     serials = with_position(rows.where(is_heavy), [group, *order], "_overall")
     spans = serials.groupBy(group).agg(F.min("_overall").alias("_first"), F.count("*").alias("_n"))
-    numbered = lookup_join(serials, spans, group, heavy=heavy).selectExpr(
+    numbered = serials.join(F.broadcast(spans), group).selectExpr(
         *rows.columns, "_overall - _first + 1 AS position", "_n AS group_size"
     )
     return _numbered_by_window(rows.where(~is_heavy), group, order).unionByName(numbered)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likeminded.functions.correlation import MOMENTS, cell_terms, pearson, rating_terms
-from likeminded.functions.scale import rounded
+from likeminded.functions.scale import SCORE_PLACES, rounded
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.pairing import (
     PAIR,
     as_other,
     co_ratings,
-    first_pair_per_item,
+    first_pair_of_cells,
     larger_id_first,
     sum_over_shared_movies,
 )
@@ -49,15 +49,16 @@ def co_rating_terms(ratings: DataFrame) -> DataFrame:
     return with_moment_terms(pairs).withColumn("n", F.expr("1L")).select(*PAIR, *MOMENTS)
 
 
-def first_pair_similarity(ratings: DataFrame) -> DataFrame:
+def first_pair_similarity(cells: DataFrame) -> DataFrame:
     """Moments and similarity of directed pairs, from just one pair of raters per movie."""
-    return with_pearson(pair_moments(with_moment_terms(first_pair_per_item(ratings))))
+    return with_pearson(pair_moments(with_moment_terms(first_pair_of_cells(cells))))
 
 
 def every_pair_similarity(cells: DataFrame) -> DataFrame:
     """Moments and similarity, defined or not, of all directed pairs with a shared movie."""
-    moments = sum_over_shared_movies(cells, cell_terms, min_shared=1)
-    forward, backward = "user_id, other_user_id, x, y, xx, yy", "other_user_id, user_id, y, x, yy, xx"
+    moments = sum_over_shared_movies(cells.drop("lowest", "varies"), cell_terms, min_shared=1)
+    forward = "user_id, other_user_id, x, y, xx, yy"
+    backward = "other_user_id, user_id, y, x, yy, xx"
     return with_pearson(
         moments.selectExpr(f"stack(2, {forward}, {backward}) AS ({forward})", "xy", "n")
     )
@@ -86,7 +87,7 @@ def cell_similarity(cells: DataFrame, focus: DataFrame | None = None) -> DataFra
     Every combination of two users' ratings of a movie is an observation. So a single shared movie
     defines a similarity if both users gave it more than one value.
     """
-    return _similarity(cells, cell_terms, focus, min_shared=2, enough_alone="varies")
+    return _similarity(cells.drop("lowest"), cell_terms, focus, min_shared=2, enough_alone="varies")
 
 
 def matrix_similarity(
@@ -103,9 +104,14 @@ def matrix_similarity(
 
 
 def positive_similarity(matrix: DataFrame, min_shared: int) -> DataFrame:
-    """The rows of :func:`matrix_similarity` that are above zero once rounded."""
-    pairs = matrix_similarity(matrix, min_shared)
-    return pairs.withColumn("similarity", rounded("similarity")).where("similarity > 0")
+    """The :func:`positive_part` of :func:`matrix_similarity`."""
+    return positive_part(matrix_similarity(matrix, min_shared))
+
+
+def positive_part(pairs: DataFrame) -> DataFrame:
+    """The pairs with their similarity rounded, where that leaves it above zero."""
+    positive = pairs.where(f"similarity * 1e{SCORE_PLACES} >= 0.5")
+    return positive.withColumn("similarity", rounded("similarity"))
 
 
 def similarity_by_overlap(matrix: DataFrame) -> DataFrame:
@@ -116,8 +122,8 @@ def similarity_by_overlap(matrix: DataFrame) -> DataFrame:
     """
     moments = sum_over_shared_movies(matrix.select(*CELL, "rating"), rating_terms, min_shared=2)
     overlaps = materialize(
-        moments.where("n >= 2")
-        .select(F.col("n").alias("n_shared"), rounded(F.expr(pearson())).alias("similarity"))
+        with_pearson(moments.where("n >= 2"))
+        .select(F.col("n").alias("n_shared"), rounded("similarity").alias("similarity"))
         .groupBy("n_shared")
         .agg(
             F.expr("count(*) AS n_pairs"),

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from likeminded import settings
+from likeminded.sources.tables import small_table
 
 # Only the heaviest keys are listed, which bounds what is collected and broadcast.
 # A key that misses the list carries less than 1/4096 of the work.
@@ -22,22 +22,30 @@ Columns = str | Sequence[str]
 KeySizes = dict[tuple, int]
 Grid = dict[tuple, tuple[int, int]]
 
+_SIGHTINGS = 100
 _TILE = ["_left_tile", "_right_tile"]
 
 
 def heavy_keys(rows: DataFrame, key: Columns, more_than: int | None = None) -> KeySizes:
-    """Row counts of the keys with more than ``more_than`` rows, heaviest first.
+    """About how many rows the keys with more than ``more_than`` have, heaviest first.
 
-    By default these are the keys that are too large for one task.
+    By default these are the keys that are too large for one task. The sizes only steer the layout
+    of the work, never its result, so they are estimated at a fraction of the cost of counting.
     """
     limit = settings.tile_rows(rows.sparkSession) if more_than is None else more_than
-    sizes = rows.groupBy(*_names(key)).count().where(f"count > {limit}")
-    heaviest = sizes.orderBy(F.desc("count"), *_names(key)).limit(MAX_HEAVY_KEYS)
+    return oversized(_estimated_sizes(rows, _names(key), limit), key, "size", limit)
+
+
+def oversized(sizes: DataFrame, key: Columns, size: str, more_than: int | None = None) -> KeySizes:
+    """As :func:`heavy_keys`, from a table that already has each key's ``size``."""
+    limit = settings.tile_rows(sizes.sparkSession) if more_than is None else more_than
+    large = sizes.select(*_names(key), size).where(f"{size} > {limit}")
+    heaviest = large.orderBy(F.desc(size), *_names(key)).limit(MAX_HEAVY_KEYS)
     return {tuple(values): count for *values, count in heaviest.collect()}
 
 
 def crowded_ids(rows: DataFrame, column: str) -> dict:
-    """Row counts of the ids whose rows make more pairs than one task should get, heaviest first."""
+    """The sizes of the ids whose rows make more pairs than one task should get, heaviest first."""
     side = math.isqrt(settings.tile_rows(rows.sparkSession))
     return {value: count for (value,), count in heavy_keys(rows, column, side).items()}
 
@@ -94,15 +102,24 @@ def expanding_join(
     return left.join(right.hint("merge"), keys).drop(*_TILE)
 
 
+def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
+    """Each key's ``size``, right to about a tenth for those of ``resolution`` rows or more."""
+    share = min(1.0, _SIGHTINGS / resolution)
+    sighted = rows.select(keys).sample(share, seed=1)
+    return sighted.groupBy(keys).agg(F.expr(f"count(*) / {share!r}D AS size"))
+
+
 def _output_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:
     """Tiles for the keys with the most output, as square as they can be to copy the fewest rows."""
-    sides = left.selectExpr(*keys, "1L AS n_left", "0L AS n_right").union(
-        right.selectExpr(*keys, "0L", "1L")
+    per_tile = settings.tile_rows(left.sparkSession)
+    lefts, rights = (
+        _estimated_sizes(rows, keys, math.isqrt(per_tile)).withColumnRenamed("size", name)
+        for rows, name in ((left, "n_left"), (right, "n_right"))
     )
     largest = (
-        sides.groupBy(*keys)
-        .agg(F.expr("double(sum(n_left)) AS n_left"), F.expr("double(sum(n_right)) AS n_right"))
-        .where(f"n_left * n_right > {settings.tile_rows(left.sparkSession)}")
+        lefts.join(rights, keys, "full")
+        .fillna({"n_left": 1, "n_right": 1})
+        .where(f"n_left * n_right > {per_tile}")
         .orderBy(F.expr("n_left * n_right").desc())
         .limit(MAX_HEAVY_KEYS)
     )
@@ -125,9 +142,8 @@ def _cut_into_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], grid: Grid
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each row to one strip of its key's grid, with a copy for every tile along that strip."""
-    key_fields = left.select(*keys).schema.fields
-    schema = StructType(list(key_fields)).add("_left_tiles", "long").add("_right_tiles", "long")
-    shapes = left.sparkSession.createDataFrame([key + shape for key, shape in grid.items()], schema)
+    listed = [key + shape for key, shape in grid.items()]
+    shapes = small_table(left.sparkSession, listed, [*keys, "_left_tiles", "_right_tiles"])
 
     def deal(rows: DataFrame, own: str, across: str) -> DataFrame:
         # The partition number separates exact copies and, unlike a random salt, is the same again

@@ -8,7 +8,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likeminded.functions.aggregates import accuracy, accuracy_pct, coverage, mae, rmse, weighted_mean
+from likeminded.functions.aggregates import (
+    accuracy,
+    accuracy_pct,
+    coverage,
+    mae,
+    rmse,
+    weighted_mean,
+)
 from likeminded.functions.correlation import pearson, rating_terms
 from likeminded.functions.dates import utc_day
 from likeminded.functions.scale import is_on_scale, rounded
@@ -22,8 +29,8 @@ from likeminded.operators.selection import drop_undefined
 from likeminded.operators.skew import heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
-# Each trial adds six sums to a pair's row, and code generation stops at a hundred columns.
-_TRIALS_PER_PASS = 12
+# Each trial adds six sums to a pair's row. Many more make generated code too long to be compiled.
+_TRIALS_PER_PASS = 5
 
 
 def holdout_accuracy(predicted: DataFrame) -> DataFrame:
@@ -160,21 +167,24 @@ def _predict_trials(parts: DataFrame, tested: Sequence[int], trains: str) -> Dat
     """Run several trials on one pairing of the raters: each pair gets a similarity per trial."""
 
     def terms(a: str, b: str) -> dict[str, str]:
+        usable = {part: f"{a}part {trains} {part} AND {b}part {trains} {part}" for part in tested}
         return {
-            f"{moment}_{part}": f"IF({a}part {trains} {part} AND {b}part {trains} {part}, {term}, 0)"
+            f"{moment}_{part}": f"IF({usable[part]}, {term}, 0)"
             for part in tested
             for moment, term in rating_terms(a, b).items()
         }
 
     names = {part: f"similarity_{part}" for part in tested}
+    training = parts.where(" OR ".join(f"part {trains} {part}" for part in tested))
     similarities = materialize(
-        sum_over_shared_movies(parts, terms, min_shared=2)
+        sum_over_shared_movies(training, terms, min_shared=2)
+        .where(" OR ".join(f"n_{part} > 1" for part in tested))
         .selectExpr(*PAIR, *(f"{pearson(f'_{part}')} AS {name}" for part, name in names.items()))
-    ).dropna(how="all", subset=list(names.values()))
+    )
     targets = parts.where(F.col("part").isin(list(tested))).drop("rating")
     own_trial = " ".join(f"WHEN {part} THEN {name}" for part, name in names.items())
     return (
-        neighbour_votes(targets, parts, both_directions(similarities))
+        neighbour_votes(targets, training, both_directions(similarities))
         .where(f"other_part {trains} part")
         .withColumn("similarity", F.expr(f"CASE part {own_trial} END"))
         .groupBy(CELL)

@@ -1,6 +1,6 @@
 """Whole jobs over a folder of input tables.
 
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stores tables
-also takes an ``output_dir``, and uses a new folder under ``spark.checkpoint.dir`` without it. Beside
-each module, a ``*_sql`` module states the same results as plain DuckDB SQL, for the tests.
+also takes an ``output_dir``, and uses a new folder under ``spark.checkpoint.dir`` without it.
+Beside each module, a ``*_sql`` module states the same results as plain DuckDB SQL, for the tests.
 """

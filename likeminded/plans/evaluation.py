@@ -66,7 +66,7 @@ def first_pair_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed moments and the similarity of each user and partner."""
-    return similarity.first_pair_similarity(read_table(spark, data_dir, "ratings"))
+    return similarity.with_pearson(first_pair_moments(spark, data_dir))
 
 
 def defined_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ NEIGHBOUR_RATINGS = f"""
 
 _PREDICTION = f"{SIGNED_MEAN} AS prediction, sum(abs(similarity)) / count(*) AS confidence"
 
-PREDICT_RATINGS = f"SELECT user_id, movie_id, {_PREDICTION} FROM ({NEIGHBOUR_RATINGS}) r GROUP BY ALL"
+PREDICT_RATINGS = f"""
+    SELECT user_id, movie_id, {_PREDICTION} FROM ({NEIGHBOUR_RATINGS}) r GROUP BY ALL"""
 
 WITH_ACTUALS = f"SELECT * FROM {FINITE} JOIN ({PREDICT_RATINGS}) USING (user_id, movie_id)"
 

@@ -14,10 +14,11 @@ RECOMMEND_TOP_MOVIES = f"""
     FROM {top_lists(MATRIX)} LEFT JOIN movies USING (movie_id)"""
 
 EXPLAIN_RECOMMENDATIONS = f"""
+    WITH edges AS {neighbours(MATRIX, 20)}
     SELECT e.user_id, neighbour_id, r.movie_id, rating, similarity,
            similarity / sum(similarity) OVER (PARTITION BY e.user_id) AS weight
     FROM {top_lists(MATRIX)} l
-    JOIN {neighbours(MATRIX, 20)} e ON e.user_id = l.user_id
+    JOIN edges e ON e.user_id = l.user_id
     JOIN {MATRIX} r ON r.user_id = neighbour_id AND r.movie_id = l.movie_id
     WHERE l.rank = 1"""
 

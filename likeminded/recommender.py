@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from likeminded.functions.scale import MAX_RATING
 from likeminded.operators import accuracy, prediction, similarity
-from likeminded.operators.matrix import finite_ratings, rating_cells
+from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.selection import limit_ratings
+from likeminded.operators.skew import oversized
 from likeminded.sources.csv_files import load_dataset
 from likeminded.workspace import materialize
 
@@ -26,7 +27,9 @@ class Recommender:
     DataFrame that is built when it is first asked for.
     """
 
-    def __init__(self, ratings: DataFrame, pairing: str = ALL_PAIRS, max_rating: float = MAX_RATING):
+    def __init__(
+        self, ratings: DataFrame, pairing: str = ALL_PAIRS, max_rating: float = MAX_RATING
+    ):
         if pairing not in PAIRINGS:
             raise ValueError(f"pairing must be one of {PAIRINGS}, not {pairing!r}")
         self.ratings = finite_ratings(ratings)
@@ -45,7 +48,7 @@ class Recommender:
     def similarities(self) -> DataFrame:
         """Every user and partner, with their summed moments and similarity, defined or not."""
         if self.pairing == FIRST_PAIR:
-            return materialize(similarity.first_pair_similarity(self.ratings))
+            return materialize(similarity.first_pair_similarity(self._cells))
         return materialize(similarity.every_pair_similarity(self._cells))
 
     @cached_property
@@ -68,7 +71,8 @@ class Recommender:
             predictions = prediction.predict_rated_from_partners(self._cells, self.similarities)
         else:
             predictions = prediction.predict_rated_from_everyone(self._cells)
-        return accuracy.with_actuals(predictions, self.ratings)
+        heavy = oversized(self._cells, CELL, "n_ratings")
+        return accuracy.with_actuals(predictions, self.ratings, heavy)
 
     @cached_property
     def accuracies(self) -> DataFrame:

@@ -13,7 +13,7 @@ def tile_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The largest counted table of ids and numbers that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "5000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

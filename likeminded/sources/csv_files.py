@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from likeminded.sources import files
 
@@ -61,8 +62,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Whole numbers always get 64 bits, so that the schema doesn't change as ids grow.
     """
     rows = spark.read.csv(path, inferSchema=True, **_DIALECT)
-    widened = [(name, "bigint" if kind == "int" else kind) for name, kind in rows.dtypes]
-    return rows.select([rows[i].cast(kind).alias(name) for i, (name, kind) in enumerate(widened)])
+    widened = [
+        StructField(field.name, LongType()) if field.dataType == IntegerType() else field
+        for field in rows.schema
+    ]
+    return rows.to(StructType(widened))
 
 
 def export_dataset(dataset: Dataset, base: str) -> None:

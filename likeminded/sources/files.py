@@ -12,6 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted disk rather than in a distributed store."""
+    return _locate(spark, path)[0].getScheme() == "file"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, location = _locate(spark, pattern)

@@ -36,7 +36,9 @@ class TrendingMovies(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
-        self.untimely = self.table("untimely_events", SCHEMAS["rating_feed"], last_written("event_id"))
+        self.untimely = self.table(
+            "untimely_events", SCHEMAS["rating_feed"], last_written("event_id")
+        )
         self.charts = self.table(
             "charts",
             "window_start BIGINT, movie_id BIGINT, rank BIGINT, n_users BIGINT, rating_avg DOUBLE",
@@ -59,7 +61,7 @@ class TrendingMovies(StreamJob):
             .dropDuplicates(["event_id", "time"])
             .select(F.window("time", "24 hours", "6 hours"), "movie_id", "user_id", "rating")
         )
-        # A stream can't count distinct values, so each user's first event comes once more as a mark.
+        # A stream can't count distinct values, so each user's first event also leaves a mark.
         firsts = events.drop("rating").dropDuplicates()
         return (
             events.drop("user_id")
@@ -89,7 +91,7 @@ class RatingSessions(StreamJob):
     """Each user's sittings: runs of ratings that are at most ``gap`` seconds apart.
 
     A sitting stays open, as one row per movie, while an event could still extend it or join it to
-    another. Then it is summed up in the ``closed`` table, which tells whose recommendations are due.
+    another. Then it is summed up in the ``closed`` table, which tells whose lists are due.
     Unlike a session window, this never gathers a bulk account's events in one task.
     """
 
@@ -145,12 +147,13 @@ class RatingSessions(StreamJob):
         in_order = "PARTITION BY user_id ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
         pause = f"earliest - max(latest) OVER ({in_order} 1 PRECEDING)"
         start = f"max(IF(pause <= {self.gap}, NULL, earliest)) OVER ({in_order} CURRENT ROW)"
+        end = "max(latest) OVER (PARTITION BY user_id, session_start)"
         bounds = (
             slotted.groupBy("user_id", "slot")
             .agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
             .selectExpr("*", f"{pause} AS pause")
             .selectExpr("*", f"{start} AS session_start")
-            .selectExpr("*", "max(latest) OVER (PARTITION BY user_id, session_start) AS session_end")
+            .selectExpr("*", f"{end} AS session_end")
         )
         return (
             lookup_join(slotted.drop("session_start", "session_end"), bounds, ["user_id", "slot"])

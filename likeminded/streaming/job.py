@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from likeminded.sources import files
 from likeminded.sources.store import Fold, Table
 from likeminded.workspace import materialize, scratch_scope
 
@@ -21,6 +22,14 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a mounted disk the default manager starts several processes for each file that it renames.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _starting = threading.Lock()
 
 
@@ -51,7 +60,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        with _stream_defaults(self.spark):
+        on_disk = LOCAL_DISK_DEFAULTS if files.is_local(self.spark, self.folder) else {}
+        with _applying(self.spark, STREAM_DEFAULTS | on_disk):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"
@@ -85,12 +95,12 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _applying(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the defaults while queries start. Each query keeps a copy of the settings it saw."""
     with _starting:
-        unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STREAM_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

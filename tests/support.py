@@ -1,26 +1,83 @@
-"""Helpers for comparing results, whatever their row order."""
+"""Helpers for building small inputs and for comparing results whatever their row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from likeminded.sources.store import Table
 from likeminded.sources.tables import SCHEMAS
 
+RATINGS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
 
-def run_sql(statement: str, data_dir: str, **frames: DataFrame) -> pa.Table:
+# Users 1 and 3 agree with each other and disagree with user 2.
+THREE_USERS = [
+    (1, 1, 4.0),
+    (1, 2, 1.0),
+    (1, 4, 4.0),
+    (2, 2, 4.0),
+    (2, 4, 2.0),
+    (2, 5, 3.0),
+    (3, 2, 1.0),
+    (3, 4, 4.0),
+    (3, 5, 4.0),
+]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(table_name: str, at_label: str = "", written: bool = False):
+    """Within this context, stop just before an append to the table, or just after it."""
+    append = Table.append
+
+    def interrupted(self, rows, label=""):
+        stops = self.path.endswith(f"/{table_name}") and label == at_label
+        if written or not stops:
+            append(self, rows, label)
+        if stops:
+            raise Stopped
+
+    return mock.patch.object(Table, "append", interrupted)
+
+
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def sql_rows(statement: str, data_dir: str, **more: pa.Table) -> list[tuple]:
+    """The result of :func:`run_sql` as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(statement, data_dir, **more))))
+
+
+def run_sql(statement: str, data_dir: str, **more: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``data_dir`` and the given further tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            source = path / "*.parquet" if path.is_dir() else path
             # Loaded rather than viewed, because Parquet statistics say nothing about NaN.
-            connection.sql(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{source}')")
-        for name, frame in frames.items():
-            connection.register(name, frame.toArrow())
+            connection.sql(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
+        for name, rows in more.items():
+            connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()
 
 
