@@ -35,7 +35,7 @@ def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
         ).first()
         if not unsettled:
             break
-        heavy = None if busiest > settings.tile_rows(links.sparkSession) else {}
+        heavy = None if busiest > settings.key_rows(links.sparkSession) else {}
         upward = lookup_join(ends.where("other_user_id > user_id"), hubs, "user_id", heavy=heavy)
         lifted = upward.selectExpr("other_user_id AS user_id", "hub AS other_user_id").distinct()
         links = materialize(_small_star(materialize(lifted)))

@@ -51,12 +51,15 @@ def predict_ratings(
     )
 
 
-def neighbour_votes(targets: DataFrame, matrix: DataFrame, edges: DataFrame) -> DataFrame:
+def neighbour_votes(
+    targets: DataFrame, matrix: DataFrame, edges: DataFrame, crowded: dict | None = None
+) -> DataFrame:
     """One row per target user and movie and per linked user who rated that movie.
 
     A row has the columns of the target, of the directed edge and, prefixed, of the rating. Votes
     can be found among a movie's raters or among a user's links. A target on a crowded movie takes
-    whichever list is shorter, so that the movie's audience is never paired with itself.
+    whichever list is shorter, so that the movie's audience is never paired with itself. A caller
+    who knows the matrix's ``crowded`` movies can pass them to save a scan.
     """
     raters = as_other(matrix, "movie_id")
 
@@ -67,7 +70,7 @@ def neighbour_votes(targets: DataFrame, matrix: DataFrame, edges: DataFrame) ->
         linked = expanding_join(some, edges, "user_id", spread_by=CELL)
         return linked.join(raters, ["other_user_id", "movie_id"])
 
-    crowded = crowded_ids(matrix, "movie_id")
+    crowded = crowded_ids(matrix, "movie_id") if crowded is None else crowded
     if not crowded:
         return among_raters(targets)
 
@@ -81,12 +84,14 @@ def neighbour_votes(targets: DataFrame, matrix: DataFrame, edges: DataFrame) ->
     return among_raters(usual).unionByName(among_links(few_links))
 
 
-def predict_targets(targets: DataFrame, matrix: DataFrame, edges: DataFrame) -> DataFrame:
+def predict_targets(
+    targets: DataFrame, matrix: DataFrame, edges: DataFrame, crowded: dict | None = None
+) -> DataFrame:
     """Add ``prediction``, ``confidence`` and ``support`` to rows of distinct users and movies.
 
     ``edges`` are directed pairs with a ``similarity``; ``support`` counts the ratings used.
     """
-    votes = neighbour_votes(targets.select(CELL), matrix.select(*CELL, "rating"), edges)
+    votes = neighbour_votes(targets.select(CELL), matrix.select(*CELL, "rating"), edges, crowded)
     predictions = votes.groupBy(CELL).agg(*_vote_summary("other_rating"))
     return targets.join(predictions, CELL, "left").fillna({"support": 0})
 

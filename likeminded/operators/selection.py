@@ -31,6 +31,12 @@ def ratings_related_to_user(ratings: DataFrame, user_id) -> DataFrame:
     return related_rows(ratings, "user_id", user_id, "movie_id")
 
 
+def ratings_related_to_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """All rating rows of the movies that any of the distinct ``users`` has rated."""
+    movies = lookup_join(ratings, users, "user_id", "left_semi").select("movie_id").distinct()
+    return lookup_join(ratings, movies, "movie_id", "left_semi").select(ratings.columns)
+
+
 def drop_undefined(rows: DataFrame, score_column: str) -> DataFrame:
     """The rows whose score is neither null nor NaN."""
     return rows.dropna(subset=[score_column])
@@ -40,7 +46,7 @@ def limit_ratings(ratings: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` rows in file order: by user, by movie and then by the other columns."""
     order = ["user_id", "movie_id"]
     order += [name for name in ratings.columns if name not in order]
-    if cap <= settings.tile_rows(ratings.sparkSession):
+    if cap <= settings.key_rows(ratings.sparkSession):
         return ratings.orderBy(order).limit(cap)
     return with_position(ratings, order, "_place").where(f"_place <= {cap}").drop("_place")
 

@@ -7,7 +7,7 @@ combination of rows falls in exactly one tile, so the result is that of a plain
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeminded import settings
@@ -19,9 +19,12 @@ MAX_HEAVY_KEYS = 4096
 MAX_TILES_PER_PARTITION = 16
 
 Columns = str | Sequence[str]
-KeySizes = dict[tuple, int]
+KeySizes = dict[tuple, float]
 Grid = dict[tuple, tuple[int, int]]
 
+# Few enough input rows that the groups which they expand into stay in memory.
+_EXPANDED_ROWS_PER_TASK = 30_000
+# How often a key of the size in question should turn up among the rows that are looked at.
 _SIGHTINGS = 100
 _TILE = ["_left_tile", "_right_tile"]
 
@@ -32,13 +35,13 @@ def heavy_keys(rows: DataFrame, key: Columns, more_than: int | None = None) -> K
     By default these are the keys that are too large for one task. The sizes only steer the layout
     of the work, never its result, so they are estimated at a fraction of the cost of counting.
     """
-    limit = settings.tile_rows(rows.sparkSession) if more_than is None else more_than
+    limit = settings.key_rows(rows.sparkSession) if more_than is None else more_than
     return oversized(_estimated_sizes(rows, _names(key), limit), key, "size", limit)
 
 
 def oversized(sizes: DataFrame, key: Columns, size: str, more_than: int | None = None) -> KeySizes:
     """As :func:`heavy_keys`, from a table that already has each key's ``size``."""
-    limit = settings.tile_rows(sizes.sparkSession) if more_than is None else more_than
+    limit = settings.key_rows(sizes.sparkSession) if more_than is None else more_than
     large = sizes.select(*_names(key), size).where(f"{size} > {limit}")
     heaviest = large.orderBy(F.desc(size), *_names(key)).limit(MAX_HEAVY_KEYS)
     return {tuple(values): count for *values, count in heaviest.collect()}
@@ -74,7 +77,8 @@ def lookup_join(
     heavy = heavy_keys(rows, keys) if heavy is None else heavy
     if not heavy:
         return rows.join(table, keys, how)
-    grid = {key: (tiles, 1) for key, tiles in _tile_counts(rows, heavy).items()}
+    spark = rows.sparkSession
+    grid = {key: (n, 1) for key, n in _tile_counts(spark, heavy, settings.key_rows(spark)).items()}
     salted, copied = _cut_into_tiles(rows, table, keys, grid)
     return salted.join(copied, keys + _TILE, how).drop(*_TILE)
 
@@ -91,8 +95,10 @@ def expanding_join(
     """
     spark, keys = left.sparkSession, _names(on)
     partitions = settings.shuffle_partitions(spark)
-    if right.count() <= settings.broadcast_rows(spark):
-        return left.repartition(partitions, *_names(spread_by)).join(F.broadcast(right), keys)
+    if (n_right := right.count()) <= settings.broadcast_rows(spark):
+        waves = 1 + n_right // (partitions * _EXPANDED_ROWS_PER_TASK)
+        spread = left.repartition(waves * partitions, *_names(spread_by))
+        return spread.join(F.broadcast(right), keys)
     if left.count() <= settings.broadcast_rows(spark):
         return F.broadcast(left).join(right, keys)
     if grid := _output_grid(left, right, keys):
@@ -124,7 +130,8 @@ def _output_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:
         .limit(MAX_HEAVY_KEYS)
     )
     sizes = {tuple(key): (n_left, n_right) for *key, n_left, n_right in largest.collect()}
-    tiles = _tile_counts(left, {key: math.prod(size) for key, size in sizes.items()})
+    outputs = {key: math.prod(size) for key, size in sizes.items()}
+    tiles = _tile_counts(left.sparkSession, outputs, per_tile)
     grid = {}
     for key, (n_left, n_right) in sizes.items():
         left_tiles = min(tiles[key], math.ceil(math.sqrt(tiles[key] * n_left / n_right)))
@@ -132,9 +139,8 @@ def _output_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:
     return grid
 
 
-def _tile_counts(rows: DataFrame, sizes: KeySizes) -> KeySizes:
-    per_tile = settings.tile_rows(rows.sparkSession)
-    most = MAX_TILES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
+def _tile_counts(spark: SparkSession, sizes: KeySizes, per_tile: int) -> dict[tuple, int]:
+    most = MAX_TILES_PER_PARTITION * settings.shuffle_partitions(spark)
     return {key: min(most, math.ceil(size / per_tile)) for key, size in sizes.items()}
 
 

@@ -1,13 +1,19 @@
-"""Session settings that decide how work is laid out. None of them changes a result."""
+"""Session settings that decide how work is laid out. None of them changes an exact result."""
 
 from pyspark.sql import SparkSession
 
+KEY_ROWS = "spark.likeminded.keyRows"
 TILE_ROWS = "spark.likeminded.tileRows"
 BROADCAST_ROWS = "spark.likeminded.broadcastRows"
 
 
+def key_rows(spark: SparkSession) -> int:
+    """The number of one key's rows that a task may read before the key is split."""
+    return int(spark.conf.get(KEY_ROWS, "50000"))
+
+
 def tile_rows(spark: SparkSession) -> int:
-    """The number of rows that one key may put on a task before it is split."""
+    """The number of rows that a task may produce from one join key before the key is split."""
     return int(spark.conf.get(TILE_ROWS, "1000000"))
 
 
@@ -17,5 +23,5 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose output is much larger than its input."""
+    """The least number of tasks for a stage whose output is much larger than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # Writer options that have a finished folder marked with a _SUCCESS file, whatever the cluster says.
@@ -17,10 +19,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getScheme() == "file"
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, sorted."""
+def glob(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The paths that match ``pattern``, in alphabetical order or against it."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location) or []
+    positions = range(len(found))
+    return (found[i].getPath().toString() for i in (reversed(positions) if reverse else positions))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

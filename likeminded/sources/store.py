@@ -1,7 +1,9 @@
 """Output tables that a failed or repeated job can't leave half written."""
 
+import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,14 @@ from pyspark.sql.types import StructType
 from likeminded.operators.ranking import latest
 from likeminded.sources import files
 
-Fold = Callable[[DataFrame], DataFrame]
-
 MAX_UNFOLDED_COMMITS = 16
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>whole|added)-(?P<label>[\w-]*)")
+
+class Fold(NamedTuple):
+    """How the rows that were written for one ``key`` reduce to those that the table shows."""
+
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -22,8 +27,8 @@ class Table:
 
     A commit counts once Spark has marked it successful, and none is ever changed or removed, so
     readers see a table as it was either before or after a write. The table's rows are those of its
-    last whole commit and of all later ones. ``fold`` reduces them, for instance to the latest row
-    of each key, which makes an append an upsert that costs no more than its own rows.
+    last whole commit and of all later ones. With a ``fold``, such as the latest row of each key, an
+    append is an upsert that costs no more than its own rows.
 
     A write is skipped if its ``label`` has been committed before. That is what lets a job that was
     stopped simply run again.
@@ -43,24 +48,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later writes don't affect the result."""
-        live = _live(self._commits())
-        if not live:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table at {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self.spark.read.load(
-            [f"{self.path}/{commit[0]}" for commit in live],
-            format="parquet",
-            schema=self._schema,
-            basePath=self.path,
-        )
-        if self._fold and live[-1]["kind"] == "added":
-            rows = self._fold(rows)
-        return rows.drop("commit")
+        whole, added = self._live_commits()
+        if not (self._fold and added):
+            return self._scan(whole + added).drop("commit")
+        key, reduce = list(self._fold.key), self._fold.reduce
+        additions = self._scan(added)
+        if not whole:
+            return reduce(additions).drop("commit")
+        # Only the keys with additions are folded, so a few of them don't shuffle a large table.
+        base = self._scan(whole)
+        folded = reduce(base.join(additions, key, "left_semi").unionByName(additions))
+        untouched = base.join(additions, key, "left_anti").select(base.columns)
+        return untouched.drop("commit").unionByName(folded.drop("commit"))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(commit["label"] == label for commit in self._commits())
+        marker = f"{self.path}/commit={'?' * 10}-{{whole,added}}-{label}/_SUCCESS"
+        return any(files.glob(self.spark, marker))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -69,7 +73,7 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, and store the folded table once enough additions have piled up."""
         self._commit(rows, "added", label)
-        if self._fold and len(_live(self._commits())) > MAX_UNFOLDED_COMMITS:
+        if self._fold and len(self._live_commits()[1]) > MAX_UNFOLDED_COMMITS:
             self.replace(self.read())
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -77,17 +81,31 @@ class Table:
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}")
         if label and self.has(label):
             return
-        attempts = self._matches("commit=*", -1)
-        number = max((int(attempt["number"]) for attempt in attempts), default=0) + 1
+        last_attempt = next(self._newest_first(), "commit=0")
+        number = int(re.match(r"commit=(\d+)", posixpath.basename(last_attempt))[1]) + 1
         folder = f"{self.path}/commit={number:010d}-{kind}-{label}"
         rows.write.options(**files.MARK_SUCCESS).parquet(folder)
 
-    def _commits(self) -> list[re.Match]:
-        return self._matches("commit=*/_SUCCESS", -2)
+    def _newest_first(self) -> Iterator[str]:
+        return files.glob(self.spark, f"{self.path}/commit=*", reverse=True)
 
-    def _matches(self, pattern: str, segment: int) -> list[re.Match]:
-        paths = files.glob(self.spark, f"{self.path}/{pattern}")
-        return [_COMMIT.fullmatch(path.split("/")[segment]) for path in paths]
+    def _live_commits(self) -> tuple[list[str], list[str]]:
+        """The last whole commit, if there is one, and the additions since."""
+        added = []
+        for folder in self._newest_first():
+            if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            if posixpath.basename(folder).split("-")[1] == "whole":
+                return [folder], added
+            added.append(folder)
+        return [], added
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return self.spark.createDataFrame([], self._schema).limit(0)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -99,19 +117,14 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def last_written(*key: str) -> Fold:
     """The fold that keeps each key's most recently committed row."""
-    return lambda rows: latest(rows, key, ["commit"])
+    return Fold(key, lambda rows: latest(rows, key, ["commit"]))
 
 
 def summed(*key: str) -> Fold:
     """The fold that adds up all other columns for each key."""
 
-    def fold(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame) -> DataFrame:
         totals = [name for name in rows.columns if name not in (*key, "commit")]
         return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals))
 
-    return fold
-
-
-def _live(commits: list[re.Match]) -> list[re.Match]:
-    wholes = [index for index, commit in enumerate(commits) if commit["kind"] == "whole"]
-    return commits[max(wholes, default=0) :]
+    return Fold(key, add_up)

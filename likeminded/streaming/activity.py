@@ -12,7 +12,7 @@ from likeminded.functions.dates import DAY, HOUR
 from likeminded.operators.changes import rating_events
 from likeminded.operators.ranking import top_k
 from likeminded.operators.skew import lookup_join
-from likeminded.sources.store import last_written
+from likeminded.sources.store import Fold, last_written
 from likeminded.sources.tables import SCHEMAS
 from likeminded.streaming.job import StreamJob
 from likeminded.workspace import materialize
@@ -39,10 +39,11 @@ class TrendingMovies(StreamJob):
         self.untimely = self.table(
             "untimely_events", SCHEMAS["rating_feed"], last_written("event_id")
         )
+        entries = last_written("window_start", "movie_id")
         self.charts = self.table(
             "charts",
             "window_start BIGINT, movie_id BIGINT, rank BIGINT, n_users BIGINT, rating_avg DOUBLE",
-            lambda rows: self._leaders(last_written("window_start", "movie_id")(rows)),
+            Fold(["window_start"], lambda rows: self._leaders(entries.reduce(rows))),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

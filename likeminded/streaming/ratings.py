@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from likeminded.operators import changes
 from likeminded.operators.matrix import CELL, rating_cells
 from likeminded.operators.pairing import PAIR
+from likeminded.operators.selection import ratings_related_to_users
 from likeminded.operators.similarity import cell_similarity
-from likeminded.operators.skew import lookup_join
-from likeminded.operators.statistics import item_ids, user_ids, user_statistics
+from likeminded.operators.statistics import user_ids, user_statistics
 from likeminded.sources import deliveries
+from likeminded.sources.outputs import rating_log
 from likeminded.sources.store import last_written, summed
 from likeminded.streaming.job import StreamJob
 from likeminded.workspace import materialize
@@ -79,7 +80,7 @@ class CurrentRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = self.table("ratings", changes.LOG_SCHEMA, changes.last_changes)
+        self.log = rating_log(spark, f"{folder}/ratings")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return changes.feed_as_log(stream)
@@ -112,9 +113,7 @@ class LiveSimilarity(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.ratings.append(batch, label)
-        stored = self.ratings.read()
-        theirs = lookup_join(stored, user_ids(batch), "user_id", "left_semi")
-        related = lookup_join(stored, item_ids(theirs), "movie_id", "left_semi")
+        related = ratings_related_to_users(self.ratings.read(), user_ids(batch))
         cells = materialize(rating_cells(related))
         self.similarities.append(cell_similarity(cells, focus=batch), label)
 

@@ -19,8 +19,9 @@ def replay(job: StreamJob, rows: DataFrame, order_by: str, instalments: int = 3)
     spark, inbox = job.spark, f"{job.folder}/inbox"
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    waiting = files.glob(spark, f"{_staged(job, rows, order_by, instalments)}/instalment=*")
-    for folder in sorted(waiting, key=lambda path: int(path.rpartition("=")[2])):
+    undelivered = files.glob(spark, f"{_staged(job, rows, order_by, instalments)}/instalment=*")
+    waiting = sorted(undelivered, key=lambda path: int(path.rpartition("=")[2]))
+    for folder in waiting:
         files.move(spark, folder, f"{inbox}/{posixpath.basename(folder)}")
         job.catch_up(stream)
     if not waiting:
@@ -30,9 +31,8 @@ def replay(job: StreamJob, rows: DataFrame, order_by: str, instalments: int = 3)
 
 def _staged(job: StreamJob, rows: DataFrame, order_by: str, instalments: int) -> str:
     """The folder of undelivered instalments. It is cut only once, so no row changes sides."""
-    finished = files.glob(job.spark, f"{job.folder}/staged-*/_SUCCESS")
-    if finished:
-        return posixpath.dirname(finished[0])
+    if marker := next(files.glob(job.spark, f"{job.folder}/staged-*/_SUCCESS"), None):
+        return posixpath.dirname(marker)
     shares = [i / instalments for i in range(1, instalments)]
     cuts = rows.approxQuantile(order_by, shares, 0.01) if shares else []
     instalment = sum(((F.col(order_by) > cut).cast("int") for cut in cuts), F.lit(0))

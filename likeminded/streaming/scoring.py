@@ -10,8 +10,9 @@ from likeminded.operators.matrix import CELL
 from likeminded.operators.pairing import both_directions
 from likeminded.operators.prediction import predict_targets
 from likeminded.operators.similarity import matrix_similarity
-from likeminded.operators.skew import lookup_join
+from likeminded.operators.skew import crowded_ids, heavy_keys, lookup_join
 from likeminded.operators.statistics import user_ids
+from likeminded.sources.outputs import similarity_table
 from likeminded.sources.store import summed
 from likeminded.streaming.job import StreamJob
 
@@ -28,12 +29,12 @@ class ModelStream(StreamJob):
         ratings = self.table("model_ratings", "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
         ratings.replace(matrix.select(*CELL, "rating"), "fitted")
         self._matrix = ratings.read()
-        similarities = self.table(
-            "model_similarities", "user_id BIGINT, other_user_id BIGINT, similarity DOUBLE"
-        )
+        similarities = similarity_table(spark, f"{folder}/model_similarities")
         if not similarities.has("fitted"):
             similarities.replace(matrix_similarity(self._matrix).drop("n"), "fitted")
         self._edges = both_directions(similarities.read())
+        self._hubs = heavy_keys(self._edges, "user_id")
+        self._crowded = crowded_ids(self._matrix, "movie_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rating_events(stream).dropDuplicates(["event_id"])
@@ -41,8 +42,9 @@ class ModelStream(StreamJob):
     def scored(self, events: DataFrame) -> DataFrame:
         """Add ``prediction``, ``confidence`` and ``support`` to a batch of events."""
         targets = events.select(CELL).distinct()
-        edges = lookup_join(self._edges, user_ids(events), "user_id", "left_semi")
-        return lookup_join(events, predict_targets(targets, self._matrix, edges), CELL)
+        edges = lookup_join(self._edges, user_ids(events), "user_id", "left_semi", heavy=self._hubs)
+        predictions = predict_targets(targets, self._matrix, edges, self._crowded)
+        return lookup_join(events, predictions, CELL)
 
 
 class ScoredRatings(ModelStream):

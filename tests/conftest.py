@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
 def cramped(spark):
     """A session that treats tiny tables as huge: every busy key is split, no side is broadcast."""
     session = spark.newSession()
+    session.conf.set(settings.KEY_ROWS, "40")
     session.conf.set(settings.TILE_ROWS, "40")
     session.conf.set(settings.BROADCAST_ROWS, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
