@@ -114,15 +114,20 @@ def positive_part(pairs: DataFrame) -> DataFrame:
     return positive.withColumn("similarity", rounded("similarity"))
 
 
+def pair_statistics(matrix: DataFrame) -> DataFrame:
+    """Moments and similarity, defined or not, of all pairs that share at least two movies."""
+    moments = sum_over_shared_movies(matrix.select(*CELL, "rating"), rating_terms, min_shared=2)
+    return with_pearson(moments.where("n >= 2"))
+
+
 def similarity_by_overlap(matrix: DataFrame) -> DataFrame:
     """How many pairs share each number of movies, and how their similarities turn out.
 
     Most pairs share one movie and have no similarity. They are counted rather than listed: each is
     one of the meetings of two raters that the larger overlaps leave unexplained.
     """
-    moments = sum_over_shared_movies(matrix.select(*CELL, "rating"), rating_terms, min_shared=2)
     overlaps = materialize(
-        with_pearson(moments.where("n >= 2"))
+        pair_statistics(matrix)
         .select(F.col("n").alias("n_shared"), rounded("similarity").alias("similarity"))
         .groupBy("n_shared")
         .agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from likeminded.operators import graph, neighbours, overlap, similarity
+from likeminded.operators import graph, neighbours, overlap, pairing, similarity
 from likeminded.operators.matrix import transposed
 from likeminded.operators.statistics import user_ids
 from likeminded.plans.inputs import read_matrix
@@ -21,6 +21,19 @@ def co_rating_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.co_rating_terms(read_table(spark, data_dir, "ratings"))
 
 
+def pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments and similarity, defined or not, of all users who share two movies or more."""
+    return similarity.pair_statistics(read_matrix(spark, data_dir))
+
+
+def closest_co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for each user's closest neighbour: both users' ratings of each shared movie."""
+    matrix = read_matrix(spark, data_dir).drop("rated_at")
+    closest = neighbours.top_neighbours(matrix, k=1)
+    pairs = materialize(closest.selectExpr("user_id", "neighbour_id AS other_user_id"))
+    return pairing.shared_ratings(pairs, matrix)
+
+
 def pearson_between(
     spark: SparkSession, data_dir: str, user_id: int = 1, other_user_id: int = 2
 ) -> DataFrame:

@@ -19,6 +19,19 @@ CO_RATING_TERMS = f"""
     FROM {DISTINCT_FINITE} a JOIN {DISTINCT_FINITE} b
       ON a.movie_id = b.movie_id AND a.user_id > b.user_id"""
 
+PAIR_STATISTICS = f"""
+    SELECT a.user_id, b.user_id AS other_user_id, sum(a.rating) AS x, sum(b.rating) AS y,
+           sum(a.rating ** 2) AS xx, sum(b.rating ** 2) AS yy, sum(a.rating * b.rating) AS xy,
+           count(*) AS n, {correlation("a.rating", "b.rating")} AS similarity
+    FROM {MATRIX} a JOIN {MATRIX} b ON a.movie_id = b.movie_id AND a.user_id > b.user_id
+    GROUP BY ALL HAVING n >= 2"""
+
+CLOSEST_CO_RATINGS = f"""
+    SELECT a.user_id, b.user_id AS other_user_id, a.movie_id, a.rating, b.rating AS other_rating
+    FROM {neighbours(MATRIX, 1)} e
+    JOIN {MATRIX} a ON a.user_id = e.user_id
+    JOIN {MATRIX} b ON b.user_id = neighbour_id AND b.movie_id = a.movie_id"""
+
 PEARSON_BETWEEN = f"""
     SELECT {correlation("a.rating", "b.rating")} AS similarity, count(*) AS n
     FROM {FINITE} a JOIN {FINITE} b USING (movie_id) WHERE a.user_id = 1 AND b.user_id = 2"""

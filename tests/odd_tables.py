@@ -33,6 +33,7 @@ TITLES = [
     "Wide digits (２０００)",
     "\ufeffMarked",
     "#not a comment",
+    'Quoted, with a \0"NUL"',
     "null",
     '""',
     "東京 🎬 (2020)",
