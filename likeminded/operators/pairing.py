@@ -5,9 +5,10 @@ A pair is ``user_id`` and ``other_user_id``. The second user's other columns hav
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from likeminded import settings
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.ranking import top_k
 from likeminded.operators.skew import crowded_ids, crowding, expanding_join, lookup_join
@@ -15,6 +16,9 @@ from likeminded.workspace import materialize
 
 PAIR = ["user_id", "other_user_id"]
 
+# Each movie that is held out of the pairing widens all of its rows.
+MAX_HELD_MOVIES = 7
+
 # From the prefixes of two users' columns to the SQL terms that one shared movie contributes.
 Terms = Callable[[str, str], dict[str, str]]
 
@@ -113,10 +117,10 @@ def sum_over_shared_movies(
     """Add up ``terms`` over the movies that two users share, once per pair.
 
     The result holds every pair that shares at least ``min_shared`` movies, and may hold others; the
-    sums are always exact. Such a pair still meets when any ``min_shared - 1`` movies are left out.
-    So that many of the most crowded movies are held back from the join. Users carry their ratings
-    of them along instead, and the terms are added once to each pair that meets elsewhere. A movie
-    that everyone has rated thus costs one value per rating instead of one row per two raters.
+    sums are always exact. Such a pair still meets if each user leaves their ``min_shared - 1`` most
+    crowded movies out of the join. So users carry their ratings of the few most crowded movies
+    along as columns, and those terms are added once to each pair that meets. A movie that everyone
+    has rated thus costs one value per rating instead of one row per two raters.
 
     ``enough_alone`` and ``focus`` name boolean columns. Two ratings marked ``enough_alone`` make a
     pair wanted whatever else it shares. ``focus`` marks all ratings of some users and limits the
@@ -124,13 +128,13 @@ def sum_over_shared_movies(
     remaining columns are those that ``terms`` reads, and must not be null.
     """
     values = [name for name in matrix.columns if name not in (*CELL, enough_alone, focus)]
-    held = list(crowded_ids(matrix, "movie_id"))[: min_shared - 1] if min_shared > 1 else []
+    held = _movies_to_hold(matrix, min_shared - 1)
     slots = {f"held_{number}_": movie for number, movie in enumerate(held)}
     is_held = F.col("movie_id").isin(held) if held else F.lit(False)
     if held:
-        joined = matrix.where(~is_held | F.expr(enough_alone or "false"))
         carried = _one_row_per_user(matrix.where(is_held), slots, values)
-        matrix = materialize(lookup_join(joined, carried, "user_id", "left"))
+        must_join = ~_is_spare(slots, values[0], min_shared - 1) | F.expr(enough_alone or "false")
+        matrix = materialize(lookup_join(matrix, carried, "user_id", "left").where(must_join))
 
     totals = {name: f"sum(IF(is_held, 0, {term}))" for name, term in terms("", "other_").items()}
     for slot in slots:
@@ -151,6 +155,28 @@ def sum_over_shared_movies(
     )
 
 
+def _movies_to_hold(matrix: DataFrame, n_spare: int) -> list:
+    """The ``n_spare`` most crowded movies, and the next ones while each dwarfs what is left."""
+    if n_spare < 1:
+        return []
+    spark, crowded = matrix.sparkSession, crowded_ids(matrix, "movie_id")
+    pairs = [size * size / 2 for size in crowded.values()]
+    one_wave = settings.tile_rows(spark) * settings.shuffle_partitions(spark)
+    n_held = n_spare
+    while n_held < len(pairs) and pairs[n_held] > (sum(pairs[n_held:]) + one_wave) / 5:
+        n_held += 1
+    return list(crowded)[: min(n_held, MAX_HELD_MOVIES)]
+
+
+def _is_spare(slots: dict, value: str, n_spare: int) -> Column:
+    """True for the ratings of a user's ``n_spare`` most crowded held movies."""
+    spare, n_before = F.lit(False), "0"
+    for slot, movie in slots.items():
+        spare |= (F.col("movie_id") == movie) & F.expr(f"{n_before} < {n_spare}")
+        n_before += f" + int({slot}{value} IS NOT NULL)"
+    return spare
+
+
 def _meetings(matrix: DataFrame, focus: str | None) -> DataFrame:
     firsts, once = matrix, "user_id > other_user_id"
     if focus:

@@ -55,7 +55,10 @@ def crowded_ids(rows: DataFrame, column: str) -> dict:
 
 def crowding(crowded: dict, column: str) -> Column:
     """A number that is 0 for an ordinary id and grows with an id's place in :func:`crowded_ids`."""
-    return F.array_position(F.lit(list(reversed(crowded))), F.col(column)) if crowded else F.lit(0)
+    if not crowded:
+        return F.lit(0)
+    ids = list(reversed(crowded))
+    return F.when(F.col(column).isin(ids), F.array_position(F.lit(ids), F.col(column))).otherwise(0)
 
 
 def lookup_join(
@@ -152,9 +155,10 @@ def _cut_into_tiles(
     shapes = small_table(left.sparkSession, listed, [*keys, "_left_tiles", "_right_tiles"])
 
     def deal(rows: DataFrame, own: str, across: str) -> DataFrame:
-        # The partition number separates exact copies and, unlike a random salt, is the same again
-        # when a lost task is retried.
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        # A retried task must deal as before. So the salt isn't random, and it leaves out doubles,
+        # which depend on the order of a sum. The partition number separates exact copies.
+        exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+        salt = F.xxhash64(F.spark_partition_id(), *exact)
         return (
             rows.withColumn("_salt", salt)
             .join(F.broadcast(shapes), keys, "left")

@@ -5,16 +5,20 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from likeminded.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_CONCURRENT_STEPS = 4
 _RUN_NAME = f"likeminded-{uuid.uuid4().hex}"
 _stage_name = ContextVar("stage_name", default="stages")
 
@@ -65,6 +69,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.remove_folder(spark, folder)
 
 
+def side_by_side(spark: SparkSession, step: Callable[[Any], Any], inputs: Iterable) -> list:
+    """Apply ``step`` to each input, a few at a time, so that small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), one)
+            for one in inputs
+        ]
+    return [future.result() for future in running]
+
+
 def _stage_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_NAME}/{_stage_name.get()}"
 

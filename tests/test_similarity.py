@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tests.support import (
     assert_rows,
     assert_same,
     assert_same_table,
+    physical_plan,
     run_sql,
     table,
 )
@@ -91,6 +94,25 @@ def test_movies_are_held_back_from_a_broadcast_join_too(spark, odd_dir):
     assert_same_table(jobs.top_neighbours(session, odd_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("min_shared", [2, 3, 5])
+def test_holding_back_overlapping_blockbusters_loses_no_pair(spark, min_shared):
+    chance = random.Random(min_shared)
+    rows = [
+        (user, movie, float(chance.randint(1, 5)))
+        for user in range(120)
+        for movie in range(40)
+        if chance.random() < (0.6 if movie < 5 else 0.04)
+    ]
+    session = spark.newSession()
+    session.conf.set(settings.TILE_ROWS, "200")
+    held_back, plain = (
+        similarity.matrix_similarity(table(one, rows, RATINGS), min_shared)
+        for one in (session, spark)
+    )
+    assert "held_4_rating" in physical_plan(held_back, "formatted")
+    assert_same(held_back, plain)
+
+
 def test_a_movie_that_everyone_rated_is_never_paired_up(spark):
     """Its 300,000 raters would make 45 billion pairs."""
     crowd = spark.range(10, 300_010).selectExpr("id", "2L", "double(1 + id % 5)")
@@ -100,6 +122,13 @@ def test_a_movie_that_everyone_rated_is_never_paired_up(spark):
     assert_rows(overlaps, [(1, 300_003 * 300_002 // 2 - 3), (2, 2), (3, 1)])
 
 
+def test_several_blockbusters_pair_up_only_the_users_who_rated_more_than_one(spark):
+    crowds = spark.range(10, 300_010).selectExpr("id", "array(2L, 4L, 5L)[int(id % 3)]", "3.0D")
+    matrix = table(spark, THREE_USERS, RATINGS).union(crowds)
+    assert_rows(similarity.matrix_similarity(matrix), SIMILARITIES)
+    assert_rows(similarity.matrix_similarity(matrix, min_shared=3), SIMILARITIES[1:2])
+
+
 def test_transposing_twice_changes_nothing(spark):
     ratings = table(spark, THREE_USERS, RATINGS)
     assert_same(transposed(transposed(ratings)), ratings)
