@@ -170,32 +170,39 @@ def predict_own_ratings(similarities: DataFrame, ratings: DataFrame) -> DataFram
     )
 
 
+def predict_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`predict_ratings` from rating cells, so that repeats aren't sent to every pair."""
+    theirs = as_other(_totals(cells), "movie_id")
+    links = edges.select(*PAIR, "similarity")
+    return _from_all_votes(expanding_join(links, theirs, "other_user_id", spread_by="user_id"))
+
+
 def predict_rated_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame:
-    """The rows of :func:`predict_ratings` for movies that the user has rated, without the rest."""
-    votes = shared_ratings(edges.select(*PAIR, "similarity"), _totals(cells))
-    return _cell_predictions(votes).selectExpr(
-        *CELL, "prediction", "total_weight / n_votes AS confidence"
-    )
+    """:func:`predict_from_partners` for just the movies that the user has rated."""
+    return _from_all_votes(shared_ratings(edges.select(*PAIR, "similarity"), _totals(cells)))
 
 
 def predict_rated(cells: DataFrame) -> DataFrame:
     """Fit all similarities to rating cells and predict each cell from its movie's other raters."""
-    edges = both_directions(materialize(cell_similarity(cells).drop("n")))
+    edges = both_directions(materialize(cell_similarity(cells, all_zeros=False).drop("n")))
     return _cell_predictions(neighbour_votes(cells.select(CELL), _totals(cells), edges))
 
 
 def predict_rated_from_everyone(cells: DataFrame) -> DataFrame:
     """As :func:`predict_rated_from_partners`, with all of a movie's other raters as partners.
 
-    The raters without a defined similarity only lower the confidence, so they are just counted.
+    The raters whose similarity is undefined or zero only lower the confidence, so they are just
+    counted. Two users who both gave a movie several values have a similarity, if only of zero.
     """
-    predictions = predict_rated(cells)
-    audiences = cells.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_all"))
+    audiences = cells.groupBy("movie_id").agg(
+        F.expr("sum(n_ratings) AS n_all"), F.expr("count_if(varies) AS n_varying")
+    )
+    weight = "coalesce(total_weight, IF(varies AND n_varying > 1, 0, NULL))"
     return (
-        lookup_join(cells.select(*CELL, "n_ratings"), audiences, "movie_id")
+        lookup_join(cells.select(*CELL, "n_ratings", "varies"), audiences, "movie_id")
         .where("n_all > n_ratings")
-        .join(predictions, CELL, "left")
-        .selectExpr(*CELL, "prediction", "total_weight / (n_all - n_ratings) AS confidence")
+        .join(predict_rated(cells), CELL, "left")
+        .selectExpr(*CELL, "prediction", f"{weight} / (n_all - n_ratings) AS confidence")
     )
 
 
@@ -217,3 +224,8 @@ def _cell_predictions(votes: DataFrame) -> DataFrame:
         F.expr("sum(abs(similarity) * other_n_ratings) AS total_weight"),
         F.expr("sum(other_n_ratings) AS n_votes"),
     )
+
+
+def _from_all_votes(votes: DataFrame) -> DataFrame:
+    confidence = "total_weight / n_votes AS confidence"
+    return _cell_predictions(votes).selectExpr(*CELL, "prediction", confidence)

@@ -76,17 +76,23 @@ def pearson_between(ratings: DataFrame, user_id, other_user_id) -> DataFrame:
     return with_pearson(moments).select("similarity", "n")
 
 
-def user_similarity(ratings: DataFrame) -> DataFrame:
-    """All defined similarities of raw ratings. Exact repeats count once; re-ratings all count."""
-    return cell_similarity(materialize(rating_cells(finite_ratings(ratings).distinct())))
+def user_similarity(ratings: DataFrame, *, all_zeros: bool = True) -> DataFrame:
+    """:func:`cell_similarity` of raw ratings. Exact repeats count once; re-ratings all count."""
+    cells = materialize(rating_cells(finite_ratings(ratings).distinct()))
+    return cell_similarity(cells, all_zeros=all_zeros)
 
 
-def cell_similarity(cells: DataFrame, focus: DataFrame | None = None) -> DataFrame:
+def cell_similarity(
+    cells: DataFrame, focus: DataFrame | None = None, *, all_zeros: bool = True
+) -> DataFrame:
     """As :func:`matrix_similarity`, from :func:`~likeminded.operators.matrix.rating_cells`.
 
-    Every combination of two users' ratings of a movie is an observation. So a single shared movie
-    defines a similarity if both users gave it more than one value.
+    Every combination of two users' ratings of a movie is an observation. So one shared movie is
+    enough for a similarity, always of zero, if both users gave it more than one value. Those pairs
+    weigh nothing in a prediction and can be very many; without ``all_zeros`` they may be left out.
     """
+    if not all_zeros:
+        return _similarity(cells.drop("lowest", "varies"), cell_terms, focus, min_shared=2)
     return _similarity(cells.drop("lowest"), cell_terms, focus, min_shared=2, enough_alone="varies")
 
 

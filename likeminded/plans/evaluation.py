@@ -102,7 +102,8 @@ def accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_own_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's own ratings weighted by their similarities, which gives those ratings back."""
     ratings = read_table(spark, data_dir, "ratings")
-    return prediction.predict_own_ratings(similarity.user_similarity(ratings), ratings)
+    similarities = similarity.user_similarity(ratings, all_zeros=False)
+    return prediction.predict_own_ratings(similarities, ratings)
 
 
 def global_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

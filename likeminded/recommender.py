@@ -59,7 +59,7 @@ class Recommender:
     @cached_property
     def predictions(self) -> DataFrame:
         """A prediction and its confidence for each user and each movie that a partner rated."""
-        return prediction.predict_ratings(self.neighbour_ratings)
+        return prediction.predict_from_partners(self._cells, self.similarities)
 
     @cached_property
     def matched(self) -> DataFrame:

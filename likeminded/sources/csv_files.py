@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -82,7 +82,7 @@ def load_dataset(spark: SparkSession, base: str) -> Dataset:
     """Read ``ratings.csv`` and ``movies.csv``, each a file or a folder of files, from ``base``.
 
     Raises :class:`InputError` at once if either is missing or doesn't start as it should. A
-    malformed record further on fails the job that reads it, and Spark names the file.
+    malformed record further on fails the job that reads it, with an error that names the input.
     """
     return Dataset(_load(spark, base, RATINGS_FILE), _load(spark, base, MOVIES_FILE))
 
@@ -91,10 +91,24 @@ def _load(spark: SparkSession, base: str, name: str) -> DataFrame:
     path, layout = f"{base}/{name}", LAYOUTS[name]
     if not files.exists(spark, path):
         raise InputError(f"Missing input: {path}")
-    schema = ", ".join(f"`{field}` {kind}" for field, (_, kind) in layout.items())
+    schema = ", ".join(
+        f"`{field}` {'STRING' if kind == 'DOUBLE' else kind}" for field, (_, kind) in layout.items()
+    )
+    columns = [
+        (_as_double(field, path) if kind == "DOUBLE" else F.col(field)).alias(column)
+        for field, (column, kind) in layout.items()
+    ]
     try:
-        rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        fields = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        rows = fields.select(columns)
         rows.head()
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"Unreadable input: {path}") from error
-    return rows.toDF(*(column for column, _ in layout.values()))
+    return rows
+
+
+def _as_double(field: str, path: str) -> Column:
+    """A cast reads ``nan`` and ``inf`` as other tools spell them, which the CSV reader doesn't."""
+    text, number = F.col(field), F.col(field).try_cast("double")
+    complaint = F.raise_error(F.concat(F.lit(f"Not a number in {path}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(number, complaint))

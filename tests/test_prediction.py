@@ -69,16 +69,21 @@ def test_the_recommender_on_first_pairs(spark):
 
 
 def test_the_recommender_on_all_pairs_survives_a_movie_that_everyone_rated(spark):
-    crowd = spark.range(10, 200_010).selectExpr("id", "2L", "3.0D")
-    ranking = Recommender(table(spark, THREE_USERS, RATINGS).union(crowd)).ranking
-    assert_rows(ranking.select("user_id", "accuracy"), [(2, 0.6), (3, -1.2213672050459192)])
+    """Everyone in the crowd gave it two values, so all their pairs have a similarity of zero."""
+    crowd = spark.range(20, 200_020).selectExpr("id div 2", "2L", "double(2 + id % 2)")
+    recommender = Recommender(table(spark, THREE_USERS, RATINGS).union(crowd))
+    accuracies = recommender.ranking.select("user_id", "accuracy")
+    assert_rows(accuracies, [(2, 0.6), (3, -1.2213672050459192)])
+    of_crowd = recommender.matched.where("user_id >= 10").groupBy("prediction", "confidence")
+    assert_rows(of_crowd.count(), [(None, 0.0, 200_000)])
 
 
 @pytest.mark.parametrize("pairing", PAIRINGS)
-def test_matching_directly_equals_matching_all_predictions(spark, odd_dir, pairing):
+def test_the_shortcuts_equal_the_stages_run_one_by_one(spark, odd_dir, pairing):
     recommender = Recommender(read_table(spark, odd_dir, "ratings"), pairing)
-    from_all = accuracy.with_actuals(recommender.predictions, recommender.ratings)
-    assert_same(recommender.matched, from_all)
+    stepwise = prediction.predict_ratings(recommender.neighbour_ratings)
+    assert_same(recommender.predictions, stepwise)
+    assert_same(recommender.matched, accuracy.with_actuals(stepwise, recommender.ratings))
 
 
 def test_an_unknown_pairing_is_refused(spark):

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -23,6 +25,13 @@ def test_a_dataset_is_read_from_plain_files(spark, base):
     assert_rows(movies, [(2, 'Say "Hi", Zoé (2004)', "Comedy")])
 
 
+def test_not_a_number_may_be_spelled_in_any_case(spark, base):
+    lines = "".join(f"1,2,{text},4\n" for text in ("NaN", "nan", "-inf", ""))
+    (base / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n{lines}")
+    ratings = csv_files.load_dataset(spark, str(base)).ratings
+    assert_rows(ratings.select("rating"), [(math.nan,), (math.nan,), (-math.inf,), (None,)])
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n")
     with pytest.raises(csv_files.InputError, match="Missing input: .*movies.csv"):
