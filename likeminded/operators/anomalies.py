@@ -11,7 +11,7 @@ from likeminded.operators.changes import rating_events
 from likeminded.operators.matrix import CELL, current_ratings
 from likeminded.operators.overlap import copied_profiles
 from likeminded.operators.pairing import both_directions
-from likeminded.operators.skew import heavy_keys, lookup_join
+from likeminded.operators.skew import KeySizes, heavy_keys, lookup_join
 
 # Each sign of abuse: its measure, the value up to which that is normal and the value at which it is
 # as telling as it gets.
@@ -113,7 +113,7 @@ def _pace(dated: DataFrame) -> DataFrame:
     return days.groupBy("user_id").agg(F.expr("max(count) AS busiest_day"))
 
 
-def _disagreement(matrix: DataFrame, heavy) -> DataFrame:
+def _disagreement(matrix: DataFrame, heavy: KeySizes) -> DataFrame:
     """How far an account's ratings lie from the mean of each movie's other raters."""
     audiences = matrix.groupBy("movie_id").agg(
         F.expr("count(*) - 1 AS n_others"), F.expr("sum(rating) AS total")
@@ -129,7 +129,7 @@ def _disagreement(matrix: DataFrame, heavy) -> DataFrame:
     )
 
 
-def _flood_ratings(dated: DataFrame, heavy) -> DataFrame:
+def _flood_ratings(dated: DataFrame, heavy: KeySizes) -> DataFrame:
     """How many of an account's ratings fell on a flood day and pushed the same way."""
     days = dated.withColumn("rated_on", utc_day())
     on = ["movie_id", "rated_on"]

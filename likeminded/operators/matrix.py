@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from likeminded.functions.dates import is_plausible_time
 from likeminded.functions.scale import is_finite, is_on_scale
 from likeminded.operators.ranking import latest, with_position, with_position_in_group
-from likeminded.operators.skew import heavy_keys, lookup_join
+from likeminded.operators.skew import KeySizes, heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
 CELL = ["user_id", "movie_id"]
@@ -94,9 +94,9 @@ def transposed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(swapped.get(name, name) for name in rows.columns))
 
 
-def hold_out_latest(matrix: DataFrame, one_in: int = 5) -> Split:
+def hold_out_latest(matrix: DataFrame, one_in: int = 5, heavy: KeySizes | None = None) -> Split:
     """Set aside each user's most recent ratings for testing: one in ``one_in``, rounded down."""
-    numbered = with_position_in_group(matrix, "user_id", ["rated_at", "movie_id"])
+    numbered = with_position_in_group(matrix, "user_id", ["rated_at", "movie_id"], heavy)
     held_out = f"position > group_size - group_size div {one_in} AS held_out"
     marked = materialize(numbered.selectExpr(*matrix.columns, held_out))
     return Split(*(marked.where(side).drop("held_out") for side in ("NOT held_out", "held_out")))

@@ -66,22 +66,20 @@ def neighbour_votes(
     def among_raters(some: DataFrame) -> DataFrame:
         return expanding_join(some, raters, "movie_id", spread_by="user_id").join(edges, PAIR)
 
-    def among_links(some: DataFrame) -> DataFrame:
-        linked = expanding_join(some, edges, "user_id", spread_by=CELL)
-        return linked.join(raters, ["other_user_id", "movie_id"])
-
     crowded = crowded_ids(matrix, "movie_id") if crowded is None else crowded
     if not crowded:
         return among_raters(targets)
 
     is_crowded = F.col("movie_id").isin(list(crowded))
+    # One row for each of the bounded number of crowded movies.
     audiences = matrix.where(is_crowded).groupBy("movie_id").agg(F.expr("count(*) AS n_raters"))
     degrees = edges.groupBy("user_id").agg(F.expr("count(*) AS n_links"))
     routed = materialize(targets.join(F.broadcast(audiences), "movie_id").join(degrees, "user_id"))
     few_links = routed.where("n_links < n_raters").select(targets.columns)
     few_raters = routed.where("n_links >= n_raters").select(targets.columns)
-    usual = targets.where(~is_crowded).union(few_raters)
-    return among_raters(usual).unionByName(among_links(few_links))
+    linked = expanding_join(few_links, edges, "user_id", spread_by=CELL)
+    among_links = linked.join(raters.where(is_crowded), ["other_user_id", "movie_id"])
+    return among_raters(targets.where(~is_crowded).union(few_raters)).unionByName(among_links)
 
 
 def predict_targets(

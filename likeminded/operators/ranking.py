@@ -6,11 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from likeminded.operators.skew import heavy_keys
+from likeminded import settings
+from likeminded.operators.skew import KeySizes, heavy_keys
 from likeminded.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# Each pass of first_rows leaves about one row in this many.
+_NARROWING = 100
+
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
@@ -29,6 +33,26 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_k(rows, key, [F.desc(name) for name in version], 1).drop("rank")
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows of a table in ascending ``order``, for an ``n`` of any size.
+
+    A plain limit has one task merge ``n`` rows from every partition. So a large table is narrowed
+    first: no row after the ``n``-th of some part of it can be among the first ``n`` of the whole.
+    """
+    key, remaining = F.struct(*order), rows.count()
+    while remaining > 2 * _NARROWING * n > 0:
+        part = rows.select(*order).sample(_NARROWING * n / remaining, seed=1)
+        last = materialize(part.orderBy(*order).limit(n).agg(F.max(key).alias("last")))
+        narrowed = rows.where(key <= last.scalar())
+        n_narrowed = narrowed.count()
+        if not n <= n_narrowed <= remaining / 2:
+            break
+        rows, remaining = materialize(narrowed), n_narrowed
+    if n <= settings.key_rows(rows.sparkSession):
+        return rows.orderBy(*order).limit(n)
+    return with_position(rows, order, "_place").where(f"_place <= {n}").drop("_place")
+
+
 def with_position(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
     """Number all rows without gaps in ``order``, starting from ``first``.
 
@@ -49,12 +73,15 @@ def with_position(rows: DataFrame, order: Order, name: str, first: int = 1) -> D
     return numbered.drop("_part", "_serial")
 
 
-def with_position_in_group(rows: DataFrame, group: str, order: Order) -> DataFrame:
+def with_position_in_group(
+    rows: DataFrame, group: str, order: Order, heavy: KeySizes | None = None
+) -> DataFrame:
     """Add each row's ``position`` from 1 within its group, and the ``group_size``.
 
-    Groups that fit in a task are numbered by a window, and heavier ones by a parallel sort.
+    Groups that fit in a task are numbered by a window, and the ``heavy`` ones, of which there is a
+    bounded number, by a parallel sort.
     """
-    heavy = heavy_keys(rows, group)
+    heavy = heavy_keys(rows, group) if heavy is None else heavy
     if not heavy:
         return _numbered_by_window(rows, group, order)
     ids = [value for (value,) in heavy if value is not None]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likeminded import settings
-from likeminded.operators.ranking import with_position
+from likeminded.operators.matrix import CELL
+from likeminded.operators.ranking import first_rows
 from likeminded.operators.skew import lookup_join
 
 MAX_KEY_TABLE_ROWS = 10_000
@@ -44,11 +44,8 @@ def drop_undefined(rows: DataFrame, score_column: str) -> DataFrame:
 
 def limit_ratings(ratings: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` rows in file order: by user, by movie and then by the other columns."""
-    order = ["user_id", "movie_id"]
-    order += [name for name in ratings.columns if name not in order]
-    if cap <= settings.key_rows(ratings.sparkSession):
-        return ratings.orderBy(order).limit(cap)
-    return with_position(ratings, order, "_place").where(f"_place <= {cap}").drop("_place")
+    others = [name for name in ratings.columns if name not in CELL]
+    return first_rows(ratings, CELL + others, cap)
 
 
 def id_pairs(keys: DataFrame, id_column: str, other_column: str) -> DataFrame:

@@ -3,6 +3,8 @@
 A similarity is undefined, and null, when either user's ratings of those movies are all the same.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from likeminded.functions.scale import SCORE_PLACES, rounded
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.pairing import (
     PAIR,
+    Terms,
     as_other,
     co_ratings,
     first_pair_of_cells,
@@ -150,7 +153,9 @@ def similarity_by_overlap(matrix: DataFrame) -> DataFrame:
     return overlaps.union(singles.selectExpr("1L", "n_pairs", "0L", "0L", "0L", "double(NULL)"))
 
 
-def similarity_quantiles(similarities: DataFrame, percentiles=PERCENTILES) -> DataFrame:
+def similarity_quantiles(
+    similarities: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """The ``similarity`` at each ``percentile``, off by at most 0.01% of the ``n_pairs`` pairs."""
     shares = [percentile / 100 for percentile in percentiles]
     sketch = similarities.agg(
@@ -161,10 +166,19 @@ def similarity_quantiles(similarities: DataFrame, percentiles=PERCENTILES) -> Da
     return sketch.selectExpr("inline(arrays_zip(percentile, similarity))", "n_pairs")
 
 
-def _similarity(matrix: DataFrame, terms, focus: DataFrame | None, **wanted) -> DataFrame:
-    if focus is not None:
-        marks = focus.select("user_id").distinct().withColumn("in_focus", F.lit(True))
-        marked = lookup_join(matrix, marks, "user_id", "left").fillna({"in_focus": False})
-        matrix, wanted = materialize(marked), {**wanted, "focus": "in_focus"}
-    pairs = with_pearson(sum_over_shared_movies(matrix, terms, **wanted))
-    return larger_id_first(drop_undefined(pairs, "similarity").select(*PAIR, "similarity", "n"))
+def _similarity(
+    matrix: DataFrame,
+    terms: Terms,
+    focus: DataFrame | None,
+    min_shared: int,
+    enough_alone: str | None = None,
+) -> DataFrame:
+    flag = None if focus is None else "in_focus"
+    if flag:
+        marks = focus.select("user_id").distinct().withColumn(flag, F.lit(True))
+        matrix = materialize(lookup_join(matrix, marks, "user_id", "left").fillna({flag: False}))
+    moments = sum_over_shared_movies(
+        matrix, terms, min_shared=min_shared, enough_alone=enough_alone, focus=flag
+    )
+    defined = drop_undefined(with_pearson(moments), "similarity")
+    return larger_id_first(defined.select(*PAIR, "similarity", "n"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeminded import settings
-from likeminded.sources.tables import small_table
+from likeminded.workspace import small_table
 
 # Only the heaviest keys are listed, which bounds what is collected and broadcast.
 # A key that misses the list carries less than 1/4096 of the work.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from likeminded.functions.aggregates import (
@@ -111,6 +111,7 @@ def cross_validate(matrix: DataFrame, folds: int = 5) -> DataFrame:
 def yearly_backtest(dated: DataFrame) -> DataFrame:
     """Coverage and error of each ``test_year`` when it is predicted from the years before it."""
     parts = dated.select(*CELL, "rating", F.year(utc_day()).alias("part"))
+    # There are at most 105 plausible years.
     years = sorted(parts.agg(F.collect_set("part")).first()[0])
     return _trial_scores(parts, years[1:], "<").withColumnRenamed("part", "test_year")
 
@@ -192,7 +193,7 @@ def _predict_trials(parts: DataFrame, tested: Sequence[int], trains: str) -> Dat
     )
 
 
-def _with_every_group(guesses: DataFrame, column: str, values: Sequence):
+def _with_every_group(guesses: DataFrame, column: str, values: Sequence) -> GroupedData:
     """Group by ``column`` so that each of ``values`` gets a row, even with nothing to score."""
     blanks = guesses.sparkSession.range(1).select(F.explode(F.lit(list(values))).alias(column))
     return guesses.unionByName(blanks, allowMissingColumns=True).groupBy(column)

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from likeminded.operators.matrix import Split, current_ratings, hold_out_latest
+from likeminded.operators.matrix import (
+    Split,
+    current_ratings,
+    hold_out_latest,
+    latest_valid_ratings,
+)
+from likeminded.operators.skew import heavy_keys
 from likeminded.sources.tables import read_table
 
 
@@ -13,4 +19,5 @@ def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_split(spark: SparkSession, data_dir: str) -> Split:
     """That matrix with the most recent fifth of each user's ratings held out."""
-    return hold_out_latest(read_matrix(spark, data_dir))
+    ratings = read_table(spark, data_dir, "ratings")
+    return hold_out_latest(latest_valid_ratings(ratings), heavy=heavy_keys(ratings, "user_id"))

@@ -1,6 +1,5 @@
 """The rating service's input tables, stored as ``<name>.parquet`` under one folder."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _LINES = "line_id BIGINT, file_name STRING, line_no BIGINT, raw_line STRING"
@@ -23,8 +22,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the input tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_table(spark: SparkSession, rows: list[tuple], columns: list[str]) -> DataFrame:
-    """A few computed rows as a DataFrame. Going through Arrow spares it any Python task."""
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=columns))

@@ -62,6 +62,13 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, sizes, limit, broadcast
     assert joined.count() == 100
 
 
+@pytest.mark.parametrize("n", [0, 3, 50])
+@pytest.mark.parametrize("order", [["a", "key"], ["key"]], ids=["spread-out", "mostly-copies"])
+def test_the_first_rows_of_a_narrowed_table(cramped, order, n):
+    rows = skewed(cramped, 60_000, "a").select(order)
+    assert_same(ranking.first_rows(rows, order, n), rows.orderBy(order).limit(n))
+
+
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

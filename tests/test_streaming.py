@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from likeminded.plans import streams, streams_sql
 from likeminded.plans.inputs_sql import RATING_EVENTS
+from likeminded.sources import store
 from likeminded.sources.tables import SCHEMAS, read_table
 from likeminded.streaming.activity import RatingSessions, TrendingMovies
 from likeminded.streaming.job import STREAM_DEFAULTS
@@ -14,12 +15,16 @@ from tests.odd_tables import DAY, NEW_YEAR, YEAR
 from tests.support import assert_rows, assert_same_table, run_sql, stop_at, table
 
 
-def deliver(job, *events):
-    """Run one batch of events, each an id, user, movie, kind, rating and the two times."""
+def arrive(job, *events):
+    """Put events, each an id, user, movie, kind, rating and the two times, in the job's stream."""
     inbox, schema = f"{job.folder}/inbox", SCHEMAS["rating_feed"]
     rows = [(*event, NEW_YEAR + rated, NEW_YEAR + logged) for *event, rated, logged in events]
     table(job.spark, rows, schema).write.parquet(inbox, mode="append")
-    job.catch_up(job.spark.readStream.schema(schema).parquet(inbox))
+    return job.spark.readStream.schema(schema).parquet(inbox)
+
+
+def deliver(job, *events):
+    job.catch_up(arrive(job, *events))
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +72,19 @@ def test_a_redelivery_years_later_isnt_counted(session, tmp_path):
     assert all(session.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
 
+def test_a_running_job_keeps_its_table_current(session, tmp_path):
+    job = UserStats(session, str(tmp_path))
+    [query] = job.start(arrive(job, (1, 7, 1, "rate", 4.0, 0, 0)))
+    try:
+        query.processAllAvailable()
+        assert_rows(job.result(), [(7, 1, 4.0, 4.0)])
+        arrive(job, (2, 7, 2, "rate", 1.0, 5, 5))
+        query.processAllAvailable()
+        assert_rows(job.result(), [(7, 2, 5.0, 2.5)])
+    finally:
+        query.stop()
+
+
 def test_an_older_event_doesnt_revive_a_retracted_rating(session, tmp_path):
     job = CurrentRatings(session, str(tmp_path))
     deliver(job, (1, 7, 1, "retract", None, 50, 50))
@@ -86,7 +104,8 @@ def test_a_late_event_joins_two_sittings_and_old_ones_close(session, tmp_path):
     assert_rows(job.open.read().select("user_id"), [(8,)])
 
 
-def test_charts_and_side_output_dont_depend_on_the_batches(session, odd_dir, tmp_path):
+def test_charts_and_side_output_dont_depend_on_the_batches(session, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UNFOLDED_COMMITS", 2)
     job = TrendingMovies(session, str(tmp_path))
     charts = replay(job, read_table(session, odd_dir, "rating_feed"), "logged_at", instalments=5)
     assert_same_table(charts.toArrow(), run_sql(streams_sql.STREAM_TRENDING_MOVIES, odd_dir))
