@@ -34,11 +34,11 @@ def monthly_shape(ratings: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def co_rater_counts(matrix: DataFrame, precision: int = 10) -> DataFrame:
+def co_rater_counts(matrix: DataFrame, precision: int = 11) -> DataFrame:
     """How many other users each user shares a movie with, from the union of audience sketches.
 
     ``n_movies`` and ``n_co_ratings``, the other raters of those movies, are exact. The estimate
-    ``n_co_raters`` has a standard error of 3% at the default precision.
+    ``n_co_raters`` has a standard error of 2.3% at the default precision.
     """
     audiences = matrix.groupBy("movie_id").agg(
         F.expr("count(*) - 1 AS n_others"),
