@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from likeminded.functions.scale import clamp_to_scale
 from likeminded.models.biases import fit_baseline
 from likeminded.operators.matrix import CELL, hold_out_latest
-from likeminded.operators.pairing import PAIR, both_directions
+from likeminded.operators.pairing import PAIR
 from likeminded.operators.prediction import neighbour_votes
 from likeminded.operators.similarity import positive_similarity
 from likeminded.operators.skew import heavy_keys, lookup_join
@@ -54,9 +54,8 @@ def _with_features(targets: DataFrame, known: DataFrame) -> DataFrame:
     weights = positive_similarity(known, min_shared=3).selectExpr(
         *PAIR, f"similarity * n / (n + {_HALF_TRUST_OVERLAP}) AS weight"
     )
-    edges = both_directions(materialize(weights))
     shifts = (
-        neighbour_votes(targets.select(CELL), materialize(residuals), edges)
+        neighbour_votes(targets.select(CELL), materialize(residuals), materialize(weights))
         .groupBy(CELL)
         .agg(
             F.expr("sum(weight * other_residual) / (sum(weight) + 0.5) AS shift"),

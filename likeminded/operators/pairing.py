@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from likeminded import settings
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.ranking import top_k
-from likeminded.operators.skew import crowded_ids, crowding, expanding_join, lookup_join
+from likeminded.operators.skew import (
+    broadcast_if_small,
+    crowded_ids,
+    crowding,
+    expanding_join,
+    lookup_join,
+)
 from likeminded.workspace import materialize
 
 PAIR = ["user_id", "other_user_id"]
@@ -98,7 +104,7 @@ def shared_ratings(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
         return matrix.selectExpr(f"user_id AS {role}_id", "movie_id", *renamed)
 
     listed = expanding_join(routes, side("listed"), "listed_id", spread_by=PAIR)
-    return listed.join(side("sought"), ["sought_id", "movie_id"]).selectExpr(
+    return listed.join(broadcast_if_small(side("sought")), ["sought_id", "movie_id"]).selectExpr(
         *pairs.columns,
         "movie_id",
         *(f"IF(turned, sought_{name}, listed_{name}) AS {name}" for name in values),

@@ -21,7 +21,13 @@ from likeminded.operators.similarity import (
     with_moment_terms,
     with_pearson,
 )
-from likeminded.operators.skew import crowded_ids, expanding_join, heavy_keys, lookup_join
+from likeminded.operators.skew import (
+    broadcast_if_small,
+    crowded_ids,
+    expanding_join,
+    heavy_keys,
+    lookup_join,
+)
 from likeminded.workspace import materialize
 
 
@@ -52,19 +58,22 @@ def predict_ratings(
 
 
 def neighbour_votes(
-    targets: DataFrame, matrix: DataFrame, edges: DataFrame, crowded: dict | None = None
+    targets: DataFrame, matrix: DataFrame, pairs: DataFrame, crowded: dict | None = None
 ) -> DataFrame:
     """One row per target user and movie and per linked user who rated that movie.
 
-    A row has the columns of the target, of the directed edge and, prefixed, of the rating. Votes
-    can be found among a movie's raters or among a user's links. A target on a crowded movie takes
-    whichever list is shorter, so that the movie's audience is never paired with itself. A caller
-    who knows the matrix's ``crowded`` movies can pass them to save a scan.
+    ``pairs`` holds each link once, larger id first. A row has the columns of the target, of the
+    pair and, prefixed, of the rating. Votes can be found among a movie's raters or among a user's
+    links. A target on a crowded movie takes whichever list is shorter, so that the movie's audience
+    is never paired with itself. Passing the matrix's ``crowded`` movies saves a scan.
     """
     raters = as_other(matrix, "movie_id")
+    by_ends = broadcast_if_small(pairs.withColumnsRenamed(dict(zip(PAIR, ("larger", "smaller")))))
 
     def among_raters(some: DataFrame) -> DataFrame:
-        return expanding_join(some, raters, "movie_id", spread_by="user_id").join(edges, PAIR)
+        met = expanding_join(some, raters, "movie_id", spread_by="user_id")
+        ends = {"larger": F.greatest(*PAIR), "smaller": F.least(*PAIR)}
+        return met.withColumns(ends).join(by_ends, list(ends)).drop(*ends)
 
     crowded = crowded_ids(matrix, "movie_id") if crowded is None else crowded
     if not crowded:
@@ -73,6 +82,7 @@ def neighbour_votes(
     is_crowded = F.col("movie_id").isin(list(crowded))
     # One row for each of the bounded number of crowded movies.
     audiences = matrix.where(is_crowded).groupBy("movie_id").agg(F.expr("count(*) AS n_raters"))
+    edges = both_directions(pairs)
     degrees = edges.groupBy("user_id").agg(F.expr("count(*) AS n_links"))
     routed = materialize(targets.join(F.broadcast(audiences), "movie_id").join(degrees, "user_id"))
     few_links = routed.where("n_links < n_raters").select(targets.columns)
@@ -83,28 +93,28 @@ def neighbour_votes(
 
 
 def predict_targets(
-    targets: DataFrame, matrix: DataFrame, edges: DataFrame, crowded: dict | None = None
+    targets: DataFrame, matrix: DataFrame, pairs: DataFrame, crowded: dict | None = None
 ) -> DataFrame:
     """Add ``prediction``, ``confidence`` and ``support`` to rows of distinct users and movies.
 
-    ``edges`` are directed pairs with a ``similarity``; ``support`` counts the ratings used.
+    ``pairs`` have a ``similarity`` and the larger id first; ``support`` counts the ratings used.
     """
-    votes = neighbour_votes(targets.select(CELL), matrix.select(*CELL, "rating"), edges, crowded)
+    votes = neighbour_votes(targets.select(CELL), matrix.select(*CELL, "rating"), pairs, crowded)
     predictions = votes.groupBy(CELL).agg(*_vote_summary("other_rating"))
     return targets.join(predictions, CELL, "left").fillna({"support": 0})
 
 
 def predict_held_out(split: Split) -> DataFrame:
     """:func:`predict_targets` for the test ratings, from all similarities of the training ones."""
-    edges = both_directions(materialize(matrix_similarity(split.training).drop("n")))
-    return predict_targets(split.test.select(*CELL, "rating"), split.training, edges)
+    pairs = materialize(matrix_similarity(split.training).drop("n"))
+    return predict_targets(split.test.select(*CELL, "rating"), split.training, pairs)
 
 
 def predict_item_based(split: Split, min_shared: int = 3) -> DataFrame:
     """Predict test ratings from the user's own training ratings of positively similar movies."""
     training, test = (transposed(side.select(*CELL, "rating")) for side in split)
-    edges = both_directions(materialize(positive_similarity(training, min_shared).drop("n")))
-    predicted = transposed(predict_targets(test, training, edges))
+    pairs = materialize(positive_similarity(training, min_shared).drop("n"))
+    predicted = transposed(predict_targets(test, training, pairs))
     return predicted.select(*CELL, "rating", "prediction", "support")
 
 
@@ -120,9 +130,9 @@ def predict_mean_centred(split: Split) -> DataFrame:
     offsets = lookup_join(training, means, "user_id", heavy=heavy)
     offsets = materialize(offsets.selectExpr(*CELL, "rating - mean AS offset"))
     weights = matrix_similarity(training).select(*PAIR, rounded("similarity").alias("weight"))
-    edges = both_directions(materialize(weights.where("weight <> 0")))
+    pairs = materialize(weights).where("weight <> 0")
     shifts = (
-        neighbour_votes(test.select(CELL), offsets, edges)
+        neighbour_votes(test.select(CELL), offsets, pairs)
         .groupBy(CELL)
         .agg(
             F.expr("sum(weight * other_offset) / sum(abs(weight)) AS shift"),
@@ -182,8 +192,8 @@ def predict_rated_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame
 
 def predict_rated(cells: DataFrame) -> DataFrame:
     """Fit all similarities to rating cells and predict each cell from its movie's other raters."""
-    edges = both_directions(materialize(cell_similarity(cells, all_zeros=False).drop("n")))
-    return _cell_predictions(neighbour_votes(cells.select(CELL), _totals(cells), edges))
+    pairs = materialize(cell_similarity(cells, all_zeros=False).drop("n"))
+    return _cell_predictions(neighbour_votes(cells.select(CELL), _totals(cells), pairs))
 
 
 def predict_rated_from_everyone(cells: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def lookup_join(
     return salted.join(copied, keys + _TILE, how).drop(*_TILE)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if it is within the limit."""
+    return F.broadcast(rows) if rows.count() <= settings.broadcast_rows(rows.sparkSession) else rows
+
+
 def expanding_join(
     left: DataFrame, right: DataFrame, on: Columns, *, spread_by: Columns
 ) -> DataFrame:

@@ -22,11 +22,11 @@ from likeminded.functions.scale import is_on_scale, rounded
 from likeminded.operators.catalog import in_each_genre
 from likeminded.operators.matrix import CELL, Split
 from likeminded.operators.neighbours import top_neighbours
-from likeminded.operators.pairing import PAIR, both_directions, sum_over_shared_movies
+from likeminded.operators.pairing import PAIR, sum_over_shared_movies
 from likeminded.operators.prediction import neighbour_votes
 from likeminded.operators.recommendation import LIST_LENGTH
 from likeminded.operators.selection import drop_undefined
-from likeminded.operators.skew import heavy_keys, lookup_join
+from likeminded.operators.skew import broadcast_if_small, expanding_join, heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
 # Each trial adds six sums to a pair's row. Many more make generated code too long to be compiled.
@@ -83,13 +83,13 @@ def accuracy_by_genre(predicted: DataFrame, movies: DataFrame) -> DataFrame:
 def neighbourhood_size_sweep(split: Split, sizes: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
     """Coverage and error for each number ``k`` of neighbours, all from the longest lists."""
     training, test = (side.select(*CELL, "rating") for side in split)
-    edges = materialize(top_neighbours(training, max(sizes))).selectExpr(
-        "user_id", "neighbour_id AS other_user_id", "similarity", "rank"
-    )
+    lists = materialize(top_neighbours(training, max(sizes)))
+    theirs = training.toDF("neighbour_id", "movie_id", "other_rating")
     weights = (f"IF(rank <= {k}, similarity, NULL)" for k in sizes)
     per_size = (F.expr(f"sum(other_rating * {weight}) / sum({weight})") for weight in weights)
     predictions = (
-        neighbour_votes(test.select(CELL), training, edges)
+        expanding_join(test.select(CELL), lists, "user_id", spread_by=CELL)
+        .join(broadcast_if_small(theirs), ["neighbour_id", "movie_id"])
         .groupBy(CELL)
         .agg(F.array(*per_size).alias("predictions"))
     )
@@ -185,7 +185,7 @@ def _predict_trials(parts: DataFrame, tested: Sequence[int], trains: str) -> Dat
     targets = parts.where(F.col("part").isin(list(tested))).drop("rating")
     own_trial = " ".join(f"WHEN {part} THEN {name}" for part, name in names.items())
     return (
-        neighbour_votes(targets, training, both_directions(similarities))
+        neighbour_votes(targets, training, similarities)
         .where(f"other_part {trains} part")
         .withColumn("similarity", F.expr(f"CASE part {own_trial} END"))
         .groupBy(CELL)

@@ -1,4 +1,8 @@
-"""The recommender's batch job, its CSV inputs and each of its stages."""
+"""The recommender's batch job, its CSV inputs and each of its stages.
+
+The stages take one pair of raters from each movie: the lowest-numbered user, and the next as their
+partner.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +89,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those predictions lined up with the ratings that the users really gave."""
+    """The predictions lined up with the ratings that the users really gave."""
     return _on_first_pairs(spark, data_dir).matched
 
 

@@ -7,7 +7,7 @@ from likeminded.functions.aggregates import percent_right, total_error, total_ex
 from likeminded.functions.dates import is_plausible_time, utc_day
 from likeminded.operators.changes import rating_events
 from likeminded.operators.matrix import CELL
-from likeminded.operators.pairing import both_directions
+from likeminded.operators.pairing import both_directions, larger_id_first
 from likeminded.operators.prediction import predict_targets
 from likeminded.operators.similarity import matrix_similarity
 from likeminded.operators.skew import crowded_ids, heavy_keys, lookup_join
@@ -15,6 +15,7 @@ from likeminded.operators.statistics import user_ids
 from likeminded.sources.outputs import similarity_table
 from likeminded.sources.store import summed
 from likeminded.streaming.job import StreamJob
+from likeminded.workspace import materialize
 
 
 class ModelStream(StreamJob):
@@ -43,7 +44,8 @@ class ModelStream(StreamJob):
         """Add ``prediction``, ``confidence`` and ``support`` to a batch of events."""
         targets = events.select(CELL).distinct()
         edges = lookup_join(self._edges, user_ids(events), "user_id", "left_semi", heavy=self._hubs)
-        predictions = predict_targets(targets, self._matrix, edges, self._crowded)
+        pairs = materialize(larger_id_first(edges).distinct())
+        predictions = predict_targets(targets, self._matrix, pairs, self._crowded)
         return lookup_join(events, predictions, CELL)
 
 

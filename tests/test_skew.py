@@ -62,6 +62,12 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, sizes, limit, broadcast
     assert joined.count() == 100
 
 
+def test_a_table_over_the_limit_isnt_marked_for_broadcast(spark, cramped):
+    small, large = (skew.broadcast_if_small(session.range(5)) for session in (spark, cramped))
+    assert "broadcast" in physical_plan(small, "extended")
+    assert "broadcast" not in physical_plan(large, "extended")
+
+
 @pytest.mark.parametrize("n", [0, 3, 50])
 @pytest.mark.parametrize("order", [["a", "key"], ["key"]], ids=["spread-out", "mostly-copies"])
 def test_the_first_rows_of_a_narrowed_table(cramped, order, n):
