@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from likeminded.functions.text import genre_list
 from likeminded.operators.matrix import CELL
+from likeminded.operators.ranking import with_position
 from likeminded.operators.skew import lookup_join
 from likeminded.workspace import materialize
 
@@ -29,8 +30,10 @@ def taste_segments(matrix: DataFrame, movies: DataFrame, n_segments: int = 8) ->
         .groupBy("user_id")
         .agg(F.expr(f"array({shares}) AS shares"))
     )
-    if profiles.isEmpty():
-        return profiles.selectExpr("user_id", "0 AS segment")
+    tastes = materialize(profiles.select("shares").distinct().limit(n_segments + 1))
+    if tastes.count() <= n_segments:
+        own_segments = F.broadcast(with_position(tastes, ["shares"], "segment", first=0))
+        return profiles.join(own_segments, "shares").selectExpr("user_id", "int(segment)")
     points = profiles.withColumn("features", array_to_vector("shares"))
     model = KMeans(k=n_segments, maxIter=40, tol=1e-3, predictionCol="segment", seed=17).fit(points)
     return model.transform(points).select("user_id", "segment")

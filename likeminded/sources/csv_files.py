@@ -58,11 +58,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(one_line).write.csv(path, emptyValue="", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV of unknown layout: names come from the header and types from all rows.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV. Without a ``schema``, names come from the header and types from all rows.
 
-    Whole numbers always get 64 bits, so that the schema doesn't change as ids grow.
+    Whole numbers then always get 64 bits, so that the schema doesn't change as ids grow. A column
+    of nothing but digits is such a number, so give a schema where leading zeros matter.
     """
+    if schema:
+        return spark.read.csv(path, schema, **_DIALECT)
     rows = spark.read.csv(path, inferSchema=True, **_DIALECT)
     widened = [
         StructField(field.name, LongType()) if field.dataType == IntegerType() else field

@@ -22,6 +22,8 @@ DELIVERY_SLACK = HOUR
 
 # Spark's clock starts at the epoch and ends before this many seconds.
 _END_OF_CLOCK = 9 * 10**12
+# Windows run 400 years ahead, one whole calendar cycle, so that a time of zero is on that clock.
+_CLOCK_LEAD = 146_097 * DAY
 
 
 class TrendingMovies(StreamJob):
@@ -57,7 +59,7 @@ class TrendingMovies(StreamJob):
         events = (
             rating_events(stream)
             .where(self._is_usable())
-            .withColumn("time", F.timestamp_seconds("rated_at"))
+            .withColumn("time", F.timestamp_seconds(F.col("rated_at") + _CLOCK_LEAD))
             .withWatermark("time", f"{2 * self.max_drift + DELIVERY_SLACK} seconds")
             .dropDuplicates(["event_id", "time"])
             .select(F.window("time", "24 hours", "6 hours"), "movie_id", "user_id", "rating")
@@ -69,7 +71,8 @@ class TrendingMovies(StreamJob):
             .unionByName(firsts, allowMissingColumns=True)
             .groupBy("window", "movie_id")
             .agg(F.count("user_id").alias("n_users"), F.avg("rating").alias("rating_avg"))
-            .selectExpr("unix_seconds(window.start) AS window_start", "* EXCEPT (window)")
+            .withColumn("window_start", F.unix_seconds("window.start") - _CLOCK_LEAD)
+            .drop("window")
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -80,7 +83,7 @@ class TrendingMovies(StreamJob):
         return self.charts.read()
 
     def _is_usable(self) -> Column:
-        on_clock = F.expr(f"rated_at > 0 AND rated_at < {_END_OF_CLOCK}")
+        on_clock = F.expr(f"rated_at > -{_CLOCK_LEAD} AND rated_at < {_END_OF_CLOCK}")
         return _is_timely(self.max_drift) & on_clock
 
     def _leaders(self, counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from likeminded.models import factors, nearest
 from likeminded.plans import learning
 from likeminded.plans.inputs_sql import MATRIX, MOVIE_GENRES, WITH_SPLIT
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_table, run_sql, sql_rows, table
+from tests.support import assert_rows, assert_same_table, run_sql, sql_rows, table
 
 VECTORS = "id BIGINT, vector ARRAY<FLOAT>"
 PREDICTORS = [learning.factor_model_predictions, learning.blended_predictions]
@@ -197,3 +197,10 @@ def test_segments_are_tight_and_users_are_in_the_nearest(
         assert set(centres.groups) <= set(range(8))
         assert np.mean(own <= closest + 1e-12) >= 0.95
         assert own.sum() <= 0.75 * ((shares - shares.mean()) ** 2).to_numpy().sum()
+
+
+@pytest.mark.parametrize("n_users, segments", [(1, [0]), (3, [0, 1, 0])])
+def test_a_few_tastes_get_a_segment_each(spark, tmp_path, n_users, segments):
+    ratings = [(user, user % 2, 3.0, None) for user in range(n_users)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(0, "A", "War"), (1, "B", "Drama")])
+    assert_rows(learning.taste_segments(spark, data_dir), list(enumerate(segments)))

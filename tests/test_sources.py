@@ -62,6 +62,13 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     assert inferred.dtypes == [("id", "bigint"), ("avg.score", "double"), ("note", "string")]
 
 
+def test_a_schema_keeps_leading_zeros(spark, tmp_path):
+    path = tmp_path / "links.csv"
+    path.write_text("movieId,imdbId\n1,0000007\n")
+    links = csv_files.read_csv(spark, str(path), "movieId BIGINT, imdbId STRING")
+    assert_rows(links, [(1, "0000007")])
+
+
 def test_a_replaced_table_doesnt_change_under_its_reader(spark, tmp_path):
     first = store.publish(table(spark, [("a", 1)], COUNTS), str(tmp_path))
     store.publish(first.selectExpr("key", "n + 1 AS n"), str(tmp_path))
