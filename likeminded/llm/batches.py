@@ -22,7 +22,7 @@ def map_partitions(
     rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``step`` to the batches of each partition. It yields the columns of ``schema``."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,7 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def _make_importable(spark: SparkSession) -> None:
+def make_importable(spark: SparkSession) -> None:
     """Let workers on this machine find the library where this process found it."""
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

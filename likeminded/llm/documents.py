@@ -34,7 +34,7 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Of rows that share a ``doc_id``, only the one with the longest text is returned.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    single = top_k(rows, ["doc_id"], [F.octet_length("row.text").desc(), "row.text"], 1)
+    single = top_k(rows, ["doc_id"], [F.length("row.text").desc(), F.xxhash64("row.text")], 1)
     return single.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 

@@ -4,16 +4,29 @@ Every query takes a session and the folder of the tables. Where an operator's ou
 as texts or token ids, the query reports a digest, so that two runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likeminded.llm import exact_dedup, packing, sharding, simhash, token_files
-from likeminded.llm.documents import read_table
+from likeminded.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    packing,
+    personal_data,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from likeminded.llm.documents import fold, read_table
+from likeminded.llm.mentions import KINDS
 from likeminded.llm.tokens import tokenizer_file
 from likeminded.workspace import scratch_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+REPEAT_WORDS = 13
 N_SHARDS = 24
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
@@ -27,6 +40,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them are ``held_out`` from the fit."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(3) == 1
+    model = language.fit_language_model(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. The labels of a fifth of them are ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids as ORC, and read each document's place and checksum back from there."""
     docs, path = read_table(spark, data_dir, "documents"), scratch_path(spark)
@@ -58,6 +89,25 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed personal data, counted and digested, and all its ``spans``."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("seeds", F.expr("filter(spans, s -> s.is_seed)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(seeds, s -> s.kind = '{k}'))) AS n_{k}") for k in KINDS),
+        F.sha2(_listed("seeds"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(docs, REPEAT_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the texts that equal it but for white space stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -68,3 +118,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     vocabulary = tokenizer_file(PACKING_TOKENIZER)
     return packing.pack_documents(docs, vocabulary, PACKING_END_ID, SEQUENCE_TOKENS)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it contains text of the benchmark, how much, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def _listed(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
