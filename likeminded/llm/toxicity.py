@@ -2,7 +2,7 @@
 
 The features are the densities of tiers of a lexicon, how near its words stand to a second person,
 and the rates of capitals, punctuation and disguised spelling. The lexicon is learned from the
-labels, so it covers whichever languages they do.
+labels, so it covers whichever languages they do. More of any feature never lowers a score.
 """
 
 from dataclasses import dataclass
@@ -10,19 +10,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likeminded.llm.batches import Columns, map_texts
+from likeminded.llm.boosting import Forest, fit_forest, fit_isotonic
 from likeminded.llm.documents import texts
 from likeminded.llm.toxicity_features import UNSEEN, Lexicon, Reading
 from likeminded.operators.ranking import top_k
 from likeminded.workspace import materialize
 
-_CALIBRATION_ONE_IN = 5
+_FOLDS = 4
+# Points on the diagonal, which stand in wherever few examples calibrate the scores.
+_DIAGONAL = np.linspace(0, 1, 21)
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    forests: tuple[Forest, ...] = ()
+    calibration: tuple[np.ndarray, np.ndarray] | None = None
 
 
 def fit_toxicity_model(
@@ -40,56 +40,62 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 40_000,
     max_terms: int = 200_000,
-    n_trees: int = 25,
+    n_trees: int = 30,
     depth: int = 3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     The fit sees a bounded sample of at most ``max_examples`` of them, and its lexicon keeps the
-    ``max_terms`` most telling terms. A fifth of the sample is withheld from the trees and used to
-    calibrate them. Copies with the same label count once, as do most near copies. Other labels,
-    and labels without a document, are passed over; of a document's conflicting labels 1 wins.
+    ``max_terms`` most telling terms. Spark reduces the sample to rows of features, and only those
+    are collected. Each of four forests is fitted without a quarter of them, and its scores for that
+    quarter calibrate the result.
+
+    Copies with the same label count once, as do most near copies. Other labels, and labels without a
+    document, are passed over; of a document's conflicting labels 1 wins.
     """
     examples = _examples(docs, labels, max_examples, seed)
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
         return ToxicityModel(base_rate)
     lexicon = _learn_lexicon(examples, base_rate, max_terms)
-    described = materialize(_features(examples, lexicon))
-    withheld = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(_CALIBRATION_ONE_IN)) == 0
-    # The first example of each label always goes to the trees, so that they see both.
-    firsts = [doc_id for _, doc_id in described.groupBy("label").min("doc_id").collect()]
-    withheld &= ~F.col("doc_id").isin(firsts)
-
-    trees = GBTClassifier(
-        maxIter=n_trees,
-        maxDepth=depth,
-        maxBins=128,
-        minInstancesPerNode=3,
-        featureSubsetStrategy="0.5",
-        stepSize=0.15,
-        seed=seed,
-    ).fit(described.where(~withheld))
-    # Points on the diagonal stand in wherever there are few withheld examples.
-    diagonal = docs.sparkSession.range(0, 21, 1, 1).selectExpr("id / 20 AS raw", "id / 20 AS label")
-    checked = _raw_scores(trees, described.where(withheld)).select("raw", "label").union(diagonal)
-    calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(checked)
-    return ToxicityModel(base_rate, lexicon, trees, calibration)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def describe(chunk: pa.RecordBatch) -> Columns:
+        values = Reading(chunk["text"]).features(shared.value, chunk["label"].to_numpy())
+        return chunk["doc_id"], chunk["label"], values.tolist()
+
+    described = map_texts(examples, describe, "doc_id BIGINT, label INT, features ARRAY<DOUBLE>")
+    rows = described.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    values, marks = np.stack(rows["features"].to_numpy()), rows["label"].to_numpy()
+    forests, raw = [], np.empty(len(rows))
+    for fold in range(_FOLDS):
+        withheld = np.arange(len(rows)) % _FOLDS == fold
+        forests.append(fit_forest(values[~withheld], marks[~withheld], n_trees, depth))
+        raw[withheld] = forests[-1].probability(values[withheld])
+    calibration = fit_isotonic(np.append(raw, _DIAGONAL), np.append(marks, _DIAGONAL))
+    return ToxicityModel(base_rate, lexicon, tuple(forests), calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id`` and ``score``, the probability that it would be marked toxic.
 
-    Only the text is used, all of it however long. Null and empty texts are scored as texts without
-    words. A model that saw only one label gives that to all, and one that saw none gives 0. A
+    Only the text is used, all of it however long. Null and empty texts get the lowest score there
+    is. A model that saw only one label gives that to all, and one that saw none gives 0. A
     repeated row gets the same score each time. Other columns are ignored, as are rows without a
     ``doc_id``. An empty table gives an empty result.
     """
-    if model.trees is None:
+    if not model.forests:
         return texts(docs).select("doc_id", F.lit(model.base_rate).alias("score"))
-    described = _features(texts(docs, F.lit(UNSEEN).alias("label")), model.lexicon)
-    return model.calibration.transform(_raw_scores(model.trees, described)).select("doc_id", "score")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(chunk: pa.RecordBatch) -> Columns:
+        fitted = shared.value
+        values = Reading(chunk["text"]).features(fitted.lexicon, np.full(len(chunk), UNSEEN))
+        raw = np.mean([forest.probability(values) for forest in fitted.forests], axis=0)
+        return chunk["doc_id"], np.interp(raw, *fitted.calibration)
+
+    return map_texts(texts(docs), score, "doc_id BIGINT, score DOUBLE")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
@@ -127,20 +133,3 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     )
     terms, clean, toxic = (listed[name].to_numpy() for name in ("term", "clean", "toxic"))
     return Lexicon(pd.Index(terms), clean, toxic, base_rate)
-
-
-def _features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
-
-    def describe(chunk: pa.RecordBatch) -> Columns:
-        values = Reading(chunk["text"]).features(shared.value, chunk["label"].to_numpy())
-        offsets = np.arange(0, values.size + 1, values.shape[1])
-        return chunk["doc_id"], chunk["label"], pa.ListArray.from_arrays(offsets, values.ravel())
-
-    described = map_texts(rows, describe, "doc_id BIGINT, label INT, features ARRAY<DOUBLE>")
-    return described.withColumn("features", array_to_vector("features"))
-
-
-def _raw_scores(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:
-    raw = vector_to_array("probability")[1].alias("raw")
-    return trees.transform(described).select("doc_id", "label", raw)

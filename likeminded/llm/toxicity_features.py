@@ -1,4 +1,4 @@
-"""The dense features from which toxicity is predicted, for many texts at once."""
+"""The dense features from which toxicity is predicted. Each rises with some sign of it."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +36,8 @@ TIERS = (4.0, 7.0, 12.0, 30.0)
 _STEM_LETTERS = (5, 7)
 _NEARBY_WORDS = 4
 _SIGNATURE_WORDS = 5
+# Rates count this many more plain words, so that one word doesn't decide about a very short text.
+_PRIOR_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ class Reading:
 
     def _lexicon_features(self, lexicon: Lexicon, seen_as: np.ndarray) -> Iterator[np.ndarray]:
         words, n_texts = self.words, len(seen_as)
-        n_words = np.maximum(words.counts, 1)
+        n_words = words.counts + _PRIOR_WORDS
         addressed = np.flatnonzero(pd.Index(words.hashes).isin(_hashes(SECOND_PERSON)))
         yield np.bincount(words.text[addressed], minlength=n_texts) / n_words
         for word, term in self.terms():
@@ -144,11 +146,10 @@ class Reading:
 
     def _style_features(self) -> Iterator[np.ndarray]:
         characters, codes = self.characters, self.characters.codes
-        n_words, n_characters = np.maximum(self.words.counts, 1), np.diff(characters.offsets)
+        n_words, n_characters = self.words.counts + _PRIOR_WORDS, np.diff(characters.offsets)
         n_letters = np.bincount(self.words.text, self.words.ends - self.words.starts, len(n_words))
         stretched = np.zeros(len(codes), bool)
         stretched[2:] = self.letters[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
-        yield np.log(n_words)
         yield characters.count(characters.are(CAPITAL)) / np.maximum(n_letters, 1)
         yield characters.count(characters.are(PUNCTUATION)) / n_characters
         yield characters.count((codes == ord("!")) | (codes == ord("?"))) / n_words

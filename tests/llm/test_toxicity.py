@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from likeminded.llm.boosting import fit_forest, fit_isotonic
 from likeminded.llm.documents import read_table
 from likeminded.llm.toxicity import fit_toxicity_model, score_toxicity
 from likeminded.llm.toxicity_features import CLEAN, TOXIC, UNSEEN, Lexicon, Reading
@@ -40,7 +41,7 @@ def test_odd_documents(spark, model):
     found = rows_of(score_toxicity(docs_table(spark, ODD_DOCS), model))
     assert [doc_id for doc_id, _ in found] == sorted(doc_id for doc_id, _ in identified(ODD_DOCS))
     assert all(0 <= score < 0.5 for _, score in found)
-    assert dict(found)[7] == dict(found)[8]
+    assert dict(found)[7] == dict(found)[8] == min(score for _, score in found)
     assert score_toxicity(docs_table(spark, []), model).collect() == []
 
 
@@ -79,3 +80,18 @@ def test_an_example_is_no_evidence_for_its_own_words():
     lexicon = Lexicon(pd.Index([1]), np.zeros(1), np.full(1, 2.0), 0.1)
     evidence = lexicon.evidence(np.zeros(3, int), np.ones(3), np.array([UNSEEN, CLEAN, TOXIC]))
     assert evidence[0] == evidence[1] > evidence[2] == 0
+
+
+def test_trees_learn_an_interaction_and_stay_monotone():
+    draw = np.random.default_rng(0)
+    values, unseen = draw.random((2, 3000, 4))
+    noise = (values[:, 3] < 0.1) & (draw.random(3000) < 0.3)
+    forest = fit_forest(values, (values[:, :2].min(axis=1) > 0.5) | noise, n_trees=20, depth=3)
+    likely = forest.probability(unseen)
+    assert np.mean((likely > 0.5) == (unseen[:, :2].min(axis=1) > 0.5)) > 0.98
+    assert (forest.probability(unseen + draw.random(unseen.shape) / 4) >= likely - 1e-12).all()
+
+
+def test_isotonic_calibration_pools_ties_and_violators():
+    scores, shares = fit_isotonic(np.array([1, 2, 3, 3, 4, 9]), np.array([0, 1, 0, 1, 0, 1]))
+    assert (scores.tolist(), shares.tolist()) == ([1, 3, 9], [0, 0.5, 1])
