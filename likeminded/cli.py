@@ -37,6 +37,7 @@ JOB_MODULES = (
 )
 
 _STAGES = ("similarities", "neighbour_ratings", "predictions", "matched")
+_PREVIEWED_USERS = 3
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,13 +67,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _evaluate(spark: SparkSession, base: str, pairing: str, cap: int | None, stages: bool) -> None:
+def _evaluate(
+    spark: SparkSession, base: str, pairing: str, cap: int | None, stages: list[int] | None
+) -> None:
     recommender = Recommender.from_csv(spark, base, pairing, cap)
-    for stage in _STAGES if stages else ():
-        print(stage)
-        getattr(recommender, stage).show()
+    report = recommender.report()
+    if stages is not None:
+        users = stages or [row["user_id"] for row in report.head(_PREVIEWED_USERS)]
+        preview = recommender.for_users(users)
+        for stage in _STAGES:
+            print(f"{stage} of the users {users}")
+            getattr(preview, stage).show()
     print("best-predicted users")
-    recommender.report().show()
+    report.show()
 
 
 def _run(spark: SparkSession, job: Callable[..., DataFrame], save: str | None, **options) -> None:
@@ -91,7 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("base", help="the location of ratings.csv and movies.csv")
     evaluate.add_argument("--pairing", choices=PAIRINGS, default=ALL_PAIRS)
     evaluate.add_argument("--cap", type=int, help="use only this many ratings, in file order")
-    evaluate.add_argument("--stages", action="store_true", help="preview every stage")
+    evaluate.add_argument(
+        "--stages",
+        nargs="*",
+        type=int,
+        metavar="USER_ID",
+        help="preview every stage for these users, or for the best-predicted ones",
+    )
 
     for name, job in jobs().items():
         about = inspect.getdoc(job)
@@ -103,5 +116,7 @@ def _parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 type=str if option.default is None else type(option.default),
                 default=option.default,
+                # Left to the library, tables would go to a scratch folder that nobody is told of.
+                required=option.name == "output_dir",
             )
     return parser

@@ -1,7 +1,6 @@
 """One prediction for every rating, from a learned mix of neighbours and plain averages."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,41 +13,42 @@ from likeminded.operators.similarity import positive_similarity
 from likeminded.operators.skew import heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
-FEATURES = [
-    "baseline",
-    "neighbour_prediction",
+# What may be added to the neighbour prediction, each with a learned weight.
+TERMS = [
+    "1D",
+    "baseline - overall_mean",
+    "user_id_mean - overall_mean",
+    "movie_id_mean - overall_mean",
+    "neighbour_prediction - baseline",
     "confidence",
-    "confident_shift",
-    "user_id_mean",
-    "movie_id_mean",
+    "confidence * (neighbour_prediction - baseline)",
 ]
 
 # A similarity over this many shared movies counts half.
 _HALF_TRUST_OVERLAP = 10
-# With fewer examples than this, learned weights do worse than the neighbour prediction alone.
-_MIN_EXAMPLES = 10 * len(FEATURES)
+# The weights are shrunk as if this many more examples had shown each term to add nothing.
+_PRIOR_EXAMPLES = 10
 
 
 def blended_predictions(targets: DataFrame, training: DataFrame) -> DataFrame:
     """Add a ``prediction`` on the scale to rows of distinct users and movies.
 
     The mix is learned by holding out the latest training ratings and predicting them from the
-    earlier ones, so it sees the features as they behave on unseen ratings.
+    earlier ones, so it sees the features as they behave on unseen ratings. It is a ridge regression
+    around the neighbour prediction: the fewer examples there are, the closer it stays to that.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     earlier, later = hold_out_latest(training)
-    examples = materialize(_with_features(later, earlier))
-    unseen = _with_features(targets, training)
-    if examples.count() < _MIN_EXAMPLES:
-        mixed = unseen.withColumnRenamed("neighbour_prediction", "prediction")
-    else:
-        regression = LinearRegression(labelCol="rating", regParam=0.001, solver="normal")
-        mixed = regression.fit(assembler.transform(examples)).transform(assembler.transform(unseen))
-    return mixed.select(*targets.columns, clamp_to_scale("prediction").alias("prediction"))
+    error = "rating - neighbour_prediction"
+    products = [f"coalesce(sum(({a}) * ({b})), 0)" for a in TERMS for b in [*TERMS, error]]
+    sums = np.reshape(_with_features(later, earlier).selectExpr(products).first(), (len(TERMS), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _PRIOR_EXAMPLES * np.eye(len(TERMS)), sums[:, -1])
+    additions = (weight * F.expr(term) for weight, term in zip(weights.tolist(), TERMS))
+    mixed = clamp_to_scale(sum(additions, F.col("neighbour_prediction")))
+    return _with_features(targets, training).select(*targets.columns, mixed.alias("prediction"))
 
 
 def _with_features(targets: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the :data:`FEATURES`, none of them null, from the ``known`` ratings alone."""
+    """Add what the :data:`TERMS` read, none of it null, from the ``known`` ratings alone."""
     biases = fit_baseline(known)
     residuals = biases.with_baseline(known).selectExpr(*CELL, "rating - baseline AS residual")
     weights = positive_similarity(known, min_shared=3).selectExpr(
@@ -69,7 +69,6 @@ def _with_features(targets: DataFrame, known: DataFrame) -> DataFrame:
     return (
         rows.join(shifts, CELL, "left")
         .fillna({"shift": 0, "confidence": 0} | {f"{key}_mean": biases.mean for key in CELL})
-        .selectExpr(
-            "*", "baseline + shift AS neighbour_prediction", "confidence * shift AS confident_shift"
-        )
+        .selectExpr("*", "baseline + shift AS neighbour_prediction")
+        .withColumn("overall_mean", F.lit(biases.mean))
     )

@@ -1,6 +1,6 @@
 """Predicting a movie's mean rating from its title, genres and tags, before anyone has rated it."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,6 @@ from likeminded.functions.scale import MAX_RATING, MIN_RATING, clamp_to_scale
 from likeminded.functions.text import folded, genre_list, movie_name, release_year
 from likeminded.workspace import materialize
 
-# The model has a weight for this many of the most common traits.
-MAX_TRAITS = 512
-
 # A trait's weight is shrunk as if this many more movies had shown it to mean nothing.
 _PRIOR_MOVIES = 30
 
@@ -31,40 +28,34 @@ def movie_traits(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return named.distinct()
 
 
-def predict_from_traits(unrated: DataFrame, rated: DataFrame, traits: DataFrame) -> DataFrame:
+def predict_from_traits(
+    unrated: DataFrame, rated: DataFrame, traits: DataFrame, n_weights: int = 1 << 17
+) -> DataFrame:
     """Add a ``prediction`` to ``unrated`` movies, by ridge regression on :func:`movie_traits`.
 
     ``rated`` has the training movies' ``rating_avg`` and their number of ratings ``n``. A mean of
-    few ratings is noisy, so it weighs less.
+    few ratings is noisy, so it weighs less. Every trait counts, however rare. Traits are hashed onto
+    ``n_weights`` weights, so there is no vocabulary to gather.
     """
-    n_movies, mean = rated.agg(F.count("*"), F.avg("rating_avg")).first()
-    traits = materialize(traits)
-    common = (
-        traits.join(rated, "movie_id", "left_semi")
-        .groupBy("trait")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "trait")
-        .limit(MAX_TRAITS)
-    )
-    vocabulary = [row["trait"] for row in common.collect()]
-    if not vocabulary:
-        return unrated.withColumn("prediction", F.lit(mean or (MIN_RATING + MAX_RATING) / 2))
-
-    known = traits.where(F.col("trait").isin(vocabulary))
-    lists = materialize(known.groupBy("movie_id").agg(F.collect_list("trait").alias("traits")))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    # Hashing first bounds a movie's list, however many different tags it was given.
+    hashes = F.collect_set(F.pmod(F.hash("trait"), F.lit(16 * n_weights))).alias("traits")
+    lists = materialize(traits.groupBy("movie_id").agg(hashes))
+    encoder = HashingTF(numFeatures=n_weights, inputCol="traits", outputCol="features")
 
     def with_features(movies: DataFrame) -> DataFrame:
         listed = movies.join(lists, "movie_id", "left")
         return encoder.transform(listed.withColumn("traits", F.expr("coalesce(traits, array())")))
 
+    examples = materialize(with_features(rated).drop("traits"))
+    n_movies = examples.count()
+    if not n_movies:
+        return unrated.withColumn("prediction", F.lit((MIN_RATING + MAX_RATING) / 2))
     model = LinearRegression(
         labelCol="rating_avg",
         weightCol="weight",
         regParam=_PRIOR_MOVIES / n_movies,
         standardization=False,
-        solver="normal",
-    ).fit(with_features(rated).withColumn("weight", F.expr("n / (n + 1)")))
+        solver="l-bfgs",
+    ).fit(examples.withColumn("weight", F.expr("n / (n + 1)")))
     predicted = model.transform(with_features(unrated))
     return predicted.select(*unrated.columns, clamp_to_scale("prediction").alias("prediction"))

@@ -1,18 +1,16 @@
 """Audience segments: users clustered by the genres that they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from likeminded.functions.text import genre_list
 from likeminded.operators.matrix import CELL
 from likeminded.operators.ranking import with_position
 from likeminded.operators.skew import lookup_join
-from likeminded.workspace import materialize
-
-# Should a catalogue have more genres than this, the rarest share one further dimension.
-MAX_GENRES = 255
+from likeminded.workspace import materialize, scratch_path
 
 
 def taste_segments(matrix: DataFrame, movies: DataFrame, n_segments: int = 8) -> DataFrame:
@@ -21,19 +19,31 @@ def taste_segments(matrix: DataFrame, movies: DataFrame, n_segments: int = 8) ->
     Users who have rated no movie with a genre get no row.
     """
     genres = materialize(movies.select("movie_id", F.explode(genre_list()).alias("genre")))
-    common = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_GENRES)
-    names = [row["genre"] for row in common.collect()]
-    axis = F.array_position(F.lit(names).cast("array<string>"), F.col("genre"))
-    shares = ", ".join(f"count_if(axis = {i}) / count(*)" for i in range(len(names) + 1))
-    profiles = materialize(
-        lookup_join(matrix.select(CELL), genres.select("movie_id", axis.alias("axis")), "movie_id")
-        .groupBy("user_id")
-        .agg(F.expr(f"array({shares}) AS shares"))
-    )
-    tastes = materialize(profiles.select("shares").distinct().limit(n_segments + 1))
+    axes = with_position(genres.select("genre").distinct(), ["genre"], "axis", first=0)
+    movie_axes = lookup_join(genres, axes, "genre").selectExpr("movie_id", "int(axis)")
+    counts = lookup_join(matrix.select(CELL), movie_axes, "movie_id").groupBy("user_id", "axis")
+    profiles = _stored_shares(counts.count(), axes.count())
+
+    tastes = profiles.groupBy("features").agg(F.min("user_id").alias("first_user"))
+    tastes = materialize(tastes.limit(n_segments + 1))
     if tastes.count() <= n_segments:
-        own_segments = F.broadcast(with_position(tastes, ["shares"], "segment", first=0))
-        return profiles.join(own_segments, "shares").selectExpr("user_id", "int(segment)")
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=n_segments, maxIter=40, tol=1e-3, predictionCol="segment", seed=17).fit(points)
-    return model.transform(points).select("user_id", "segment")
+        own_segments = F.broadcast(with_position(tastes, ["first_user"], "segment", first=0))
+        return profiles.join(own_segments, "features").selectExpr("user_id", "int(segment)")
+    clustering = KMeans(k=n_segments, maxIter=40, tol=1e-3, predictionCol="segment", seed=17)
+    return clustering.fit(profiles).transform(profiles).select("user_id", "segment")
+
+
+def _stored_shares(counts: DataFrame, n_axes: int) -> DataFrame:
+    """Each user's shares as the sparse vector ``features``.
+
+    They are written in the Parquet layout of MLlib's vectors and read back as such, which needs
+    neither Python nor a list of all genres in one place.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    vector = f"""named_struct('type', 0Y, 'size', {n_axes}, 'indices', entries.axis,
+                              'values', transform(entries.count, n -> n / total)) AS features"""
+    shares = counts.groupBy("user_id").agg(entries, F.sum("count").alias("total"))
+    spark, path = counts.sparkSession, scratch_path(counts.sparkSession)
+    shares.selectExpr("user_id", vector).write.parquet(path)
+    schema = StructType([counts.schema["user_id"]]).add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

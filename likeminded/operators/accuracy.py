@@ -9,7 +9,6 @@ from likeminded.operators.matrix import CELL, finite_ratings
 from likeminded.operators.ranking import with_position
 from likeminded.operators.selection import drop_undefined
 from likeminded.operators.skew import KeySizes, lookup_join
-from likeminded.workspace import materialize
 
 
 def with_actuals(
@@ -24,15 +23,17 @@ def user_accuracy(matched: DataFrame, max_rating: float = MAX_RATING) -> DataFra
 
     The deviation is the total error in units of ``max_rating``, and the accuracy is one minus its
     share per row. A null prediction counts as a row without error; :func:`strict_accuracy` leaves
-    it out instead.
+    it out instead. If there is a column ``copies``, each row counts that often.
     """
+    copies = "copies" if "copies" in matched.columns else "1L"
     confidence = "confidence" if "confidence" in matched.columns else "double(NULL)"
+    n_confident = f"sum({copies}) FILTER (WHERE {confidence} IS NOT NULL)"
     return (
         matched.groupBy("user_id")
         .agg(
-            F.expr(f"sum(abs(rating - prediction)) / double({max_rating}) AS deviation"),
-            F.expr("count(*) AS n"),
-            F.expr(f"avg({confidence}) AS avg_confidence"),
+            F.expr(f"sum({copies} * abs(rating - prediction)) / double({max_rating}) AS deviation"),
+            F.expr(f"sum({copies}) AS n"),
+            F.expr(f"sum({copies} * {confidence}) / {n_confident} AS avg_confidence"),
         )
         .withColumn("accuracy", F.expr("1 - deviation / n"))
     )
@@ -44,9 +45,11 @@ def strict_accuracy(matched: DataFrame, max_rating: float = MAX_RATING) -> DataF
     return per_user.agg(aggregates.accuracy(max_rating), F.expr("count(*) AS n"))
 
 
-def global_accuracy(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
+def global_accuracy(
+    predictions: DataFrame, ratings: DataFrame, heavy: KeySizes | None = None
+) -> DataFrame:
     """One row: ``accuracy_pct`` over the ``n`` ratings that have a defined prediction."""
-    matched = with_actuals(drop_undefined(predictions, "prediction"), ratings)
+    matched = with_actuals(drop_undefined(predictions, "prediction"), ratings, heavy)
     return matched.agg(aggregates.accuracy_pct(), F.expr("count(*) AS n"))
 
 
@@ -55,6 +58,6 @@ def accuracy_ranking(accuracies: DataFrame, k: int | None = None) -> DataFrame:
     order = [rounded("accuracy").desc(), "user_id"]
     defined = drop_undefined(accuracies, "accuracy")
     if k is None:
-        return with_position(materialize(defined), order, "rank")
+        return with_position(defined, order, "rank")
     rank = F.row_number().over(Window.orderBy(*order)).cast("long")
     return defined.orderBy(*order).limit(k).withColumn("rank", rank)

@@ -15,6 +15,7 @@ from likeminded.operators.statistics import user_ids
 from likeminded.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_REWRITE_SHARE = 0.2
 
 
 def connected_components(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -112,32 +113,39 @@ def dense_core(matrix: DataFrame, min_per_user: int = 20, min_per_movie: int = 5
     """The largest part of the matrix in which every user and movie has enough ratings.
 
     Users and movies are peeled off in turn until none falls short. A step only takes the ratings of
-    those just removed off the other side's counts; the matrix itself is filtered once, at the end.
+    those just removed off the other side's counts. Whenever a good part of the stored rows has
+    gone, the survivors are stored anew, so later steps read less.
     """
     minimum = {"user_id": min_per_user, "movie_id": min_per_movie}
     heavy = {key: heavy_keys(matrix, key) for key in CELL}
     counts = {key: materialize(matrix.groupBy(key).count()) for key in CELL}
 
+    def survivors(rows: DataFrame) -> DataFrame:
+        for key in CELL:
+            rows = lookup_join(rows, counts[key], key, "left_semi", heavy=heavy[key])
+        return rows.select(matrix.columns)
+
     key, other = CELL
-    quiet_steps = 0
+    stored, n_gone, quiet_steps = matrix, 0, 0
     while quiet_steps < len(CELL):
-        short = counts[key].where(f"count < {minimum[key]}")
-        if short.isEmpty():
-            quiet_steps += 1
-        else:
-            quiet_steps = 1
-            lost = lookup_join(matrix.select(CELL), short, key, "left_semi", heavy=heavy[key])
+        is_short = f"count < {minimum[key]}"
+        n_lost, n_left = counts[key].selectExpr(
+            f"sum(IF({is_short}, count, 0))", f"sum(IF({is_short}, 0, count))"
+        ).first()
+        quiet_steps = 1 if n_lost else quiet_steps + 1
+        if n_lost:
+            short = counts[key].where(is_short)
+            lost = lookup_join(stored.select(CELL), short, key, "left_semi", heavy=heavy[key])
             changes = counts[other].union(lost.selectExpr(other, "-1L"))
             counts[other] = materialize(
                 changes.groupBy(other).agg(F.expr("sum(count) AS count")).where("count > 0")
             )
-            counts[key] = counts[key].where(f"count >= {minimum[key]}")
+            counts[key] = counts[key].where(f"NOT {is_short}")
+            n_gone += n_lost
+            if n_gone > _REWRITE_SHARE * (n_gone + n_left):
+                stored, n_gone = materialize(survivors(stored)), 0
         key, other = other, key
-
-    core = matrix
-    for key in CELL:
-        core = lookup_join(core, counts[key], key, "left_semi", heavy=heavy[key])
-    return core.select(matrix.columns)
+    return survivors(stored) if n_gone else stored
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from likeminded.functions.dates import is_plausible_time
@@ -53,6 +53,34 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_tallies(ratings: DataFrame, *, count_repeats: bool = True) -> DataFrame:
+    """Each distinct finite rating of a movie by a user, with the number of its ``copies``.
+
+    Every row also has its cell's columns of :func:`rating_cells`. So this one table serves both for
+    predicting, through :func:`cells_of`, and for comparing the predictions with every rating.
+    """
+    copies = F.expr("count(*) AS copies" if count_repeats else "max(1L) AS copies")
+    summary = {
+        "n_ratings": "sum(copies)",
+        "total": "sum(copies * rating)",
+        "squares": "sum(copies * (rating * rating))",
+        "lowest": "min(rating)",
+    }
+    cell = Window.partitionBy(CELL)
+    return (
+        finite_ratings(ratings)
+        .groupBy(*CELL, "rating")
+        .agg(copies)
+        .withColumns({name: F.expr(value).over(cell) for name, value in summary.items()})
+        .withColumn("varies", F.expr("copies < n_ratings"))
+    )
+
+
+def cells_of(tallies: DataFrame) -> DataFrame:
+    """The :func:`rating_cells` in :func:`rating_tallies`."""
+    return tallies.where("rating = lowest").drop("rating", "copies")
+
+
 def latest_valid_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of a movie among those on the scale.
 

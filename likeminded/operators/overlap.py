@@ -86,7 +86,7 @@ def _candidates(
     larger, smaller = prefixes(least_needed("size")), prefixes(needed("size", "size"))
     wanted = whole(needed("size", "other_size"))
     return materialize(
-        expanding_join(larger, as_other(smaller, *entry), entry, spread_by="user_id")
+        expanding_join(larger, as_other(smaller, *entry), entry, grouped_by="user_id")
         .where("size > other_size OR (size = other_size AND user_id > other_user_id)")
         .where(f"other_size >= {wanted}")
         .groupBy(*PAIR, "size", "other_size")

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from likeminded import settings
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.ranking import top_k
-from likeminded.operators.skew import (
-    broadcast_if_small,
-    crowded_ids,
-    crowding,
-    expanding_join,
-    lookup_join,
-)
+from likeminded.operators.skew import crowded_ids, crowding, expanding_join, lookup_join
 from likeminded.workspace import materialize
 
 PAIR = ["user_id", "other_user_id"]
@@ -56,7 +50,7 @@ def co_ratings(ratings: DataFrame, *, ordered: bool = True) -> DataFrame:
     doesn't need them all.
     """
     rated = finite_ratings(ratings)
-    pairs = expanding_join(rated, as_other(rated, "movie_id"), "movie_id", spread_by=CELL)
+    pairs = expanding_join(rated, as_other(rated, "movie_id"), "movie_id")
     wanted = pairs.where(f"user_id {'<>' if ordered else '>'} other_user_id")
     return wanted.select("movie_id", *PAIR, "rating", "other_rating")
 
@@ -103,8 +97,8 @@ def shared_ratings(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
         renamed = (f"{name} AS {role}_{name}" for name in values)
         return matrix.selectExpr(f"user_id AS {role}_id", "movie_id", *renamed)
 
-    listed = expanding_join(routes, side("listed"), "listed_id", spread_by=PAIR)
-    return listed.join(broadcast_if_small(side("sought")), ["sought_id", "movie_id"]).selectExpr(
+    listed = expanding_join(routes, side("listed"), "listed_id", grouped_by=PAIR)
+    return listed.join(side("sought"), ["sought_id", "movie_id"]).selectExpr(
         *pairs.columns,
         "movie_id",
         *(f"IF(turned, sought_{name}, listed_{name}) AS {name}" for name in values),
@@ -119,6 +113,8 @@ def sum_over_shared_movies(
     min_shared: int,
     enough_alone: str | None = None,
     focus: str | None = None,
+    side: str | None = None,
+    crowded: dict | None = None,
 ) -> DataFrame:
     """Add up ``terms`` over the movies that two users share, once per pair.
 
@@ -128,19 +124,22 @@ def sum_over_shared_movies(
     along as columns, and those terms are added once to each pair that meets. A movie that everyone
     has rated thus costs one value per rating instead of one row per two raters.
 
-    ``enough_alone`` and ``focus`` name boolean columns. Two ratings marked ``enough_alone`` make a
-    pair wanted whatever else it shares. ``focus`` marks all ratings of some users and limits the
-    result to pairs with one of them, who comes first. Otherwise the larger id comes first. The
-    remaining columns are those that ``terms`` reads, and must not be null.
+    ``enough_alone``, ``focus`` and ``side`` name boolean columns. Two ratings marked
+    ``enough_alone`` make a pair wanted whatever else it shares. ``focus`` marks all ratings of some
+    users and limits the result to pairs with one of them, who comes first. ``side`` divides the rows
+    into two populations with ids of their own, and pairs the marked users with the others.
+    Otherwise the larger id comes first. The remaining columns are those that ``terms`` reads, and
+    must not be null. Passing the matrix's ``crowded`` movies saves a scan.
     """
-    values = [name for name in matrix.columns if name not in (*CELL, enough_alone, focus)]
-    held = _movies_to_hold(matrix, min_shared - 1)
+    values = [name for name in matrix.columns if name not in (*CELL, enough_alone, focus, side)]
+    held = _movies_to_hold(matrix, min_shared - 1, crowded)
     slots = {f"held_{number}_": movie for number, movie in enumerate(held)}
     is_held = F.col("movie_id").isin(held) if held else F.lit(False)
     if held:
-        carried = _one_row_per_user(matrix.where(is_held), slots, values)
+        user = ["user_id", side] if side else ["user_id"]
+        carried = _one_row_per_user(matrix.where(is_held), user, slots, values)
         must_join = ~_is_spare(slots, values[0], min_shared - 1) | F.expr(enough_alone or "false")
-        matrix = materialize(lookup_join(matrix, carried, "user_id", "left").where(must_join))
+        matrix = materialize(lookup_join(matrix, carried, user, "left").where(must_join))
 
     totals = {name: f"sum(IF(is_held, 0, {term}))" for name, term in terms("", "other_").items()}
     for slot in slots:
@@ -149,7 +148,7 @@ def sum_over_shared_movies(
             totals[name] += f" + IF({is_shared}, {term}, 0)"
     luggage = [side + slot + name for side in ("", "other_") for slot in slots for name in values]
     return (
-        _meetings(matrix, focus)
+        _meetings(matrix, focus, side)
         .withColumn("is_held", is_held)
         .groupBy(*PAIR, *luggage)
         .agg(
@@ -161,11 +160,12 @@ def sum_over_shared_movies(
     )
 
 
-def _movies_to_hold(matrix: DataFrame, n_spare: int) -> list:
+def _movies_to_hold(matrix: DataFrame, n_spare: int, crowded: dict | None) -> list:
     """The ``n_spare`` most crowded movies, and the next ones while each dwarfs what is left."""
     if n_spare < 1:
         return []
-    spark, crowded = matrix.sparkSession, crowded_ids(matrix, "movie_id")
+    spark = matrix.sparkSession
+    crowded = crowded_ids(matrix, "movie_id") if crowded is None else crowded
     pairs = [size * size / 2 for size in crowded.values()]
     one_wave = settings.tile_rows(spark) * settings.shuffle_partitions(spark)
     n_held = n_spare
@@ -183,16 +183,20 @@ def _is_spare(slots: dict, value: str, n_spare: int) -> Column:
     return spare
 
 
-def _meetings(matrix: DataFrame, focus: str | None) -> DataFrame:
-    firsts, once = matrix, "user_id > other_user_id"
+def _meetings(matrix: DataFrame, focus: str | None, side: str | None) -> DataFrame:
+    firsts, seconds, once = matrix, matrix, "user_id > other_user_id"
     if focus:
         firsts, once = matrix.where(focus), f"{once} OR NOT other_{focus}"
-    others = as_other(matrix, "movie_id")
-    return expanding_join(firsts, others, "movie_id", spread_by="user_id").where(once)
+    if side:
+        firsts, seconds, once = matrix.where(side), matrix.where(f"NOT {side}"), "true"
+    others = as_other(seconds, "movie_id")
+    return expanding_join(firsts, others, "movie_id", grouped_by="user_id").where(once)
 
 
-def _one_row_per_user(ratings: DataFrame, slots: dict, values: list[str]) -> DataFrame:
-    return ratings.groupBy("user_id").agg(
+def _one_row_per_user(
+    ratings: DataFrame, user: list[str], slots: dict, values: list[str]
+) -> DataFrame:
+    return ratings.groupBy(user).agg(
         *(
             F.max(F.when(F.col("movie_id") == movie, F.col(name))).alias(slot + name)
             for slot, movie in slots.items()

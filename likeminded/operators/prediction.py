@@ -8,9 +8,17 @@ Its ``confidence`` is the mean absolute weight.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likeminded import settings
 from likeminded.functions.aggregates import MIN_TOTAL_WEIGHT, weighted_mean
 from likeminded.functions.scale import clamp_to_scale, rounded
-from likeminded.operators.matrix import CELL, Split, finite_ratings, rating_cells, transposed
+from likeminded.operators.matrix import (
+    CELL,
+    Split,
+    cells_of,
+    finite_ratings,
+    rating_cells,
+    transposed,
+)
 from likeminded.operators.pairing import PAIR, as_other, both_directions, shared_ratings
 from likeminded.operators.selection import drop_undefined, ratings_of_user
 from likeminded.operators.similarity import (
@@ -21,13 +29,7 @@ from likeminded.operators.similarity import (
     with_moment_terms,
     with_pearson,
 )
-from likeminded.operators.skew import (
-    broadcast_if_small,
-    crowded_ids,
-    expanding_join,
-    heavy_keys,
-    lookup_join,
-)
+from likeminded.operators.skew import crowded_ids, expanding_join, heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
 
@@ -35,7 +37,7 @@ def neighbour_ratings(edges: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each directed pair, every finite rating by its second user, who is named ``rated_by``."""
     links = edges.selectExpr("user_id", "other_user_id AS rated_by", "similarity")
     rated = finite_ratings(ratings).withColumnRenamed("user_id", "rated_by")
-    joined = expanding_join(links, rated, "rated_by", spread_by="user_id")
+    joined = expanding_join(links, rated, "rated_by")
     return joined.select("user_id", "rated_by", "movie_id", "rating", "similarity")
 
 
@@ -68,10 +70,10 @@ def neighbour_votes(
     is never paired with itself. Passing the matrix's ``crowded`` movies saves a scan.
     """
     raters = as_other(matrix, "movie_id")
-    by_ends = broadcast_if_small(pairs.withColumnsRenamed(dict(zip(PAIR, ("larger", "smaller")))))
+    by_ends = pairs.withColumnsRenamed(dict(zip(PAIR, ("larger", "smaller"))))
 
     def among_raters(some: DataFrame) -> DataFrame:
-        met = expanding_join(some, raters, "movie_id", spread_by="user_id")
+        met = expanding_join(some, raters, "movie_id", grouped_by=CELL)
         ends = {"larger": F.greatest(*PAIR), "smaller": F.least(*PAIR)}
         return met.withColumns(ends).join(by_ends, list(ends)).drop(*ends)
 
@@ -87,7 +89,7 @@ def neighbour_votes(
     routed = materialize(targets.join(F.broadcast(audiences), "movie_id").join(degrees, "user_id"))
     few_links = routed.where("n_links < n_raters").select(targets.columns)
     few_raters = routed.where("n_links >= n_raters").select(targets.columns)
-    linked = expanding_join(few_links, edges, "user_id", spread_by=CELL)
+    linked = expanding_join(few_links, edges, "user_id")
     among_links = linked.join(raters.where(is_crowded), ["other_user_id", "movie_id"])
     return among_raters(targets.where(~is_crowded).union(few_raters)).unionByName(among_links)
 
@@ -182,7 +184,7 @@ def predict_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame:
     """:func:`predict_ratings` from rating cells, so that repeats aren't sent to every pair."""
     theirs = as_other(_totals(cells), "movie_id")
     links = edges.select(*PAIR, "similarity")
-    return _from_all_votes(expanding_join(links, theirs, "other_user_id", spread_by="user_id"))
+    return _from_all_votes(expanding_join(links, theirs, "other_user_id", grouped_by="user_id"))
 
 
 def predict_rated_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame:
@@ -190,27 +192,33 @@ def predict_rated_from_partners(cells: DataFrame, edges: DataFrame) -> DataFrame
     return _from_all_votes(shared_ratings(edges.select(*PAIR, "similarity"), _totals(cells)))
 
 
-def predict_rated(cells: DataFrame) -> DataFrame:
+def predict_rated(cells: DataFrame, crowded: dict | None = None) -> DataFrame:
     """Fit all similarities to rating cells and predict each cell from its movie's other raters."""
-    pairs = materialize(cell_similarity(cells, all_zeros=False).drop("n"))
-    return _cell_predictions(neighbour_votes(cells.select(CELL), _totals(cells), pairs))
+    crowded = crowded_ids(cells, "movie_id") if crowded is None else crowded
+    pairs = materialize(cell_similarity(cells, all_zeros=False, crowded=crowded).drop("n"))
+    return _cell_predictions(neighbour_votes(cells.select(CELL), _totals(cells), pairs, crowded))
 
 
-def predict_rated_from_everyone(cells: DataFrame) -> DataFrame:
-    """As :func:`predict_rated_from_partners`, with all of a movie's other raters as partners.
+def predict_rated_from_everyone(tallies: DataFrame) -> DataFrame:
+    """Add a prediction to rating tallies, with all of a movie's other raters as partners.
 
     The raters whose similarity is undefined or zero only lower the confidence, so they are just
     counted. Two users who both gave a movie several values have a similarity, if only of zero.
     """
+    cells = cells_of(tallies)
+    crowded = crowded_ids(cells, "movie_id")
     audiences = cells.groupBy("movie_id").agg(
         F.expr("sum(n_ratings) AS n_all"), F.expr("count_if(varies) AS n_varying")
     )
+    limit = settings.key_rows(tallies.sparkSession)
+    heavy = {(movie,): size for movie, size in crowded.items() if size > limit}
     weight = "coalesce(total_weight, IF(varies AND n_varying > 1, 0, NULL))"
+    confidence = f"{weight} / (n_all - n_ratings) AS confidence"
     return (
-        lookup_join(cells.select(*CELL, "n_ratings", "varies"), audiences, "movie_id")
+        lookup_join(tallies, audiences, "movie_id", heavy=heavy)
         .where("n_all > n_ratings")
-        .join(predict_rated(cells), CELL, "left")
-        .selectExpr(*CELL, "prediction", f"{weight} / (n_all - n_ratings) AS confidence")
+        .join(predict_rated(cells, crowded), CELL, "left")
+        .selectExpr(*CELL, "rating", "copies", "lowest", "prediction", confidence)
     )
 
 

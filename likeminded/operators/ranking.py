@@ -16,21 +16,23 @@ Order = Sequence[Column | str]
 _NARROWING = 100
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank`` from 1.
+def top_k(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, with their rank from 1 as the column ``name``.
 
     Spark applies the limit to every input partition before it shuffles (for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a group's task receives at most ``k``
     rows per partition however large the group is.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    leaders = rows.withColumn("rank", rank).where(f"rank <= {k}")
-    return leaders.withColumn("rank", F.expr("bigint(rank)"))
+    leaders = rows.withColumn(name, rank).where(f"{name} <= {k}")
+    return leaders.withColumn(name, F.expr(f"bigint({name})"))
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns; null is the least."""
-    return top_k(rows, key, [F.desc(name) for name in version], 1).drop("rank")
+    return top_k(rows, key, [F.desc(name) for name in version], 1, "_place").drop("_place")
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:

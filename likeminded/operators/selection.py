@@ -7,8 +7,6 @@ from likeminded.operators.matrix import CELL
 from likeminded.operators.ranking import first_rows
 from likeminded.operators.skew import lookup_join
 
-MAX_KEY_TABLE_ROWS = 10_000
-
 
 def rows_of_id(rows: DataFrame, id_column: str, value) -> DataFrame:
     """The rows whose ``id_column`` equals ``value``."""
@@ -46,15 +44,3 @@ def limit_ratings(ratings: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` rows in file order: by user, by movie and then by the other columns."""
     others = [name for name in ratings.columns if name not in CELL]
     return first_rows(ratings, CELL + others, cap)
-
-
-def id_pairs(keys: DataFrame, id_column: str, other_column: str) -> DataFrame:
-    """Pair each row of a small key table with the id of every row that has a different one.
-
-    The result grows with the square of the input, so a table of more than ``MAX_KEY_TABLE_ROWS``
-    rows is refused. To pair users, see :mod:`likeminded.operators.pairing`.
-    """
-    if keys.limit(MAX_KEY_TABLE_ROWS + 1).count() > MAX_KEY_TABLE_ROWS:
-        raise ValueError(f"id_pairs is for key tables of at most {MAX_KEY_TABLE_ROWS} rows")
-    others = keys.select(F.col(id_column).alias(other_column))
-    return keys.join(F.broadcast(others), F.col(id_column) != F.col(other_column))

@@ -13,7 +13,6 @@ from likeminded.functions.scale import SCORE_PLACES, rounded
 from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
 from likeminded.operators.pairing import (
     PAIR,
-    Terms,
     as_other,
     co_ratings,
     first_pair_of_cells,
@@ -21,7 +20,7 @@ from likeminded.operators.pairing import (
     sum_over_shared_movies,
 )
 from likeminded.operators.selection import drop_undefined, ratings_of_user
-from likeminded.operators.skew import lookup_join
+from likeminded.operators.skew import expanding_join, heavy_keys, lookup_join
 from likeminded.workspace import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -57,21 +56,22 @@ def first_pair_similarity(cells: DataFrame) -> DataFrame:
     return with_pearson(pair_moments(with_moment_terms(first_pair_of_cells(cells))))
 
 
-def every_pair_similarity(cells: DataFrame) -> DataFrame:
-    """Moments and similarity, defined or not, of all directed pairs with a shared movie."""
-    moments = sum_over_shared_movies(cells.drop("lowest", "varies"), cell_terms, min_shared=1)
-    forward = "user_id, other_user_id, x, y, xx, yy"
-    backward = "other_user_id, user_id, y, x, yy, xx"
-    return with_pearson(
-        moments.selectExpr(f"stack(2, {forward}, {backward}) AS ({forward})", "xy", "n")
-    )
+def every_pair_similarity(own: DataFrame, cells: DataFrame) -> DataFrame:
+    """Moments and similarity, defined or not, of some users with all who share a movie with them.
 
+    ``own`` has those users' rating cells. The work is linear in ``cells`` for each of them.
+    """
+    met = expanding_join(own, as_other(cells, "movie_id"), "movie_id", grouped_by="user_id")
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in cell_terms("", "other_").items())
+    return with_pearson(met.where("user_id <> other_user_id").groupBy(PAIR).agg(*sums))
 
-def pearson_between(ratings: DataFrame, user_id, other_user_id) -> DataFrame:
-    """One row with two users' ``similarity`` and ``n``, the number of observations behind it."""
-    first, second = (
-        rating_cells(ratings_of_user(ratings, user)) for user in (user_id, other_user_id)
-    )
+
+def pearson_of_vectors(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One row with the ``similarity`` of two tables of ``movie_id`` and ``rating``, and ``n``.
+
+    ``n`` counts the observations: all combinations of their finite ratings of the same movie.
+    """
+    first, second = (rating_cells(one.withColumn("user_id", F.lit(0))) for one in (first, second))
     terms = cell_terms("", "other_")
     moments = first.join(as_other(second, "movie_id"), "movie_id").selectExpr(
         *(f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items())
@@ -79,6 +79,32 @@ def pearson_between(ratings: DataFrame, user_id, other_user_id) -> DataFrame:
     return with_pearson(moments).select("similarity", "n")
 
 
+def pearson_between(ratings: DataFrame, user_id, other_user_id) -> DataFrame:
+    """:func:`pearson_of_vectors` for two users of one table."""
+    return pearson_of_vectors(*(ratings_of_user(ratings, one) for one in (user_id, other_user_id)))
+
+
+def compare_profiles(profiles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """:func:`pearson_of_vectors` for each profile and stored user who share two movies or more.
+
+    ``profiles`` has ``profile_id``, ``movie_id`` and ``rating``. Its ids have nothing to do with
+    those of the users, and profiles aren't compared with each other.
+    """
+    own = rating_cells(profiles.withColumn("user_id", F.col("profile_id")))
+    cells = own.selectExpr("*", "true AS is_profile").union(
+        rating_cells(ratings).selectExpr("*", "false")
+    )
+
+    def terms(a: str, b: str) -> dict[str, str]:
+        return cell_terms(a, b) | {"n_movies": "1L"}
+
+    cells = materialize(cells.drop("lowest", "varies"))
+    moments = sum_over_shared_movies(cells, terms, min_shared=2, side="is_profile")
+    return with_pearson(moments.where("n_movies >= 2")).selectExpr(
+        "user_id AS profile_id", "other_user_id AS user_id", "similarity", "n"
+    )
+
+
 def user_similarity(ratings: DataFrame, *, all_zeros: bool = True) -> DataFrame:
     """:func:`cell_similarity` of raw ratings. Exact repeats count once; re-ratings all count."""
     cells = materialize(rating_cells(finite_ratings(ratings).distinct()))
@@ -86,7 +112,7 @@ def user_similarity(ratings: DataFrame, *, all_zeros: bool = True) -> DataFrame:
 
 
 def cell_similarity(
-    cells: DataFrame, focus: DataFrame | None = None, *, all_zeros: bool = True
+    cells: DataFrame, *, all_zeros: bool = True, crowded: dict | None = None
 ) -> DataFrame:
     """As :func:`matrix_similarity`, from :func:`~likeminded.operators.matrix.rating_cells`.
 
@@ -94,9 +120,40 @@ def cell_similarity(
     enough for a similarity, always of zero, if both users gave it more than one value. Those pairs
     weigh nothing in a prediction and can be very many; without ``all_zeros`` they may be left out.
     """
-    if not all_zeros:
-        return _similarity(cells.drop("lowest", "varies"), cell_terms, focus, min_shared=2)
-    return _similarity(cells.drop("lowest"), cell_terms, focus, min_shared=2, enough_alone="varies")
+    varies = "varies" if all_zeros else None
+    cells = cells.drop("lowest") if all_zeros else cells.drop("lowest", "varies")
+    return _defined(
+        sum_over_shared_movies(cells, cell_terms, min_shared=2, enough_alone=varies, crowded=crowded)
+    )
+
+
+def similarity_after(added: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of :func:`user_similarity` that the ``added`` ones among distinct ratings changed.
+
+    Those are the pairs of a user with the other raters of a movie that the user has newly rated.
+    Only the ratings that such a pair can have in common are paired.
+    """
+    heavy = {key: heavy_keys(ratings, key) for key in CELL}
+
+    def narrowed(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+        return lookup_join(rows, wanted.select(key).distinct(), key, "left_semi", heavy=heavy[key])
+
+    theirs = narrowed(ratings, "user_id", narrowed(ratings, "movie_id", added))
+    cells = rating_cells(narrowed(theirs, "movie_id", narrowed(ratings, "user_id", added)))
+    fresh = added.selectExpr(*CELL, "true AS fresh").distinct()
+    active = added.selectExpr("user_id", "true AS active").distinct()
+    marked = lookup_join(
+        cells.join(fresh, CELL, "left"), active, "user_id", "left", heavy=heavy["user_id"]
+    )
+
+    def terms(a: str, b: str) -> dict[str, str]:
+        return cell_terms(a, b) | {"n_fresh": f"int({a}fresh OR {b}fresh)"}
+
+    cells = materialize(marked.drop("lowest").fillna(False))
+    moments = sum_over_shared_movies(
+        cells, terms, min_shared=2, enough_alone="varies", focus="active"
+    )
+    return _defined(moments.where("n_fresh > 0"))
 
 
 def matrix_similarity(
@@ -107,9 +164,13 @@ def matrix_similarity(
     ``n`` counts the shared movies, of which there are at least ``min_shared``. With ``focus``, a
     table of ``user_id``, only the pairs that include one of those users are computed.
     """
-    ratings = matrix.select(*CELL, "rating")
-    pairs = _similarity(ratings, rating_terms, focus, min_shared=max(min_shared, 2))
-    return pairs.where(f"n >= {min_shared}")
+    ratings, flag = matrix.select(*CELL, "rating"), None if focus is None else "in_focus"
+    if flag:
+        marks = focus.select("user_id").distinct().withColumn(flag, F.lit(True))
+        ratings = materialize(lookup_join(ratings, marks, "user_id", "left").fillna({flag: False}))
+    least = max(min_shared, 2)
+    moments = sum_over_shared_movies(ratings, rating_terms, min_shared=least, focus=flag)
+    return _defined(moments).where(f"n >= {min_shared}")
 
 
 def positive_similarity(matrix: DataFrame, min_shared: int) -> DataFrame:
@@ -166,19 +227,6 @@ def similarity_quantiles(
     return sketch.selectExpr("inline(arrays_zip(percentile, similarity))", "n_pairs")
 
 
-def _similarity(
-    matrix: DataFrame,
-    terms: Terms,
-    focus: DataFrame | None,
-    min_shared: int,
-    enough_alone: str | None = None,
-) -> DataFrame:
-    flag = None if focus is None else "in_focus"
-    if flag:
-        marks = focus.select("user_id").distinct().withColumn(flag, F.lit(True))
-        matrix = materialize(lookup_join(matrix, marks, "user_id", "left").fillna({flag: False}))
-    moments = sum_over_shared_movies(
-        matrix, terms, min_shared=min_shared, enough_alone=enough_alone, focus=flag
-    )
+def _defined(moments: DataFrame) -> DataFrame:
     defined = drop_undefined(with_pearson(moments), "similarity")
     return larger_id_first(defined.select(*PAIR, "similarity", "n"))

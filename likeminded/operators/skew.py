@@ -6,8 +6,9 @@ combination of rows falls in exactly one tile, so the result is that of a plain
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from likeminded import settings
@@ -22,13 +23,26 @@ Columns = str | Sequence[str]
 KeySizes = dict[tuple, float]
 Grid = dict[tuple, tuple[int, int]]
 
-# Few enough input rows that the groups which they expand into stay in memory.
-_EXPANDED_ROWS_PER_TASK = 30_000
+# Tiles are dealt by hash, so a task needs several for the loads to even out.
+_TILES_PER_TASK = 8
+_SMALLEST_TILE = 500
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 40
 # How often a key of the size in question should turn up among the rows that are looked at.
 _SIGHTINGS = 100
 _TILE = ["_left_tile", "_right_tile"]
 
 
+class _JoinSizes(NamedTuple):
+    """The rows on either side of the keys with the most output, and measures of the whole join."""
+
+    largest: dict[tuple, tuple[int, int]]
+    n_output: int
+    left_bytes: int
+    right_bytes: int
+    largest_group_share: float
+
+
 def heavy_keys(rows: DataFrame, key: Columns, more_than: int | None = None) -> KeySizes:
     """About how many rows the keys with more than ``more_than`` have, heaviest first.
 
@@ -86,34 +100,53 @@ def lookup_join(
     return salted.join(copied, keys + _TILE, how).drop(*_TILE)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a narrow table, and mark it for broadcast if it is within the limit."""
-    return F.broadcast(rows) if rows.count() <= settings.broadcast_rows(rows.sparkSession) else rows
-
-
 def expanding_join(
-    left: DataFrame, right: DataFrame, on: Columns, *, spread_by: Columns
+    left: DataFrame, right: DataFrame, on: Columns, *, grouped_by: Columns = ()
 ) -> DataFrame:
-    """Inner join of two narrow tables that may both have many rows per key.
+    """Inner join of two flat tables that may both have many rows per key.
+
+    Adaptive execution sizes tasks by their input and so can't balance such a join. Here both sides
+    are measured in one pass, and every key with more output than a task should make is tiled. A
+    side is broadcast if its bytes are within the limit.
 
-    Adaptive execution sizes tasks by their input and so can't balance such a join. A side that is
-    counted small enough is broadcast. If that is ``right``, ``left`` is first partitioned on
-    ``spread_by``, which spares a later grouping on those columns its shuffle. Two large sides are
-    shuffled, and the keys with the largest output are tiled.
+    ``grouped_by`` names columns of ``left`` that the result will be grouped on. If tasks stay even
+    that way, they are made of whole groups, which spares the grouping its shuffle.
     """
-    spark, keys = left.sparkSession, _names(on)
-    partitions = settings.shuffle_partitions(spark)
-    if (n_right := right.count()) <= settings.broadcast_rows(spark):
-        waves = 1 + n_right // (partitions * _EXPANDED_ROWS_PER_TASK)
-        spread = left.repartition(waves * partitions, *_names(spread_by))
-        return spread.join(F.broadcast(right), keys)
-    if left.count() <= settings.broadcast_rows(spark):
-        return F.broadcast(left).join(right, keys)
-    if grid := _output_grid(left, right, keys):
-        left, right = _cut_into_tiles(left, right, keys, grid)
-        keys = keys + _TILE
-    left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
-    return left.join(right.hint("merge"), keys).drop(*_TILE)
+    spark, keys, groups = left.sparkSession, _names(on), _names(grouped_by)
+    sizes, limit = _measure(left, right, keys, groups), settings.broadcast_bytes(spark)
+    partitions, per_task = settings.shuffle_partitions(spark), settings.tile_rows(spark)
+    per_tile = min(per_task, max(_SMALLEST_TILE, sizes.n_output // (_TILES_PER_TASK * partitions)))
+    small = right if sizes.right_bytes <= limit else left if sizes.left_bytes <= limit else None
+
+    outputs = {key: a * b for key, (a, b) in sizes.largest.items() if a * b > per_tile}
+    grid = {}
+    for key, tiles in _tile_counts(spark, outputs, per_tile).items():
+        n_left, n_right = sizes.largest[key]
+        # A broadcast side is never copied. Otherwise square tiles copy the fewest rows.
+        if small is right:
+            shape = (1, math.ceil(n_right / per_tile))
+        elif small is left:
+            shape = (math.ceil(n_left / per_tile), 1)
+        else:
+            strips = min(tiles, math.ceil(math.sqrt(tiles * n_left / n_right)))
+            shape = (strips, math.ceil(tiles / strips))
+        if shape != (1, 1):
+            grid[key] = shape
+    sides = _cut_into_tiles(left, right, keys, grid) if grid else (left, right)
+    keys = keys + _TILE if grid else keys
+
+    if small is None:
+        first, second = (rows.repartition(partitions, *keys) for rows in sides)
+        return first.join(second.hint("merge"), keys).drop(*_TILE)
+    tasks = partitions * min(1 + sizes.n_output // (partitions * per_task), MAX_TILES_PER_PARTITION)
+    first, second = sides
+    if small is not right:
+        first, second = F.broadcast(first), second.repartition(tasks, _salt(second))
+    elif groups and not grid and sizes.largest_group_share * partitions <= 1:
+        first, second = first.repartition(tasks, *groups), F.broadcast(second)
+    else:
+        first, second = first.repartition(tasks, _salt(first)), F.broadcast(second)
+    return first.join(second, keys).drop(*_TILE)
 
 
 def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
@@ -123,28 +156,37 @@ def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataF
     return sighted.groupBy(keys).agg(F.expr(f"count(*) / {share!r}D AS size"))
 
 
-def _output_grid(left: DataFrame, right: DataFrame, keys: list[str]) -> Grid:
-    """Tiles for the keys with the most output, as square as they can be to copy the fewest rows."""
-    per_tile = settings.tile_rows(left.sparkSession)
-    lefts, rights = (
-        _estimated_sizes(rows, keys, math.isqrt(per_tile)).withColumnRenamed("size", name)
-        for rows, name in ((left, "n_left"), (right, "n_right"))
+def _measure(left: DataFrame, right: DataFrame, keys: list[str], groups: list[str]) -> _JoinSizes:
+    def row_bytes(rows: DataFrame) -> str:
+        texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+        fixed = f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"
+        return " + ".join([fixed, *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)])
+
+    lefts = left.selectExpr(*keys, f"{row_bytes(left)} AS _left", "bigint(NULL) AS _group")
+    rights = right.selectExpr(*keys, f"{row_bytes(right)} AS _right")
+    entries = lefts.unionByName(rights, allowMissingColumns=True)
+    if groups:
+        members = left.select(F.xxhash64(*groups).alias("_group"))
+        entries = entries.unionByName(members, allowMissingColumns=True)
+    counts = [f"count(_{part}) AS n_{part}" for part in ("left", "right", "group")]
+    counts += ["sum(_left) AS _left", "sum(_right) AS _right"]
+    measures = (
+        "sum(n_left * n_right) AS n_output",
+        "coalesce(sum(_left), 0) AS left_bytes",
+        "coalesce(sum(_right), 0) AS right_bytes",
+        "max(n_group) / greatest(sum(n_group), 1) AS largest_group_share",
     )
+    totals, partitions = Observation(), settings.shuffle_partitions(left.sparkSession)
+    sizes = entries.groupBy(*keys, "_group").agg(*map(F.expr, counts))
     largest = (
-        lefts.join(rights, keys, "full")
-        .fillna({"n_left": 1, "n_right": 1})
-        .where(f"n_left * n_right > {per_tile}")
+        sizes.observe(totals, *map(F.expr, measures))
         .orderBy(F.expr("n_left * n_right").desc())
-        .limit(MAX_HEAVY_KEYS)
+        .select(*keys, "n_left", "n_right")
+        .take(min(MAX_HEAVY_KEYS, MAX_TILES_PER_PARTITION * partitions))
     )
-    sizes = {tuple(key): (n_left, n_right) for *key, n_left, n_right in largest.collect()}
-    outputs = {key: math.prod(size) for key, size in sizes.items()}
-    tiles = _tile_counts(left.sparkSession, outputs, per_tile)
-    grid = {}
-    for key, (n_left, n_right) in sizes.items():
-        left_tiles = min(tiles[key], math.ceil(math.sqrt(tiles[key] * n_left / n_right)))
-        grid[key] = (left_tiles, math.ceil(tiles[key] / left_tiles))
-    return grid
+    if not largest:
+        return _JoinSizes({}, 0, 0, 0, 0.0)
+    return _JoinSizes({tuple(key): (a, b) for *key, a, b in largest}, **totals.get)
 
 
 def _tile_counts(spark: SparkSession, sizes: KeySizes, per_tile: int) -> dict[tuple, int]:
@@ -160,12 +202,9 @@ def _cut_into_tiles(
     shapes = small_table(left.sparkSession, listed, [*keys, "_left_tiles", "_right_tiles"])
 
     def deal(rows: DataFrame, own: str, across: str) -> DataFrame:
-        # A retried task must deal as before. So the salt isn't random, and it leaves out doubles,
-        # which depend on the order of a sum. The partition number separates exact copies.
-        exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
-        salt = F.xxhash64(F.spark_partition_id(), *exact)
+        # The partition number separates exact copies.
         return (
-            rows.withColumn("_salt", salt)
+            rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), _salt(rows)))
             .join(F.broadcast(shapes), keys, "left")
             .withColumn(own, F.expr(f"pmod(_salt, coalesce({own}s, 1))"))
             .withColumn(across, F.expr(f"explode(sequence(0L, coalesce({across}s, 1) - 1))"))
@@ -175,5 +214,10 @@ def _cut_into_tiles(
     return deal(left, "_left_tile", "_right_tile"), deal(right, "_right_tile", "_left_tile")
 
 
+def _salt(rows: DataFrame) -> Column:
+    """A hash that a retried task repeats. Doubles are left out: they depend on the order of a sum."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")))
+
+
 def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

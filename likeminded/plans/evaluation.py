@@ -5,9 +5,10 @@ partner.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likeminded.operators import accuracy, pairing, prediction, selection, similarity
-from likeminded.operators.matrix import finite_ratings, rating_cells
+from likeminded.operators.matrix import cells_of, rating_tallies
 from likeminded.operators.skew import heavy_keys, lookup_join
 from likeminded.recommender import ALL_PAIRS, FIRST_PAIR, REPORT_LENGTH, Recommender
 from likeminded.sources import csv_files
@@ -48,9 +49,33 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tags as CSV and read them back without a declared schema."""
     tags, path = read_table(spark, data_dir, "movie_tags"), scratch_path(spark)
     csv_files.write_csv(tags, path)
-    loaded = csv_files.read_csv(spark, path)
-    # A column without any value has no type to infer.
-    return loaded.select([loaded[name].cast(kind) for name, kind in tags.dtypes])
+    inferred = csv_files.infer_types(spark, path)
+    # A tag is text even if all tags look like numbers, and a column without values shows no type.
+    types = {name: inferred[name] or kind for name, kind in tags.dtypes if name != "tag"}
+    return csv_files.read_as(spark, path, types)
+
+
+def load_ratings_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ratings and the feed's new ratings in two CSV layouts, and load both by header."""
+    ratings, feed = (read_table(spark, data_dir, name) for name in ("ratings", "rating_feed"))
+    deliveries = {
+        "export": ratings.selectExpr("rating", "movie_id AS movieId", "user_id AS userId"),
+        "feed": feed.where("kind = 'rate'").selectExpr(
+            "event_id AS eventId",
+            "movie_id AS movieId",
+            "rated_at AS timestamp",
+            "user_id AS userId",
+            "logged_at AS loggedAt",
+            "rating",
+        ),
+    }
+
+    def round_trip(source: str) -> DataFrame:
+        path = scratch_path(spark)
+        csv_files.write_csv(deliveries[source], path)
+        return csv_files.load_ratings(spark, path).select(F.lit(source).alias("source"), "*")
+
+    return round_trip("export").union(round_trip("feed"))
 
 
 def first_pair_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +137,12 @@ def predict_own_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One percentage for how well all similarities predict the distinct known ratings."""
-    return accuracy.global_accuracy(*_predict_distinct_ratings(spark, data_dir))
+    return accuracy.global_accuracy(*_predict_distinct_ratings(spark, data_dir), heavy={})
 
 
 def strict_accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-predicted users when undefined predictions don't count in their favour."""
-    matched = accuracy.with_actuals(*_predict_distinct_ratings(spark, data_dir))
+    matched = accuracy.with_actuals(*_predict_distinct_ratings(spark, data_dir), heavy={})
     ranking = accuracy.accuracy_ranking(accuracy.strict_accuracy(matched), REPORT_LENGTH)
     return ranking.select("user_id", "rank", "accuracy", "n")
 
@@ -140,5 +165,6 @@ def _on_first_pairs(spark: SparkSession, data_dir: str) -> Recommender:
 
 
 def _predict_distinct_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    distinct = materialize(finite_ratings(read_table(spark, data_dir, "ratings")).distinct())
-    return prediction.predict_rated(materialize(rating_cells(distinct))), distinct
+    distinct = rating_tallies(read_table(spark, data_dir, "ratings"), count_repeats=False)
+    distinct = materialize(distinct)
+    return prediction.predict_rated(cells_of(distinct)), distinct

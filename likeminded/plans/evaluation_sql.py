@@ -96,3 +96,8 @@ _STRICT_ACCURACY = f"""
 
 STRICT_ACCURACY_RANKING = f"""
     SELECT user_id, rank, accuracy, n FROM ({_ranking(_STRICT_ACCURACY)}) WHERE rank <= 20"""
+
+LOAD_RATINGS_BY_HEADER = """
+    SELECT 'export' AS source, user_id, movie_id, rating, NULL::BIGINT AS rated_at FROM ratings
+    UNION ALL
+    SELECT 'feed', user_id, movie_id, rating, rated_at FROM rating_feed WHERE kind = 'rate'"""

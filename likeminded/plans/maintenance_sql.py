@@ -1,6 +1,6 @@
 """The results of the table-keeping jobs, stated in DuckDB SQL."""
 
-from likeminded.plans.inputs_sql import LAST_EVENTS, MATRIX, MOVIE_GENRES, all_pairs
+from likeminded.plans.inputs_sql import LAST_EVENTS, MATRIX, MOVIE_GENRES, all_pairs, top_lists
 
 _LINE_TEXT = r"regexp_replace(regexp_replace(raw_line, '^\x{FEFF}', ''), '\r$', '')"
 
@@ -85,3 +85,28 @@ REFRESH_USER_SIMILARITY = f"""
            old.similarity AS old_similarity, new.similarity AS new_similarity
     FROM {all_pairs(MATRIX)} old FULL JOIN {all_pairs("merged")} new USING (user_id, other_user_id)
     WHERE user_id > other_user_id AND outcome IS NOT NULL"""
+
+REFRESH_RECOMMENDATIONS = f"""
+    WITH merged AS ({MERGE_RATING_FEED}), old AS {top_lists(MATRIX)}, new AS {top_lists("merged")}
+    SELECT user_id, movie_id, old.rank AS old_rank, new.rank AS new_rank
+    FROM old FULL JOIN new USING (user_id, movie_id)
+    WHERE old_rank IS DISTINCT FROM new_rank"""
+
+PUBLISH_RATING_HISTORY = """
+    WITH changes AS (
+        SELECT * FROM (
+            SELECT user_id, movie_id, IF(kind = 'rate', rating, NULL) AS rating, rated_at, event_id
+            FROM rating_feed f
+            WHERE kind = 'retract' OR (kind = 'rate' AND f.rating BETWEEN 0.5 AND 5)
+            UNION ALL
+            SELECT *, NULL FROM ratings WHERE rating BETWEEN 0.5 AND 5)
+        WHERE rated_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY user_id, movie_id, rated_at
+                                   ORDER BY event_id DESC NULLS LAST, rating DESC) = 1),
+    turns AS (
+        SELECT * FROM changes QUALIFY rating IS DISTINCT FROM
+            lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at))
+    SELECT user_id, movie_id, count(rating) OVER in_time AS version, rating,
+           rated_at AS valid_from, lead(rated_at) OVER in_time AS valid_to
+    FROM turns WINDOW in_time AS (PARTITION BY user_id, movie_id ORDER BY rated_at)
+    QUALIFY rating IS NOT NULL"""

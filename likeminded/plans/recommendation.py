@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from likeminded.operators import prediction, recommendation
+from likeminded.operators import prediction, recommendation, rules
 from likeminded.operators.matrix import CELL
 from likeminded.operators.neighbours import top_neighbours
 from likeminded.operators.statistics import user_ids
@@ -48,3 +48,8 @@ def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charts for users without a history: the 20 best-rated movies of each genre."""
     movies = read_table(spark, data_dir, "movies")
     return recommendation.genre_charts(read_matrix(spark, data_dir), movies)
+
+
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which movie those who liked one or two others also liked, for visitors with few ratings."""
+    return rules.liked_together_rules(read_matrix(spark, data_dir))

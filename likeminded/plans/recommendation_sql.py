@@ -48,3 +48,21 @@ GENRE_TOP_MOVIES = f"""
            title, score, n
     FROM {_MOVIE_SCORES} JOIN {MOVIE_GENRES} USING (movie_id) JOIN movies USING (movie_id)
     QUALIFY rank <= 20"""
+
+LIKED_TOGETHER_RULES = f"""
+    WITH likes AS (SELECT user_id, movie_id FROM {MATRIX} WHERE rating >= 4),
+    premises AS (
+        SELECT *, count(*) OVER (PARTITION BY if_movie_id, and_movie_id) AS n_premise
+        FROM (SELECT user_id, a.movie_id AS if_movie_id,
+                     nullif(b.movie_id, a.movie_id) AS and_movie_id
+              FROM likes a JOIN likes b USING (user_id) WHERE a.movie_id <= b.movie_id)
+        QUALIFY n_premise >= 5),
+    shares AS (
+        SELECT movie_id, count(*) / (SELECT count(DISTINCT user_id) FROM likes) AS share
+        FROM likes GROUP BY movie_id)
+    SELECT if_movie_id, and_movie_id, movie_id, count(*) AS n_users,
+           n_users / n_premise AS confidence, confidence / share AS lift
+    FROM premises JOIN likes USING (user_id) JOIN shares USING (movie_id)
+    WHERE movie_id <> if_movie_id AND movie_id IS DISTINCT FROM and_movie_id
+    GROUP BY if_movie_id, and_movie_id, movie_id, n_premise, share
+    HAVING n_users >= 5 AND confidence >= 0.5"""

@@ -42,6 +42,13 @@ def pearson_between(
     return similarity.pearson_between(ratings, user_id, other_user_id)
 
 
+def compare_new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ratings in the feed, taken as a new profile and compared with the stored users."""
+    events = read_table(spark, data_dir, "rating_feed").where("kind = 'rate'")
+    profiles = events.selectExpr("event_id", "user_id AS profile_id", "movie_id", "rating")
+    return similarity.compare_profiles(profiles.distinct(), read_table(spark, data_dir, "ratings"))
+
+
 def similarity_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How similarities depend on the number of shared movies, to choose a minimum overlap."""
     return similarity.similarity_by_overlap(read_matrix(spark, data_dir))

@@ -66,3 +66,10 @@ TASTE_COMMUNITIES = f"""
         SELECT reached.user_id, other_user_id FROM reached JOIN links ON links.user_id = other_id)
     SELECT user_id, min(other_id) AS community_id, count(*) AS community_size
     FROM reached GROUP BY user_id"""
+
+COMPARE_NEW_PROFILES = f"""
+    SELECT p.user_id AS profile_id, r.user_id,
+           {correlation("p.rating", "r.rating")} AS similarity, count(*) AS n
+    FROM (SELECT DISTINCT * FROM rating_feed WHERE kind = 'rate' AND isfinite(rating)) p
+    JOIN {FINITE} r USING (movie_id)
+    GROUP BY p.user_id, r.user_id HAVING count(DISTINCT movie_id) >= 2"""

@@ -1,12 +1,14 @@
 """The recommender from end to end: similarities, predictions and a ranking of users by accuracy."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likeminded.functions.scale import MAX_RATING
 from likeminded.operators import accuracy, prediction, similarity
-from likeminded.operators.matrix import CELL, finite_ratings, rating_cells
+from likeminded.operators.matrix import CELL, cells_of, finite_ratings, rating_tallies
 from likeminded.operators.selection import limit_ratings
 from likeminded.operators.skew import oversized
 from likeminded.sources.csv_files import load_dataset
@@ -25,6 +27,9 @@ class Recommender:
     With ``pairing="all"`` any two raters of a movie are partners. With ``"first_per_item"`` each
     movie contributes one pair only, which is far cheaper and far less informed. Each stage is a
     DataFrame that is built when it is first asked for.
+
+    With all pairs, the first three stages grow with the square of every movie's audience, so look at
+    them through :meth:`for_users`. The accuracies and the ranking don't need them.
     """
 
     def __init__(
@@ -35,6 +40,7 @@ class Recommender:
         self.ratings = finite_ratings(ratings)
         self.pairing = pairing
         self.max_rating = max_rating
+        self._users = None
 
     @classmethod
     def from_csv(
@@ -42,14 +48,24 @@ class Recommender:
     ) -> "Recommender":
         """Run on the CSV files under ``base``: on all ratings, or else on the first ``cap``."""
         ratings = load_dataset(spark, base).ratings
-        return cls(materialize(ratings if cap is None else limit_ratings(ratings, cap)), pairing)
+        return cls(ratings if cap is None else limit_ratings(ratings, cap), pairing)
+
+    def for_users(self, user_ids: Collection) -> "Recommender":
+        """The same run, with every stage limited to these users. Anyone can still be a partner.
+
+        Their rows are exactly those of the whole run, but only their own pairs are listed.
+        """
+        view = Recommender(self.ratings, self.pairing, self.max_rating)
+        view._users, view._tallies = list(user_ids), self._tallies
+        return view
 
     @cached_property
     def similarities(self) -> DataFrame:
         """Every user and partner, with their summed moments and similarity, defined or not."""
         if self.pairing == FIRST_PAIR:
-            return materialize(similarity.first_pair_similarity(self._cells))
-        return materialize(similarity.every_pair_similarity(self._cells))
+            return materialize(self._of_users(similarity.first_pair_similarity(self._cells)))
+        own = self._of_users(self._cells)
+        return materialize(similarity.every_pair_similarity(own, self._cells))
 
     @cached_property
     def neighbour_ratings(self) -> DataFrame:
@@ -67,17 +83,17 @@ class Recommender:
 
         They are a small part of all predictions and are computed without the rest.
         """
-        if self.pairing == FIRST_PAIR:
-            predictions = prediction.predict_rated_from_partners(self._cells, self.similarities)
+        if self.pairing == ALL_PAIRS and self._users is None:
+            predictions = cells_of(self._predicted).drop("lowest")
         else:
-            predictions = prediction.predict_rated_from_everyone(self._cells)
+            predictions = self._from_partners
         heavy = oversized(self._cells, CELL, "n_ratings")
-        return accuracy.with_actuals(predictions, self.ratings, heavy)
+        return accuracy.with_actuals(predictions, self._of_users(self.ratings), heavy)
 
     @cached_property
     def accuracies(self) -> DataFrame:
         """Each matched user's accuracy, which is null if none of their predictions is defined."""
-        return accuracy.user_accuracy(self.matched, self.max_rating)
+        return accuracy.user_accuracy(self._predicted, self.max_rating)
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -89,5 +105,24 @@ class Recommender:
         return self.ranking.orderBy("rank").limit(length)
 
     @cached_property
+    def _tallies(self) -> DataFrame:
+        """The only stored copy of the ratings."""
+        return materialize(rating_tallies(self.ratings))
+
+    @property
     def _cells(self) -> DataFrame:
-        return materialize(rating_cells(self.ratings))
+        return cells_of(self._tallies)
+
+    @cached_property
+    def _predicted(self) -> DataFrame:
+        """As :attr:`matched`, with equal ratings tallied."""
+        if self.pairing == ALL_PAIRS and self._users is None:
+            return prediction.predict_rated_from_everyone(self._tallies)
+        return self._tallies.join(self._from_partners, CELL)
+
+    @cached_property
+    def _from_partners(self) -> DataFrame:
+        return prediction.predict_rated_from_partners(self._cells, self.similarities)
+
+    def _of_users(self, rows: DataFrame) -> DataFrame:
+        return rows if self._users is None else rows.where(F.col("user_id").isin(self._users))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 KEY_ROWS = "spark.likeminded.keyRows"
 TILE_ROWS = "spark.likeminded.tileRows"
-BROADCAST_ROWS = "spark.likeminded.broadcastRows"
+BROADCAST_BYTES = "spark.likeminded.broadcastBytes"
 
 
 def key_rows(spark: SparkSession) -> int:
@@ -17,9 +17,9 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS, "1000000"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The largest counted table of ids and numbers that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "5000000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The memory that a measured table may take if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

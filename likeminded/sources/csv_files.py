@@ -1,14 +1,15 @@
 """Headed UTF-8 CSV with one record per line, quoted fields and doubled inner quotes."""
 
+import csv
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from likeminded.sources import files
+from likeminded.workspace import side_by_side
 
 RATINGS_FILE = "ratings.csv"
 MOVIES_FILE = "movies.csv"
@@ -27,6 +28,12 @@ LAYOUTS = {
         "genres": ("genres", "STRING"),
     },
 }
+OPTIONAL_FIELDS = {"timestamp", "title", "genres"}
+
+# The types that a column may be inferred to have, in order of preference.
+_INFERRED_TYPES = ("BIGINT", "DOUBLE", "BOOLEAN", "DATE", "TIMESTAMP")
+# Decimals without leading zeros that are short enough for a double to hold every digit.
+_PLAIN_DECIMAL = r"^-?(?=.{1,15}$)(0|[1-9][0-9]*)(\.[0-9]+)?$"
 
 _DIALECT = {
     "header": True,
@@ -59,55 +66,103 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV. Without a ``schema``, names come from the header and types from all rows.
-
-    Whole numbers then always get 64 bits, so that the schema doesn't change as ids grow. A column
-    of nothing but digits is such a number, so give a schema where leading zeros matter.
-    """
+    """Read CSV. Without a ``schema``, names come from the header and types from all rows."""
     if schema:
         return spark.read.csv(path, schema, **_DIALECT)
-    rows = spark.read.csv(path, inferSchema=True, **_DIALECT)
-    widened = [
-        StructField(field.name, LongType()) if field.dataType == IntegerType() else field
-        for field in rows.schema
-    ]
-    return rows.to(StructType(widened))
+    return read_as(spark, path, infer_types(spark, path))
+
+
+def infer_types(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """For each column of the header, the first type in which none of its values loses anything.
+
+    Whole numbers get 64 bits, so that the schema doesn't change as ids grow. A column with a value
+    like ``007``, ``+1`` or ``1e3`` is text, as a number wouldn't spell it that way. A column without
+    any value has no type.
+    """
+    texts = spark.read.csv(path, **_DIALECT)
+
+    def kind_of(text: Column) -> Column:
+        found = F.when(F.count(text) == 0, None)
+        for kind in _INFERRED_TYPES:
+            survives = text.eqNullSafe(text.try_cast(kind).cast("string"))
+            fits = text.isNull() | text.rlike(_PLAIN_DECIMAL) if kind == "DOUBLE" else F.lit(False)
+            found = found.when(F.every(fits | survives), kind)
+        return found.otherwise("STRING")
+
+    return dict(zip(texts.columns, texts.select([kind_of(text) for text in _columns(texts)]).first()))
+
+
+def read_as(spark: SparkSession, path: str, types: dict[str, str | None]) -> DataFrame:
+    """Read CSV with the columns of its header. Those without an entry in ``types`` are text."""
+    texts = spark.read.csv(path, **_DIALECT)
+    named = zip(texts.columns, _columns(texts))
+    return texts.select([text.cast(types.get(name) or "STRING").alias(name) for name, text in named])
 
 
 def export_dataset(dataset: Dataset, base: str) -> None:
     """Write ``ratings.csv`` and ``movies.csv`` under ``base``."""
-    for name, rows in ((RATINGS_FILE, dataset.ratings), (MOVIES_FILE, dataset.movies)):
+    tables = dict(zip(LAYOUTS, dataset))
+
+    def export(name: str) -> None:
         columns = [column for column, _ in LAYOUTS[name].values()]
-        write_csv(rows.select(columns).toDF(*LAYOUTS[name]), f"{base}/{name}")
+        write_csv(tables[name].select(columns).toDF(*LAYOUTS[name]), f"{base}/{name}")
+
+    side_by_side(dataset.ratings.sparkSession, export, tables)
 
 
 def load_dataset(spark: SparkSession, base: str) -> Dataset:
-    """Read ``ratings.csv`` and ``movies.csv``, each a file or a folder of files, from ``base``.
+    """Read ``ratings.csv`` and ``movies.csv`` from ``base``, both as :func:`load_ratings` does."""
+    ratings = load_ratings(spark, f"{base}/{RATINGS_FILE}")
+    return Dataset(ratings, _load(spark, f"{base}/{MOVIES_FILE}", LAYOUTS[MOVIES_FILE]))
+
+
+def load_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file of ratings, or a folder of files with one header, finding columns by name.
 
-    Raises :class:`InputError` at once if either is missing or doesn't start as it should. A
-    malformed record further on fails the job that reads it, with an error that names the input.
+    ``userId``, ``movieId`` and ``rating`` may come in any order. Without ``timestamp`` all times are
+    null, and other columns are ignored. Raises :class:`InputError` at once if the input or a needed
+    column is missing, or the first record is malformed. A malformed record further on, or a file
+    with another layout, fails the job that reads it with an error that names the input.
     """
-    return Dataset(_load(spark, base, RATINGS_FILE), _load(spark, base, MOVIES_FILE))
+    return _load(spark, path, LAYOUTS[RATINGS_FILE])
 
 
-def _load(spark: SparkSession, base: str, name: str) -> DataFrame:
-    path, layout = f"{base}/{name}", LAYOUTS[name]
+def _load(spark: SparkSession, path: str, layout: dict[str, tuple[str, str]]) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"Missing input: {path}")
-    schema = ", ".join(
-        f"`{field}` {'STRING' if kind == 'DOUBLE' else kind}" for field, (_, kind) in layout.items()
-    )
-    columns = [
-        (_as_double(field, path) if kind == "DOUBLE" else F.col(field)).alias(column)
-        for field, (column, kind) in layout.items()
-    ]
     try:
-        fields = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-        rows = fields.select(columns)
-        rows.head()
-    except (PySparkException, Py4JJavaError) as error:
+        lines = [line for (line,) in spark.read.text(path).where("trim(value) <> ''").head(2)]
+        header = next(csv.reader(lines[:1]), [])
+        schema, columns = _by_header(header, layout, path)
+        for record in set(lines) - set(lines[:1]):
+            parsed = F.from_csv("line", schema, {"mode": "FAILFAST", "escape": '"'}).alias("fields")
+            line = spark.sql("VALUES (:record) AS sample(line)", {"record": record})
+            line.select(parsed).select("fields.*").select(columns).collect()
+    except (PySparkException, Py4JJavaError, csv.Error) as error:
         raise InputError(f"Unreadable input: {path}") from error
-    return rows
+    fields = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    return fields.select(columns)
+
+
+def _by_header(
+    header: list[str], layout: dict[str, tuple[str, str]], path: str
+) -> tuple[str, list[Column]]:
+    """The schema to read a file with this header, and the layout's columns from its fields."""
+    for field in layout:
+        if header.count(field) > 1 or field not in {*header, *OPTIONAL_FIELDS}:
+            raise InputError(f"Unreadable input: {path} must have one column named {field}")
+    whole = {field for field, (_, kind) in layout.items() if kind == "BIGINT"}
+    names = [field if field in layout else f"ignored_{place}" for place, field in enumerate(header)]
+    schema = ", ".join(f"`{name}` {'BIGINT' if name in whole else 'STRING'}" for name in names)
+    columns = []
+    for field, (column, kind) in layout.items():
+        value = _as_double(field, path) if kind == "DOUBLE" else F.col(field)
+        columns.append((value if field in header else F.lit(None).cast(kind)).alias(column))
+    return schema, columns
+
+
+def _columns(rows: DataFrame) -> list[Column]:
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
 def _as_double(field: str, path: str) -> Column:

@@ -1,7 +1,10 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
+import atexit
 from collections.abc import Iterator
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Writer options that have a finished folder marked with a _SUCCESS file, whatever the cluster says.
@@ -33,6 +36,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with a name of this process's own, and remove it when the process ends."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+    @atexit.register
+    def remove() -> None:
+        # If the JVM went first, it has removed the folder.
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     file_system, location = _locate(spark, source)

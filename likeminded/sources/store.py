@@ -120,6 +120,19 @@ def last_written(*key: str) -> Fold:
     return Fold(key, lambda rows: latest(rows, key, ["commit"]))
 
 
+def last_written_group(key: Sequence[str], value: str) -> Fold:
+    """The fold that keeps all rows of each key's last commit, but for those with a null ``value``.
+
+    Such a row can therefore empty a key.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        commits = rows.groupBy(*key).agg(F.max("commit").alias("commit"))
+        return rows.where(F.isnotnull(value)).join(commits, [*key, "commit"], "left_semi")
+
+    return Fold(key, newest)
+
+
 def summed(*key: str) -> Fold:
     """The fold that adds up all other columns for each key."""
 

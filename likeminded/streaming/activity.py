@@ -22,8 +22,6 @@ DELIVERY_SLACK = HOUR
 
 # Spark's clock starts at the epoch and ends before this many seconds.
 _END_OF_CLOCK = 9 * 10**12
-# Windows run 400 years ahead, one whole calendar cycle, so that a time of zero is on that clock.
-_CLOCK_LEAD = 146_097 * DAY
 
 
 class TrendingMovies(StreamJob):
@@ -34,6 +32,7 @@ class TrendingMovies(StreamJob):
 
     output_mode = "update"
     max_drift = HOUR
+    window, slide = DAY, 6 * HOUR
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
@@ -49,30 +48,35 @@ class TrendingMovies(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        untimely = rating_events(stream).where(~self._is_usable())
+        untimely = rating_events(stream).where(~_is_timely(self.max_drift))
         side_output = untimely.writeStream.foreachBatch(
             lambda batch, batch_id: self.untimely.append(batch, f"batch-{batch_id}")
         )
         return super().writers(stream) | {"untimely": side_output}
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        back = f"explode(sequence(0, {self.window - self.slide}, {self.slide})) AS back"
+        start = f"try_subtract(rated_at, pmod(rated_at, {self.slide}) + back)"
+        # Windows are plain numbers, so any time has them. The clock only decides when state expires.
         events = (
             rating_events(stream)
-            .where(self._is_usable())
-            .withColumn("time", F.timestamp_seconds(F.col("rated_at") + _CLOCK_LEAD))
-            .withWatermark("time", f"{2 * self.max_drift + DELIVERY_SLACK} seconds")
-            .dropDuplicates(["event_id", "time"])
-            .select(F.window("time", "24 hours", "6 hours"), "movie_id", "user_id", "rating")
+            .where(_is_timely(self.max_drift))
+            .selectExpr("*", back)
+            .withColumn("window_start", F.expr(start))
+            .where("window_start IS NOT NULL")
+            .withColumn("opened", _on_clock("window_start"))
+            .withWatermark("opened", f"{self.window + 2 * self.max_drift + DELIVERY_SLACK} seconds")
+            .dropDuplicates(["event_id", "window_start", "opened"])
+            .select("window_start", "opened", "movie_id", "user_id", "rating")
         )
         # A stream can't count distinct values, so each user's first event also leaves a mark.
         firsts = events.drop("rating").dropDuplicates()
         return (
             events.drop("user_id")
             .unionByName(firsts, allowMissingColumns=True)
-            .groupBy("window", "movie_id")
+            .groupBy("window_start", "opened", "movie_id")
             .agg(F.count("user_id").alias("n_users"), F.avg("rating").alias("rating_avg"))
-            .withColumn("window_start", F.unix_seconds("window.start") - _CLOCK_LEAD)
-            .drop("window")
+            .drop("opened")
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -82,10 +86,6 @@ class TrendingMovies(StreamJob):
     def result(self) -> DataFrame:
         return self.charts.read()
 
-    def _is_usable(self) -> Column:
-        on_clock = F.expr(f"rated_at > -{_CLOCK_LEAD} AND rated_at < {_END_OF_CLOCK}")
-        return _is_timely(self.max_drift) & on_clock
-
     def _leaders(self, counts: DataFrame) -> DataFrame:
         leaders = top_k(counts, ["window_start"], [F.desc("n_users"), "movie_id"], self.k)
         return leaders.select("window_start", "movie_id", "rank", "n_users", "rating_avg")
@@ -109,11 +109,10 @@ class RatingSessions(StreamJob):
         self.closed = self.table("closed_sessions", f"{span}, n_movies BIGINT, rating_avg DOUBLE")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrival = F.expr(f"timestamp_seconds(least(greatest(logged_at, 1), {_END_OF_CLOCK}))")
         return (
             rating_events(stream)
             .where(_is_timely(self.max_drift))
-            .withColumn("arrival", arrival)
+            .withColumn("arrival", _on_clock("logged_at"))
             .withWatermark("arrival", f"{DELIVERY_SLACK} seconds")
             .dropDuplicates(["event_id", "arrival"])
             .drop("arrival")
@@ -174,6 +173,11 @@ def _sittings(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _on_clock(seconds: str) -> Column:
+    """The nearest time that a watermark can hold."""
+    return F.expr(f"timestamp_seconds(least(greatest({seconds}, 1), {_END_OF_CLOCK}))")
+
+
 def _is_timely(max_drift: int) -> Column:
     drift = "try_subtract(rated_at, logged_at)"
     return F.expr(f"({drift} >= -{max_drift} AND {drift} <= {max_drift}) IS TRUE")

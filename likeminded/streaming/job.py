@@ -58,6 +58,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
+    def reads_once(self, label: str) -> bool:
+        """Whether :meth:`apply` is going to read all of this batch exactly once."""
+        return False
+
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         on_disk = LOCAL_DISK_DEFAULTS if files.is_local(self.spark, self.folder) else {}
@@ -89,9 +93,10 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, fold)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
         # Storing the batch runs its stateful operators exactly once, however often it is read.
         with scratch_scope(self.spark):
-            self.apply(materialize(batch, self.spark), f"batch-{batch_id}")
+            self.apply(batch if self.reads_once(label) else materialize(batch, self.spark), label)
 
 
 @contextmanager

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeminded.operators import changes
-from likeminded.operators.matrix import CELL, rating_cells
+from likeminded.operators.matrix import CELL
 from likeminded.operators.pairing import PAIR
-from likeminded.operators.selection import ratings_related_to_users
-from likeminded.operators.similarity import cell_similarity
-from likeminded.operators.statistics import user_ids, user_statistics
+from likeminded.operators.similarity import similarity_after
+from likeminded.operators.statistics import user_statistics
 from likeminded.sources import deliveries
 from likeminded.sources.outputs import rating_log
 from likeminded.sources.store import last_written, summed
 from likeminded.streaming.job import StreamJob
-from likeminded.workspace import materialize
 
 
 class RatingFileIngest(StreamJob):
@@ -65,6 +63,9 @@ class UserStats(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return user_statistics(changes.rating_events(stream).dropDuplicates(["event_id"]))
 
+    def reads_once(self, label: str) -> bool:
+        return not self.stats.has(label)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         self.stats.append(batch, label)
 
@@ -85,6 +86,9 @@ class CurrentRatings(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return changes.feed_as_log(stream)
 
+    def reads_once(self, label: str) -> bool:
+        return not self.log.has(label)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         self.log.append(changes.last_changes(batch), label)
 
@@ -95,8 +99,8 @@ class CurrentRatings(StreamJob):
 class LiveSimilarity(StreamJob):
     """All defined user similarities over the distinct ratings that have arrived.
 
-    A batch recomputes only the pairs of the users in it, from the stored ratings of their movies.
-    Ratings are never taken back, so a similarity that is defined stays so.
+    A batch recomputes and rewrites only the pairs that share a movie which one of the two has just
+    rated. Ratings are never taken back, so a similarity that is defined stays so.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -113,9 +117,7 @@ class LiveSimilarity(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.ratings.append(batch, label)
-        related = ratings_related_to_users(self.ratings.read(), user_ids(batch))
-        cells = materialize(rating_cells(related))
-        self.similarities.append(cell_similarity(cells, focus=batch), label)
+        self.similarities.append(similarity_after(batch, self.ratings.read()), label)
 
     def result(self) -> DataFrame:
         return self.similarities.read()

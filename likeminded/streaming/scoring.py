@@ -15,7 +15,7 @@ from likeminded.operators.statistics import user_ids
 from likeminded.sources.outputs import similarity_table
 from likeminded.sources.store import summed
 from likeminded.streaming.job import StreamJob
-from likeminded.workspace import materialize
+from likeminded.workspace import materialize, side_by_side
 
 
 class ModelStream(StreamJob):
@@ -36,16 +36,23 @@ class ModelStream(StreamJob):
         self._edges = both_directions(similarities.read())
         self._hubs = heavy_keys(self._edges, "user_id")
         self._crowded = crowded_ids(self._matrix, "movie_id")
+        self._heavy = heavy_keys(self._matrix, "movie_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rating_events(stream).dropDuplicates(["event_id"])
 
     def scored(self, events: DataFrame) -> DataFrame:
-        """Add ``prediction``, ``confidence`` and ``support`` to a batch of events."""
+        """Add ``prediction``, ``confidence`` and ``support`` to a batch of events.
+
+        The model is scanned once, for the pairs of the batch's users and the ratings of its movies.
+        All further work is on those.
+        """
         targets = events.select(CELL).distinct()
         edges = lookup_join(self._edges, user_ids(events), "user_id", "left_semi", heavy=self._hubs)
-        pairs = materialize(larger_id_first(edges).distinct())
-        predictions = predict_targets(targets, self._matrix, pairs, self._crowded)
+        movies = events.select("movie_id").distinct()
+        rated = lookup_join(self._matrix, movies, "movie_id", "left_semi", heavy=self._heavy)
+        parts = side_by_side(self.spark, materialize, [rated, larger_id_first(edges).distinct()])
+        predictions = predict_targets(targets, *parts, self._crowded)
         return lookup_join(events, predictions, CELL)
 
 

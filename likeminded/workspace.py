@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They lie in a folder that this process makes for itself there, and removes when it ends.
+"""
 
 import atexit
 import re
@@ -22,6 +25,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_STEPS = 4
 _RUN_NAME = f"likeminded-{uuid.uuid4().hex}"
 _stage_name = ContextVar("stage_name", default="stages")
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job writes its tables: the caller's choice, or else a new shared folder."""
-    return requested or f"{shared_folder(spark)}/{_RUN_NAME}/outputs/{uuid.uuid4().hex}"
+    return requested or f"{shared_folder(spark)}/{_RUN_NAME}-outputs/{uuid.uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -86,7 +90,11 @@ def side_by_side(spark: SparkSession, step: Callable[[Any], Any], inputs: Iterab
 
 
 def _stage_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_RUN_NAME}/{_stage_name.get()}"
+    own = f"{shared_folder(spark)}/{_RUN_NAME}"
+    if own not in _own_folders:
+        _own_folders.add(own)
+        files.make_temporary_folder(spark, own)
+    return f"{own}/{_stage_name.get()}"
 
 
 def _temporary_folder(master: str) -> str:

@@ -35,7 +35,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(settings.KEY_ROWS, "40")
     session.conf.set(settings.TILE_ROWS, "40")
-    session.conf.set(settings.BROADCAST_ROWS, "0")
+    session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
@@ -49,13 +49,20 @@ def any_layout(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

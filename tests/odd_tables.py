@@ -199,7 +199,7 @@ def _feed(chance: random.Random) -> list[tuple]:
                 logged_at,
             )
         )
-    for event_id, time in enumerate([0, -DAY - 1, NEW_YEAR * 1000], start=2000):
+    for event_id, time in enumerate([0, -DAY - 1, NEW_YEAR * 1000, -(10**12), 10**15], start=2000):
         events.append((event_id, 2, 2, "rate", 3.0, time, time))
     return events + events[::9] + events[:1] * 100
 

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results whatever their row order."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -9,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,19 @@ def stop_at(table_name: str, at_label: str = "", written: bool = False):
     return mock.patch.object(Table, "append", interrupted)
 
 
+@contextmanager
+def parquet_writes() -> Iterator[list[tuple[DataFrame, str]]]:
+    """Within this context, list every DataFrame that is stored as Parquet, with its path."""
+    write, written = DataFrameWriter.parquet, []
+
+    def noted(self, path, *arguments, **options):
+        written.append((self._df, path))
+        write(self, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield written
+
+
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of the given rows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -81,7 +95,7 @@ def run_sql(statement: str, data_dir: str, **more: pa.Table) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, relative: float = 1e-7) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table, relative: float = 1e-10) -> None:
     """Assert equal columns, types and rows, with doubles equal up to rounding."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

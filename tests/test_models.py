@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from likeminded.models import factors, nearest
+from likeminded import settings
+from likeminded.models import blend, factors, least_squares, nearest
 from likeminded.plans import learning
 from likeminded.plans.inputs_sql import MATRIX, MOVIE_GENRES, WITH_SPLIT
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_rows, assert_same_table, run_sql, sql_rows, table
+from tests.support import RATINGS, assert_rows, assert_same_table, run_sql, sql_rows, table
 
 VECTORS = "id BIGINT, vector ARRAY<FLOAT>"
 PREDICTORS = [learning.factor_model_predictions, learning.blended_predictions]
@@ -20,8 +21,19 @@ def side_by_side(job, *setups):
         return list(pool.map(lambda setup: job(*setup).toArrow(), setups))
 
 
-@pytest.mark.parametrize("job", PREDICTORS)
-def test_predictions_beat_plain_means(spark, sample_dir, job):
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session in which most users, and the popular movies, are fitted in several shards."""
+    session = spark.newSession()
+    session.conf.set(settings.KEY_ROWS, "15")
+    return session
+
+
+@pytest.mark.parametrize(
+    "job, layout", [*((job, "spark") for job in PREDICTORS), (PREDICTORS[0], "splitting")]
+)
+def test_predictions_beat_plain_means(request, sample_dir, job, layout):
+    spark = request.getfixturevalue(layout)
     errors = f"""
         {WITH_SPLIT}
         SELECT sqrt(avg((COLUMNS('prediction|_mean') - rating) ** 2)) FROM (
@@ -53,7 +65,7 @@ def test_every_held_out_rating_is_predicted_without_being_seen(
 
 
 def test_interest_lists_are_full_unseen_and_beat_popularity(
-    spark, cramped, sample_dir, odd_dir, empty_dir
+    spark, splitting, cramped, sample_dir, odd_dir, empty_dir
 ):
     findings = f"""
         {WITH_SPLIT},
@@ -72,7 +84,7 @@ def test_interest_lists_are_full_unseen_and_beat_popularity(
                 SEMI JOIN popular USING (user_id, rank)),
                (SELECT count(*) FROM lists SEMI JOIN test USING (user_id, movie_id))
                - (SELECT count(*) FROM popular SEMI JOIN test USING (user_id, movie_id))"""
-    setups = [(spark, sample_dir), (cramped, odd_dir), (spark, empty_dir)]
+    setups = [(spark, sample_dir), (splitting, sample_dir), (cramped, odd_dir), (spark, empty_dir)]
     results = side_by_side(learning.factor_model_recommendations, *setups)
     for (_, data_dir), lists in zip(setups, results):
         [(n_due, n_sound, more_hits)] = sql_rows(findings, data_dir, lists=lists)
@@ -110,7 +122,7 @@ def test_the_vector_search_against_all_products(spark, probes, least_recall):
     )
     excluded = table(spark, banned, "query BIGINT, item BIGINT")
     matches = nearest.best_matches(
-        queries, items, 5, excluded=excluded, cell_size=30, probes=probes
+        queries, items, 5, excluded=excluded, probes=probes, n_cells=20, tile_size=30
     )
     found = {(query, item): score for query, item, score in matches.collect()}
     assert not found.keys() & set(banned)
@@ -171,7 +183,7 @@ def test_cold_start_scores_ignore_the_movies_own_ratings(spark, odd_dir, empty_d
         SELECT movie_id, avg(rating) AS rating_avg FROM {MATRIX} SEMI JOIN movies USING (movie_id)
         WHERE movie_id % 5 = 0 GROUP BY movie_id"""
     assert_same_table(scores.drop_columns("prediction"), run_sql(due, odd_dir))
-    assert_same_table(blind.drop_columns("rating_avg"), scores.drop_columns("rating_avg"))
+    assert_same_table(blind.drop_columns("rating_avg"), scores.drop_columns("rating_avg"), 1e-7)
     assert all(0.5 <= value <= 5 for value in scores["prediction"].to_pylist())
     assert nothing.num_rows == 0
 
@@ -204,3 +216,58 @@ def test_a_few_tastes_get_a_segment_each(spark, tmp_path, n_users, segments):
     ratings = [(user, user % 2, 3.0, None) for user in range(n_users)]
     data_dir = write_tables(tmp_path, ratings=ratings, movies=[(0, "A", "War"), (1, "B", "Drama")])
     assert_rows(learning.taste_segments(spark, data_dir), list(enumerate(segments)))
+
+
+def test_rare_genres_separate_segments_too(spark, tmp_path):
+    movies = [(movie, "A", f"genre {movie % 263}") for movie in range(263 + 255)]
+    ratings = [(user, 255 + user % 8, 3.0, None) for user in range(80)]
+    segments = learning.taste_segments(spark, write_tables(tmp_path, ratings=ratings, movies=movies))
+    assert_rows(segments, [(user, user % 8) for user in range(80)])
+
+
+def test_a_rare_tag_moves_a_cold_start_score(spark, tmp_path):
+    training = [movie for movie in range(60) if movie % 5]
+    tags = [(1, movie, f"common {n}", 0) for movie in training[1:4] for n in range(600)]
+    data_dir = write_tables(
+        tmp_path,
+        movies=[(movie, None, None) for movie in range(60)],
+        ratings=[(1, movie, 5.0 if movie == 1 else 3.0, 0) for movie in range(60)],
+        movie_tags=[*tags, (1, 1, "rare", 0), (1, 5, "rare", 0)],
+    )
+    scores = {row[0]: row[2] for row in learning.cold_start_movie_scores(spark, data_dir).collect()}
+    assert scores[5] > scores[10] + 0.01
+
+
+def test_the_blend_is_fitted_on_a_few_examples_too(spark):
+    """Everyone's last rating is lower than their others, and so will the next one be."""
+    rows = [(user, movie, 4.0 - 2 * (movie == 4), movie) for user in range(10) for movie in range(5)]
+    training = table(spark, rows, f"{RATINGS}, rated_at BIGINT")
+    target = table(spark, [(0, 9)], "user_id BIGINT, movie_id BIGINT")
+    assert 2.0 < blend.blended_predictions(target, training).first().prediction < 3.0
+
+
+@pytest.mark.parametrize("n_shards", [1, 7])
+def test_vectors_solve_their_equations_however_the_rows_are_split(spark, n_shards):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(50, 3)).astype("float32").astype("float64")
+    weights, pulls, background = chance.random(50), chance.normal(size=50), 0.5 + np.eye(3)
+    columns = zip(vectors.tolist(), weights, pulls)
+    rows = [(9, n % n_shards, n_shards > 1, *values) for n, values in enumerate(columns)]
+    schema = "id BIGINT, shard INT, is_split BOOLEAN, vector ARRAY<FLOAT>, weight DOUBLE, pull DOUBLE"
+    [(_, found)] = least_squares.solve_vectors(table(spark, rows, schema), background, 0.1).collect()
+    left_side = background + (weights * vectors.T) @ vectors + 0.1 * 50 * np.eye(3)
+    assert found == pytest.approx(np.linalg.solve(left_side, pulls @ vectors), rel=1e-5)
+
+
+@pytest.mark.parametrize(
+    "job, key, score",
+    [
+        (learning.factor_model_recommendations, "user_id", "score"),
+        (learning.similar_movies_by_factors, "movie_id", "similarity"),
+    ],
+)
+def test_probing_some_cells_finds_nearly_what_probing_all_does(spark, larger_dir, job, key, score):
+    results = side_by_side(job, (spark, larger_dir), (spark, larger_dir, 1000))
+    found, exact = (lists.to_pandas() for lists in results)
+    good = found[score] >= found[key].map(exact.groupby(key)[score].min()) - 1e-4
+    assert len(found) == len(exact) and 0.9 <= good.mean() < 1

@@ -86,6 +86,14 @@ def test_the_shortcuts_equal_the_stages_run_one_by_one(spark, odd_dir, pairing):
     assert_same(recommender.matched, accuracy.with_actuals(stepwise, recommender.ratings))
 
 
+@pytest.mark.parametrize("pairing", PAIRINGS)
+def test_the_stages_of_some_users_are_their_rows_of_the_whole_run(spark, odd_dir, pairing):
+    whole = Recommender(read_table(spark, odd_dir, "ratings"), pairing)
+    part = whole.for_users([1, 3, 50, 12345])
+    for stage in ("similarities", "neighbour_ratings", "predictions", "matched", "accuracies"):
+        assert_same(getattr(part, stage), getattr(whole, stage).where("user_id IN (1, 3, 50)"))
+
+
 def test_an_unknown_pairing_is_refused(spark):
     with pytest.raises(ValueError, match="pairing"):
         Recommender(table(spark, THREE_USERS, RATINGS), "some")

@@ -1,7 +1,5 @@
 import math
 
-import pytest
-
 from likeminded.operators import selection
 from tests.support import RATINGS, assert_rows, table
 
@@ -38,15 +36,3 @@ def test_limit_puts_null_first_and_nan_last(any_layout):
     ratings = table(any_layout, rows, RATINGS)
     assert_rows(selection.limit_ratings(ratings, 2), [(1, 1, None), (1, 1, 5.0)])
     assert_rows(selection.limit_ratings(ratings, 53), rows[10:63])
-
-
-def test_id_pairs_go_both_ways_and_keep_repeats(spark):
-    distinct = selection.id_pairs(table(spark, [(1,), (2,), (3,)], "id INT"), "id", "other")
-    assert_rows(distinct, [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)])
-    repeated = table(spark, [(1,), (1,), (2,), (None,)], "id INT")
-    assert_rows(selection.id_pairs(repeated, "id", "other"), [(1, 2), (1, 2), (2, 1), (2, 1)])
-
-
-def test_id_pairs_refuses_a_large_table(spark):
-    with pytest.raises(ValueError, match="key tables"):
-        selection.id_pairs(spark.range(selection.MAX_KEY_TABLE_ROWS + 1), "id", "other")

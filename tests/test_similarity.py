@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from likeminded.operators.matrix import transposed
 from likeminded.plans import similarity as jobs
 from likeminded.plans import similarity_sql
 from likeminded.plans.inputs import read_matrix
+from tests.odd_tables import write_tables
 from tests.support import (
     RATINGS,
     THREE_USERS,
@@ -68,6 +70,22 @@ def test_pearson_between_is_symmetric_and_tolerates_strangers(spark):
     assert_rows(similarity.pearson_between(ratings, 1, 9), [(None, 0)])
 
 
+def test_pearson_of_two_vectors_needs_no_user_ids(spark):
+    first, second = (
+        table(spark, rows, "movie_id INT, rating INT")
+        for rows in ([(2, 4), (4, 2), (5, 3), (6, None)], [(2, 1), (4, 4), (5, 4), (6, 1), (7, 1)])
+    )
+    assert_rows(similarity.pearson_of_vectors(first, second), [(-0.8660254037844387, 3)])
+
+
+def test_profiles_are_not_paired_with_the_whole_audience_of_a_blockbuster(spark):
+    """Its 100,000 new and 100,000 stored raters would make ten billion pairs."""
+    crowd = spark.range(10, 100_010).selectExpr("id", "2L", "double(1 + id % 5)")
+    stored = table(spark, THREE_USERS, RATINGS).union(crowd)
+    profiles = stored.where("user_id > 2").withColumnRenamed("user_id", "profile_id")
+    assert_rows(similarity.compare_profiles(profiles, stored), [*SIMILARITIES[:2], (3, 3, 1.0, 3)])
+
+
 def test_the_first_pair_is_the_smallest_of_all_pairs(spark):
     ratings = table(spark, THREE_USERS, RATINGS)
     every = pairing.co_ratings(ratings)
@@ -152,3 +170,17 @@ def test_approximate_neighbours_have_exact_similarities_and_are_nearly_best(spar
 def test_approximate_neighbours_are_exact_without_wide_movies(spark, odd_dir):
     expected = run_sql(similarity_sql.TOP_NEIGHBOURS, odd_dir).drop_columns("rank")
     assert_same_table(jobs.approx_top_neighbours(spark, odd_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("n_users", [2400, 7200])
+def test_approximate_neighbours_when_everyone_rated_the_same_movies(spark, tmp_path, n_users):
+    stars = np.random.default_rng(0).integers(1, 11, (n_users, 12)) / 2
+    ratings = [(user, movie, value, 0) for (user, movie), value in np.ndenumerate(stars)]
+    found = jobs.approx_top_neighbours(spark, write_tables(tmp_path, ratings=ratings)).toPandas()
+    exact = np.corrcoef(stars)
+    np.fill_diagonal(exact, -1)
+    np.testing.assert_allclose(found.similarity, exact[found.user_id, found.neighbour_id], atol=1e-9)
+    assert set(found.n_shared) == {12} and found.groupby("user_id").size().max() == 20
+    assert not found.duplicated(["user_id", "neighbour_id"]).any()
+    exact.partition(-20, axis=1)
+    assert (found.similarity >= exact[found.user_id, -20] - 1e-9).sum() >= 0.85 * 20 * n_users

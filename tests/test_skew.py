@@ -1,9 +1,12 @@
 """Splitting heavy keys spreads the work and leaves every result as it was."""
 
+from statistics import median
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from likeminded import settings
 from likeminded.operators import ranking, skew
 from tests.support import assert_same, physical_plan
 
@@ -41,31 +44,46 @@ def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
 @pytest.mark.parametrize("n_left, n_right", [(300, 300), (1000, 3), (3, 1000)])
 def test_a_tiled_join_equals_a_plain_one(any_layout, n_left, n_right):
     left, right = skewed(any_layout, n_left, "a"), skewed(any_layout, n_right, "b")
-    assert_same(skew.expanding_join(left, right, "key", spread_by="a"), left.join(right, "key"))
+    assert_same(skew.expanding_join(left, right, "key", grouped_by="a"), left.join(right, "key"))
 
 
 def test_tiles_share_a_heavy_keys_output_between_tasks(cramped):
     left, right = skewed(cramped, 600, "a"), skewed(cramped, 600, "b")
-    joined = skew.expanding_join(left, right, "key", spread_by="a")
+    joined = skew.expanding_join(left, right, "key", grouped_by="a")
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(loads) == 3 and max(loads) < 0.55 * sum(loads)
 
 
-@pytest.mark.parametrize("limit, broadcast", [(100, True), (99, False)])
-@pytest.mark.parametrize("sizes", [(100, 500), (500, 100)])
-def test_a_side_is_broadcast_only_up_to_the_limit(spark, sizes, limit, broadcast):
+@pytest.mark.parametrize("bulk_role", ["user", "partner"])
+@pytest.mark.parametrize(
+    "limit, join", [(10**8, "BuildRight"), (3 * 10**6, "BuildLeft"), (0, "SortMergeJoin")]
+)
+def test_a_bulk_account_is_spread_whichever_side_is_broadcast(spark, limit, join, bulk_role):
     session = spark.newSession()
-    session.conf.set("spark.likeminded.broadcastRows", str(limit))
-    left, right = (session.range(size) for size in sizes)
-    joined = skew.expanding_join(left, right, "id", spread_by="id")
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
-    assert joined.count() == 100
+    session.conf.set(settings.BROADCAST_BYTES, str(limit))
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    user, partner, rater = {
+        "user": ("IF(id % 3 = 0, 0, id)", "1 + id % 5000", "1 + id % 5000"),
+        "partner": ("id", "IF(id < 3, 0, 1 + id)", "IF(id < 50000, 0, 1 + id % 5000)"),
+    }[bulk_role]
+    links = session.range(0, 15_000, 1, 1).selectExpr(f"{user} AS user", f"{partner} AS partner")
+    ratings = session.range(0, 150_000, 1, 1).selectExpr(f"{rater} AS partner", "id AS movie")
+    joined = skew.expanding_join(links, ratings, "partner", grouped_by="user")
+    assert join in next(line for line in physical_plan(joined).splitlines() if "Join" in line)
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == links.join(ratings, "partner").count()
+    assert len(loads) == 50 and max(loads) < 3 * median(loads)
 
 
-def test_a_table_over_the_limit_isnt_marked_for_broadcast(spark, cramped):
-    small, large = (skew.broadcast_if_small(session.range(5)) for session in (spark, cramped))
-    assert "broadcast" in physical_plan(small, "extended")
-    assert "broadcast" not in physical_plan(large, "extended")
+@pytest.mark.parametrize("note, broadcast", [("", True), ("wide" * 100, False)])
+@pytest.mark.parametrize("sizes", [(100, 5000), (5000, 100)])
+def test_a_side_is_broadcast_only_up_to_a_limit_in_bytes(spark, sizes, note, broadcast):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, "20000")
+    left, right = (session.range(size).withColumn(f"note_{size}", F.lit(note)) for size in sizes)
+    joined = skew.expanding_join(left, right, "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+    assert joined.count() == 100
 
 
 @pytest.mark.parametrize("n", [0, 3, 50])

@@ -1,10 +1,15 @@
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from likeminded import workspace
+from likeminded.plans import evaluation
 from likeminded.sources import csv_files, files, store
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, table
 
 COUNTS = "key STRING, n BIGINT"
@@ -40,11 +45,12 @@ def test_a_missing_input_is_named(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path / "tags.csv"))
 
 
-# Made-up broken files: swapped columns, an error page and a word for a number.
+# Made-up broken files: a column twice, nothing at all, an error page and a word for a number.
 @pytest.mark.parametrize(
     "text",
     [
-        "movieId,userId,rating,timestamp\n1,2,3,4\n",
+        "movieId,userId,rating,userId\n1,2,3,4\n",
+        "",
         "<html>Not found</html>\n",
         "userId,movieId,rating,timestamp\n1,2,three,4\n",
     ],
@@ -55,6 +61,39 @@ def test_an_unreadable_input_is_named(spark, base, text):
         csv_files.load_dataset(spark, str(base))
 
 
+def test_columns_are_found_by_their_header(spark, base):
+    (base / "ratings.csv").write_text('note,"rating",movieId,,userId\n"a, ""b""",3.5,2,x,1\n')
+    assert_rows(csv_files.load_dataset(spark, str(base)).ratings, [(1, 2, 3.5, None)])
+
+
+def test_a_missing_column_is_named(spark, base):
+    (base / "ratings.csv").write_text("userId,rating,timestamp\n1,3.5,4\n")
+    with pytest.raises(csv_files.InputError, match="ratings.csv .* movieId"):
+        csv_files.load_ratings(spark, str(base / "ratings.csv"))
+
+
+def test_a_file_with_another_layout_than_its_folder_is_never_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("userId,movieId,rating\n1,2,3\n1,3,3\n")
+    (tmp_path / "b.csv").write_text("movieId,userId,rating\n2,1,3\n")
+    with pytest.raises(Exception, match="header"):
+        csv_files.load_ratings(spark, str(tmp_path)).collect()
+
+
+def test_a_column_stays_text_if_a_number_would_lose_something(spark, tmp_path):
+    path = tmp_path / "any.csv"
+    path.write_text(f"a,b,c,d,e,f\n007,+1,1e3,{'9' * 20},true,\n1984,2,2,2,false,\n")
+    expected = [("007", "+1", "1e3", "9" * 20, True, None), ("1984", "2", "2", "2", False, None)]
+    assert_rows(csv_files.read_csv(spark, str(path)), expected)
+
+
+@pytest.mark.parametrize("tags", [("007", "1984"), ("2", "2.50")])
+def test_tags_that_all_look_like_numbers_come_back_as_stored(spark, tmp_path, tags):
+    rows = [(1, 2, tag, None) for tag in tags]
+    loaded = evaluation.read_csv(spark, write_tables(tmp_path, movie_tags=rows))
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "bigint", "string", "bigint"]
+    assert_rows(loaded, rows)
+
+
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text("id,avg.score,note\n" + "1,2,3\n" * 5000 + "2,2.5,x\n")
@@ -111,6 +150,20 @@ def test_a_scope_removes_only_what_was_written_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_finished_process_leaves_its_outputs_but_no_scratch(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from likeminded import workspace
+settings = {{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.ui.enabled": "false"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+workspace.materialize(spark.range(3)).write.parquet(workspace.output_folder(spark, None))
+spark.stop()"""
+    (tmp_path / "other.parquet").write_text("someone else's")
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True)
+    left = {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")}
+    assert {name.rpartition("-")[2] for name in left} == {"outputs", "other.parquet"}
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, master):
     monkeypatch.setattr(workspace, "CHECKPOINT_DIR", "spark.checkpoint.dir.unset")

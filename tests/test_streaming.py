@@ -9,7 +9,7 @@ from likeminded.sources import store
 from likeminded.sources.tables import SCHEMAS, read_table
 from likeminded.streaming.activity import RatingSessions, TrendingMovies
 from likeminded.streaming.job import STREAM_DEFAULTS
-from likeminded.streaming.ratings import CurrentRatings, RatingFileIngest, UserStats
+from likeminded.streaming.ratings import CurrentRatings, LiveSimilarity, RatingFileIngest, UserStats
 from likeminded.streaming.replay import replay
 from tests.odd_tables import DAY, NEW_YEAR, YEAR
 from tests.support import assert_rows, assert_same_table, run_sql, stop_at, table
@@ -94,6 +94,16 @@ def test_an_older_event_doesnt_revive_a_retracted_rating(session, tmp_path):
     assert_rows(job.result(), [(7, 1, 2.0, NEW_YEAR + 50, 3)])
 
 
+def test_one_event_of_a_bulk_account_rewrites_only_the_pairs_on_its_movie(session, tmp_path):
+    job = LiveSimilarity(session, str(tmp_path))
+    cells = [(user, movie) for movie in range(4, 40) for user in (1, movie // 2)] + [(5, 99)]
+    deliver(job, *((n, *cell, "rate", 1.0 + cell[1] % 2, 0, 0) for n, cell in enumerate(cells)))
+    deliver(job, (1000, 1, 99, "rate", 1.0, 9, 9))
+    [rewritten] = tmp_path.glob("similarities/*batch-1")
+    assert_rows(session.read.parquet(str(rewritten)), [(5, 1, 0.5, 3)])
+    assert job.result().count() == 18
+
+
 def test_a_late_event_joins_two_sittings_and_old_ones_close(session, tmp_path):
     job = RatingSessions(session, str(tmp_path))
     deliver(job, (1, 7, 1, "rate", 1.0, 0, 0), (2, 7, 1, "rate", 2.0, 3600, 3600))
