@@ -70,8 +70,9 @@ def _grow(
     node, low, high = np.zeros(n_rows, int), np.array([-np.inf]), np.array([np.inf])
     for width in (1 << level for level in range(depth)):
         cells = ((node[:, None] * n_features + np.arange(n_features)) * _BINS + bins).ravel()
+        n_cells = width * n_features * _BINS
         pull, weight = (
-            _either_side(np.bincount(cells, np.repeat(part, n_features), width * n_features * _BINS))
+            _either_side(np.bincount(cells, np.repeat(part, n_features), n_cells))
             for part in (gradient, curvature)
         )
         pull, weight = pull.reshape(2, width, -1), weight.reshape(2, width, -1) + _LEAF_PENALTY

@@ -52,8 +52,8 @@ def find_contamination(
     place, the smallest id stands for them. Masks that could miss an overlap are an error.
 
     Null and empty texts match nothing, and texts of any length are searched whole. An item without
-    an ``item_id`` counts but isn't listed. Rows that share a ``doc_id`` each get their common result.
-    Other columns are ignored, as are rows without a ``doc_id``. With an empty benchmark all
+    an ``item_id`` counts but isn't listed. Rows that share a ``doc_id`` each get their common
+    result. Other columns are ignored, as are rows without a ``doc_id``. With an empty benchmark all
     documents are clean, and an empty table gives an empty result.
     """
     _check_masks(masks, window, max_substitutions, min_words)
@@ -61,7 +61,8 @@ def find_contamination(
     tests = materialize(
         _seeds(items, masks, window)
         .where(f"n_words >= {min_words}")
-        .groupBy("seed", F.col("around").alias("expected"), F.expr(f"least(n_words, {window}) width"))
+        .selectExpr("id", "seed", "around AS expected", f"least(n_words, {window}) AS width")
+        .groupBy("seed", "expected", "width")
         .agg(F.min("id").alias("item_id"))
     )
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
@@ -151,7 +152,7 @@ def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _bloom_filter(tests: DataFrame) -> np.ndarray:
-    """The cells of the filter. A seed's leading bits choose its cell, and its last ones the bits."""
+    """The filter's cells. A seed's leading bits choose its cell, and its last ones the bits."""
     cell_bits = min(tests.count().bit_length() + 1, _MAX_CELL_BITS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _PROBES)
     cell = F.shiftrightunsigned("seed", 64 - cell_bits).alias("cell")
@@ -177,7 +178,7 @@ def _verify(candidates: DataFrame, window: int, max_substitutions: int) -> DataF
     allowed = f"IF(width = {window}, {max_substitutions}, 0)"
     shifts = f"filter(sequence(0, size(around) - int(width)), shift -> {changes} <= {allowed})"
     return (
-        candidates.withColumn("changed", F.expr("zip_with(around, expected, (a, b) -> int(a <> b))"))
+        candidates.selectExpr("*", "zip_with(around, expected, (a, b) -> int(a <> b)) AS changed")
         .selectExpr("site", "item_id", "width", f"explode({shifts}) AS shift")
         .groupBy("site")
         .agg(

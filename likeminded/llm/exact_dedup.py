@@ -29,8 +29,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     among many ranges. The runs at the edges of ranges are then joined by their full texts.
 
     Null, empty and blank texts form one group. Texts of any length are compared whole. A repeated
-    row counts each time and is ``kept`` at most once. Other columns are ignored, as are rows without
-    a ``doc_id``. An empty table gives an empty result.
+    row counts each time and is ``kept`` at most once. Other columns are ignored, as are rows
+    without a ``doc_id``. An empty table gives an empty result.
     """
     content = F.regexp_replace("text", _WHITE_SPACE, "").cast("binary")
     splitter = F.concat(F.substring("content", 1, _SPLITTER_BYTES), F.unhex(F.sha2("content", 256)))

@@ -1,8 +1,8 @@
 """Links between 64-bit codes that differ in few bits, from a hierarchical index in Gray order.
 
 Codes that are close in Gray order agree in many bits (Tang et al., EDBT 2015). Each node of the
-index covers a stretch of that order, and keeps the ``mask`` of the bits on which all its codes agree
-and their ``pattern``. Masks only grow on the way down, so the differences between two nodes
+index covers a stretch of that order, and keeps the ``mask`` of the bits on which all its codes
+agree and their ``pattern``. Masks only grow on the way down, so the differences between two nodes
 accumulate, and once there are too many nothing below them needs comparing.
 
 The levels above blocks of codes are DataFrames, which are descended by joins. Each pair of blocks
@@ -55,10 +55,10 @@ def spanning_links(codes: DataFrame, max_distance: int, block_rows: int = BLOCK_
 
 def _blocks(codes: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """Both views in Gray order, cut into blocks, and the number of blocks in each view."""
-    views = codes.selectExpr(
-        "id",
-        "posexplode(array(code, shiftleft(code, 32) | shiftrightunsigned(code, 32))) AS (view, code)",
-    ).withColumn("gray_rank", F.col("code"))
+    swapped = "shiftleft(code, 32) | shiftrightunsigned(code, 32)"
+    views = codes.selectExpr("id", f"posexplode(array(code, {swapped})) AS (view, code)")
+    # Each bit of the Gray rank is the parity of the code's bits down to that one.
+    views = views.withColumn("gray_rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         views = views.withColumn(
             "gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})")

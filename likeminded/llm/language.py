@@ -30,7 +30,7 @@ from likeminded.llm.batches import (
     struct_lists,
 )
 from likeminded.llm.crf import Posterior
-from likeminded.llm.documents import keep_documents, texts
+from likeminded.llm.documents import texts
 from likeminded.llm.words import LETTER, Characters, Words, scramble
 from likeminded.operators.ranking import top_k
 
@@ -117,9 +117,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if tied, and ``score`` is that share. ``spans`` has ``start``, ``end`` (in code points, the end
     excluded) and ``lang`` for each stretch of words with the same likeliest language.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. Texts of any length are labelled whole. A repeated row gets a result each time.
-    Other columns are ignored, as are rows without a ``doc_id``. An empty table gives no rows.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Texts of any length are labelled whole. A repeated row gets a result each
+    time. Other columns are ignored, as are rows without a ``doc_id``. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows that :func:`identify_languages` gives at least ``min_score``, with all their columns.
+    """The rows, with all columns, to which :func:`identify_languages` gives ``min_score``.
 
     A model that knows no language has no grounds to reject a text, unless that has no letters.
     Rows are judged where they are read, so nothing is shuffled.
@@ -194,7 +194,9 @@ def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return kind, examples
 
 
-def _features(words: Words, chosen: np.ndarray, lexicon: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    words: Words, chosen: np.ndarray, lexicon: pd.Series
+) -> tuple[np.ndarray, np.ndarray]:
     """All features of the chosen words, as pairs of a place in ``chosen`` and a hashed feature."""
     starts, ends, hashes = words.starts[chosen], words.ends[chosen], words.hashes[chosen]
     entry = lexicon.reindex(hashes, fill_value=-1).to_numpy()

@@ -78,7 +78,7 @@ def _bootstrap(
     mentions: DataFrame, iterations: int, min_reliability: float, min_confidence: float
 ) -> DataFrame:
     """The seeds and the discovered instances, each with its ``kind`` and ``confidence``."""
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    edges = materialize(mentions.selectExpr("instance", "explode(patterns) AS pattern").distinct())
     heavy = {key: heavy_keys(edges, key) for key in ("instance", "pattern")}
     # No pattern with fewer instances could be trusted, even if all of them were seeds.
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))

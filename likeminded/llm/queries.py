@@ -121,10 +121,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it contains text of the benchmark, how much, and of which items."""
+    """For each document, whether it contains benchmark text, how much, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark)
 
 
 def _listed(spans: str) -> Column:
-    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

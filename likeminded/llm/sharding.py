@@ -63,7 +63,7 @@ def write_shards(
 
 
 def _with_fraction(shuffled: DataFrame, total: int) -> DataFrame:
-    """Add the fractional rank. The join is keyed on stretches of a stratum, so it is never skewed."""
+    """Add the fractional rank. The join is on stretches of a stratum, so it is never skewed."""
     partitions = settings.shuffle_partitions(shuffled.sparkSession)
     stretch = 1 + total // (_STRETCHES_PER_PARTITION * partitions)
     strata = (

@@ -83,9 +83,9 @@ def drop_near_duplicates(
 
 def _majority_bits(hashes: np.ndarray, row: np.ndarray, n_hashes: np.ndarray) -> np.ndarray:
     """For each row, the bits set in over half of its hashes, from a histogram of each byte."""
-    votes = [
-        np.bincount(row * 256 + byte, minlength=256 * len(n_hashes)).reshape(-1, 256) @ _BITS_OF_BYTE
+    histograms = (
+        np.bincount(row * 256 + byte, minlength=256 * len(n_hashes)).reshape(-1, 256)
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > n_hashes[:, None]
+    )
+    majority = 2 * np.hstack([counts @ _BITS_OF_BYTE for counts in histograms]) > n_hashes[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()

@@ -53,7 +53,7 @@ _RESULT = (
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, **layout: int) -> DataFrame:
-    """For every row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``removed``.
+    """For every row: ``doc_id``, the kept ``text``, ``n_words``, ``n_removed`` and ``removed``.
 
     Words are separated by ASCII white space and compared as they are. A word goes if it lies in
     ``window`` consecutive words that a document with a smaller id has too, in the input. What

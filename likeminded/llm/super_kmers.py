@@ -1,9 +1,9 @@
 """Windows of words, packed for the shuffle that brings equal ones together.
 
-A window's *minimiser* is the least hash of the few-word stretches in it. Equal windows have the same
-one, and so do most neighbours. A run of windows that share a minimiser, a *super-k-mer*, therefore
-travels as one string (Deorowicz et al., Bioinformatics 2015). The strings that a task has for one
-destination are compressed together into a *parcel*.
+A window's *minimiser* is the least hash of the few-word stretches in it. Equal windows have the
+same one, and so do most neighbours. A run of windows that share a minimiser, a *super-k-mer*,
+therefore travels as one string (Deorowicz et al., Bioinformatics 2015). The strings that a task has
+for one destination are compressed together into a *parcel*.
 """
 
 from collections.abc import Iterator, Sequence
@@ -102,8 +102,8 @@ class SuperKmers(NamedTuple):
     def repeats(self, window: int) -> np.ndarray:
         """The spans of the windows that also occur here in a document with a smaller id.
 
-        Sorting by hash sets aside the windows that occur once. The others are sorted by their bytes,
-        so no two different windows are ever taken for equal.
+        Sorting by hash sets aside the windows that occur once. The others are sorted by their
+        bytes, so no two different windows are ever taken for equal.
         """
         data, string_offsets = string_bytes(self.strings)
         offsets = np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1])

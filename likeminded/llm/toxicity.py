@@ -17,7 +17,7 @@ from likeminded.llm.batches import Columns, map_texts
 from likeminded.llm.boosting import Forest, fit_forest, fit_isotonic
 from likeminded.llm.documents import texts
 from likeminded.llm.toxicity_features import UNSEEN, Lexicon, Reading
-from likeminded.operators.ranking import top_k
+from likeminded.operators.ranking import first_rows, top_k
 from likeminded.workspace import materialize
 
 _FOLDS = 4
@@ -51,8 +51,8 @@ def fit_toxicity_model(
     are collected. Each of four forests is fitted without a quarter of them, and its scores for that
     quarter calibrate the result.
 
-    Copies with the same label count once, as do most near copies. Other labels, and labels without a
-    document, are passed over; of a document's conflicting labels 1 wins.
+    Copies with the same label count once, as do most near copies. Other labels, and labels without
+    a document, are passed over; of a document's conflicting labels 1 wins.
     """
     examples = _examples(docs, labels, max_examples, seed)
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
@@ -101,11 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """The sample. It is drawn from ids alone, so no other text is shuffled."""
     marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) label"))
-    drawn = (
-        marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)))
-        .limit(max_examples)
-    )
+    usable = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    shuffled = materialize(usable.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))))
+    drawn = first_rows(shuffled, ["draw"], max_examples).drop("draw")
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         return *chunk.columns, Reading(chunk["text"]).signatures()

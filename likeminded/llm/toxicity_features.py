@@ -88,7 +88,7 @@ class Reading:
             yield long, scramble(words.hash_span(starts, starts + n)).view(np.int64)
 
     def signatures(self) -> np.ndarray:
-        """The least hash of any few consecutive words of each text, which near copies tend to share."""
+        """Each text's least hash of a few consecutive words, which near copies tend to share."""
         words = self.words
         starts = np.arange(len(words.starts))
         ends = np.minimum(starts + _SIGNATURE_WORDS, words.first[words.text + 1])
@@ -98,7 +98,7 @@ class Reading:
         return least
 
     def term_weights(self, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct terms, their weights in clean and in toxic texts, and how many of the latter."""
+        """Each distinct term, its weight in clean and in toxic texts, and its toxic texts."""
         word, term = map(np.concatenate, zip(*self.terms()))
         number, terms = pd.factorize(term)
         number, text, count = self._per_text(number, word)
@@ -125,7 +125,8 @@ class Reading:
             yield np.bincount(text, count * np.log1p(evidence) ** 3, n_texts) / n_words
             yield np.bincount(text, evidence >= TIERS[1], n_texts)
             near = np.flatnonzero(self._is_near(word, addressed))
-            aimed = np.isin(distinct * n_texts + text, entry[near] * n_texts + words.text[word[near]])
+            near_pairs = entry[near] * n_texts + words.text[word[near]]
+            aimed = np.isin(distinct * n_texts + text, near_pairs)
             yield np.bincount(text, aimed & (evidence >= TIERS[1]), n_texts)
 
     def _per_text(self, number: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:

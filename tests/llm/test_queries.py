@@ -31,7 +31,8 @@ def fold(row, n_folds):
 @pytest.mark.parametrize("query", [queries.texts_without_repeats, queries.exact_duplicate_groups])
 def test_against_sql(spark, sample_dir, query):
     documents = pq.read_table(Path(sample_dir, "documents.parquet"))
-    expected = run_sql(getattr(queries_sql, query.__name__.upper()), sample_dir, documents=documents)
+    statement = getattr(queries_sql, query.__name__.upper())
+    expected = run_sql(statement, sample_dir, documents=documents)
     assert_same_table(query(spark, sample_dir).toArrow(), expected)
 
 

@@ -36,6 +36,14 @@ def plain_ids(tokenizer, text):
     return [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def first_stripe_footer(spark, file):
+    """The streams and encodings of a stripe, which only the Java reader shows."""
+    java = spark._jvm.org.apache
+    options = java.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = java.orc.OrcFile.createReader(java.hadoop.fs.Path(str(file)), options)
+    return " ".join(reader.rows().readStripeFooter(reader.getStripes()[0]).toString().split())
+
+
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=6))
@@ -77,6 +85,9 @@ def test_files_have_stripes_and_indexes_that_a_search_uses(spark, tmp_path):
     files = [orc.ORCFile(file) for file in tmp_path.glob("tokens/*.orc")]
     assert sum(file.nstripes for file in files) > len(files)
     assert {file.row_index_stride for file in files} == {1000}
+    footer = first_stripe_footer(spark, next(tmp_path.glob("tokens/*.orc")))
+    assert "kind: BLOOM_FILTER_UTF8 column: 1 " in footer and "kind: ROW_INDEX column: 1 " in footer
+    assert footer.count("kind: DIRECT_V2") == 6
 
     found = read_token_files(spark, str(tmp_path), [10, 11, 7000])
     assert "In(doc_id" in physical_plan(found, "formatted")
