@@ -34,8 +34,8 @@ def predict_from_traits(
     """Add a ``prediction`` to ``unrated`` movies, by ridge regression on :func:`movie_traits`.
 
     ``rated`` has the training movies' ``rating_avg`` and their number of ratings ``n``. A mean of
-    few ratings is noisy, so it weighs less. Every trait counts, however rare. Traits are hashed onto
-    ``n_weights`` weights, so there is no vocabulary to gather.
+    few ratings is noisy, so it weighs less. Every trait counts, however rare. Traits are hashed
+    onto ``n_weights`` weights, so there is no vocabulary to gather.
     """
     # Hashing first bounds a movie's list, however many different tags it was given.
     hashes = F.collect_set(F.pmod(F.hash("trait"), F.lit(16 * n_weights))).alias("traits")

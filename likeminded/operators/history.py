@@ -16,7 +16,7 @@ HISTORY_SCHEMA = (
 
 
 def one_change_per_moment(log: DataFrame) -> DataFrame:
-    """Of the changes to a rating in one second, the last event, or else the highest exported one."""
+    """Of a rating's changes in one second, the last event, or else the highest exported one."""
     return latest(log.where("rated_at IS NOT NULL"), MOMENT, ["event_id", "rating"])
 
 
@@ -30,9 +30,10 @@ def unseen_changes(stored: DataFrame, log: DataFrame) -> DataFrame:
 def rating_periods(changes: DataFrame) -> DataFrame:
     """One row for each unbroken period in which a rating stood, from one change per moment.
 
-    ``valid_from`` is when it was set, and ``valid_to`` when another rating or a retraction ended it,
-    or null if none has. ``version`` numbers a user and movie's periods from 1. Changes are numbered
-    and joined to their neighbours, so even a rating that a bot keeps changing needs no single task.
+    ``valid_from`` is when it was set, and ``valid_to`` when another rating or a retraction ended
+    it, or null if none has. ``version`` numbers a user and movie's periods from 1. Changes are
+    numbered and joined to their neighbours, so even a rating that a bot keeps changing needs no
+    single task.
     """
     rows = changes.select(*MOMENT, "rating", F.concat_ws(":", *CELL).alias("cell"))
     heavy, place = heavy_keys(rows, "cell"), ["cell", "position"]
@@ -52,5 +53,5 @@ def rating_periods(changes: DataFrame) -> DataFrame:
 
 def ratings_as_of(history: DataFrame, moment: int) -> DataFrame:
     """The matrix as it stood at the end of the second ``moment``."""
-    standing = history.where(f"valid_from <= {moment} AND (valid_to IS NULL OR valid_to > {moment})")
+    standing = history.where(f"valid_from <= {moment} AND (valid_to <= {moment}) IS NOT TRUE")
     return standing.selectExpr(*CELL, "rating", "valid_from AS rated_at")

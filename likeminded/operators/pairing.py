@@ -126,8 +126,8 @@ def sum_over_shared_movies(
 
     ``enough_alone``, ``focus`` and ``side`` name boolean columns. Two ratings marked
     ``enough_alone`` make a pair wanted whatever else it shares. ``focus`` marks all ratings of some
-    users and limits the result to pairs with one of them, who comes first. ``side`` divides the rows
-    into two populations with ids of their own, and pairs the marked users with the others.
+    users and limits the result to pairs with one of them, who comes first. ``side`` divides the
+    rows into two populations with ids of their own, and pairs the marked users with the others.
     Otherwise the larger id comes first. The remaining columns are those that ``terms`` reads, and
     must not be null. Passing the matrix's ``crowded`` movies saves a scan.
     """

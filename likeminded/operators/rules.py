@@ -17,7 +17,8 @@ def liked_together_rules(
     """Rules from ``if_movie_id``, and perhaps the larger ``and_movie_id``, to ``movie_id``.
 
     ``n_users`` like all of a rule's movies. ``confidence`` is their share of those who like its
-    premise, and ``lift`` how many times that is the share of all who like anything and ``movie_id``.
+    premise, and ``lift`` how many times that is the share of all who like anything and
+    ``movie_id``.
 
     Every user counts, yet a bulk account's movies are never combined with each other: it is only
     looked up for the pairs that others bring, and triples grow from pairs with enough fans.

@@ -122,9 +122,10 @@ def cell_similarity(
     """
     varies = "varies" if all_zeros else None
     cells = cells.drop("lowest") if all_zeros else cells.drop("lowest", "varies")
-    return _defined(
-        sum_over_shared_movies(cells, cell_terms, min_shared=2, enough_alone=varies, crowded=crowded)
+    moments = sum_over_shared_movies(
+        cells, cell_terms, min_shared=2, enough_alone=varies, crowded=crowded
     )
+    return _defined(moments)
 
 
 def similarity_after(added: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -215,7 +215,7 @@ def _cut_into_tiles(
 
 
 def _salt(rows: DataFrame) -> Column:
-    """A hash that a retried task repeats. Doubles are left out: they depend on the order of a sum."""
+    """A hash that a retried task repeats. It omits doubles, which depend on the order of a sum."""
     return F.xxhash64(*(name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")))
 
 

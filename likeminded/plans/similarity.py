@@ -43,7 +43,7 @@ def pearson_between(
 
 
 def compare_new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ratings in the feed, taken as a new profile and compared with the stored users."""
+    """Each user's ratings in the feed, as a new profile that is compared with the stored users."""
     events = read_table(spark, data_dir, "rating_feed").where("kind = 'rate'")
     profiles = events.selectExpr("event_id", "user_id AS profile_id", "movie_id", "rating")
     return similarity.compare_profiles(profiles.distinct(), read_table(spark, data_dir, "ratings"))

@@ -28,8 +28,8 @@ class Recommender:
     movie contributes one pair only, which is far cheaper and far less informed. Each stage is a
     DataFrame that is built when it is first asked for.
 
-    With all pairs, the first three stages grow with the square of every movie's audience, so look at
-    them through :meth:`for_users`. The accuracies and the ranking don't need them.
+    With all pairs, the first three stages grow with the square of every movie's audience, so look
+    at them through :meth:`for_users`. The accuracies and the ranking don't need them.
     """
 
     def __init__(

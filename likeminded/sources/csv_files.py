@@ -76,8 +76,8 @@ def infer_types(spark: SparkSession, path: str) -> dict[str, str | None]:
     """For each column of the header, the first type in which none of its values loses anything.
 
     Whole numbers get 64 bits, so that the schema doesn't change as ids grow. A column with a value
-    like ``007``, ``+1`` or ``1e3`` is text, as a number wouldn't spell it that way. A column without
-    any value has no type.
+    like ``007``, ``+1`` or ``1e3`` is text, as a number wouldn't spell it that way. A column
+    without any value has no type.
     """
     texts = spark.read.csv(path, **_DIALECT)
 
@@ -89,14 +89,15 @@ def infer_types(spark: SparkSession, path: str) -> dict[str, str | None]:
             found = found.when(F.every(fits | survives), kind)
         return found.otherwise("STRING")
 
-    return dict(zip(texts.columns, texts.select([kind_of(text) for text in _columns(texts)]).first()))
+    return dict(zip(texts.columns, texts.select(*map(kind_of, _columns(texts))).first()))
 
 
 def read_as(spark: SparkSession, path: str, types: dict[str, str | None]) -> DataFrame:
     """Read CSV with the columns of its header. Those without an entry in ``types`` are text."""
     texts = spark.read.csv(path, **_DIALECT)
-    named = zip(texts.columns, _columns(texts))
-    return texts.select([text.cast(types.get(name) or "STRING").alias(name) for name, text in named])
+    kinds = (types.get(name) or "STRING" for name in texts.columns)
+    typed = texts.select([text.cast(kind) for text, kind in zip(_columns(texts), kinds)])
+    return typed.toDF(*texts.columns)
 
 
 def export_dataset(dataset: Dataset, base: str) -> None:
@@ -119,10 +120,10 @@ def load_dataset(spark: SparkSession, base: str) -> Dataset:
 def load_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read a file of ratings, or a folder of files with one header, finding columns by name.
 
-    ``userId``, ``movieId`` and ``rating`` may come in any order. Without ``timestamp`` all times are
-    null, and other columns are ignored. Raises :class:`InputError` at once if the input or a needed
-    column is missing, or the first record is malformed. A malformed record further on, or a file
-    with another layout, fails the job that reads it with an error that names the input.
+    ``userId``, ``movieId`` and ``rating`` may come in any order. Without ``timestamp`` all times
+    are null, and other columns are ignored. Raises :class:`InputError` at once if the input or a
+    needed column is missing, or the first record is malformed. A malformed record further on, or a
+    file with another layout, fails the job that reads it with an error that names the input.
     """
     return _load(spark, path, LAYOUTS[RATINGS_FILE])
 

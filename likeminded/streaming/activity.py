@@ -57,7 +57,7 @@ class TrendingMovies(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         back = f"explode(sequence(0, {self.window - self.slide}, {self.slide})) AS back"
         start = f"try_subtract(rated_at, pmod(rated_at, {self.slide}) + back)"
-        # Windows are plain numbers, so any time has them. The clock only decides when state expires.
+        # Windows are plain numbers, so any time has them. The clock only lets state expire.
         events = (
             rating_events(stream)
             .where(_is_timely(self.max_drift))

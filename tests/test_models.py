@@ -221,8 +221,8 @@ def test_a_few_tastes_get_a_segment_each(spark, tmp_path, n_users, segments):
 def test_rare_genres_separate_segments_too(spark, tmp_path):
     movies = [(movie, "A", f"genre {movie % 263}") for movie in range(263 + 255)]
     ratings = [(user, 255 + user % 8, 3.0, None) for user in range(80)]
-    segments = learning.taste_segments(spark, write_tables(tmp_path, ratings=ratings, movies=movies))
-    assert_rows(segments, [(user, user % 8) for user in range(80)])
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
+    assert_rows(learning.taste_segments(spark, data_dir), [(user, user % 8) for user in range(80)])
 
 
 def test_a_rare_tag_moves_a_cold_start_score(spark, tmp_path):
@@ -240,7 +240,7 @@ def test_a_rare_tag_moves_a_cold_start_score(spark, tmp_path):
 
 def test_the_blend_is_fitted_on_a_few_examples_too(spark):
     """Everyone's last rating is lower than their others, and so will the next one be."""
-    rows = [(user, movie, 4.0 - 2 * (movie == 4), movie) for user in range(10) for movie in range(5)]
+    rows = [(user, nth, 4.0 - 2 * (nth == 4), nth) for user in range(10) for nth in range(5)]
     training = table(spark, rows, f"{RATINGS}, rated_at BIGINT")
     target = table(spark, [(0, 9)], "user_id BIGINT, movie_id BIGINT")
     assert 2.0 < blend.blended_predictions(target, training).first().prediction < 3.0
@@ -253,8 +253,9 @@ def test_vectors_solve_their_equations_however_the_rows_are_split(spark, n_shard
     weights, pulls, background = chance.random(50), chance.normal(size=50), 0.5 + np.eye(3)
     columns = zip(vectors.tolist(), weights, pulls)
     rows = [(9, n % n_shards, n_shards > 1, *values) for n, values in enumerate(columns)]
-    schema = "id BIGINT, shard INT, is_split BOOLEAN, vector ARRAY<FLOAT>, weight DOUBLE, pull DOUBLE"
-    [(_, found)] = least_squares.solve_vectors(table(spark, rows, schema), background, 0.1).collect()
+    terms = "vector ARRAY<FLOAT>, weight DOUBLE, pull DOUBLE"
+    shards = table(spark, rows, f"id BIGINT, shard INT, is_split BOOLEAN, {terms}")
+    [(_, found)] = least_squares.solve_vectors(shards, background, 0.1).collect()
     left_side = background + (weights * vectors.T) @ vectors + 0.1 * 50 * np.eye(3)
     assert found == pytest.approx(np.linalg.solve(left_side, pulls @ vectors), rel=1e-5)
 

@@ -179,7 +179,7 @@ def test_approximate_neighbours_when_everyone_rated_the_same_movies(spark, tmp_p
     found = jobs.approx_top_neighbours(spark, write_tables(tmp_path, ratings=ratings)).toPandas()
     exact = np.corrcoef(stars)
     np.fill_diagonal(exact, -1)
-    np.testing.assert_allclose(found.similarity, exact[found.user_id, found.neighbour_id], atol=1e-9)
+    assert np.abs(found.similarity - exact[found.user_id, found.neighbour_id]).max() < 1e-9
     assert set(found.n_shared) == {12} and found.groupby("user_id").size().max() == 20
     assert not found.duplicated(["user_id", "neighbour_id"]).any()
     exact.partition(-20, axis=1)
