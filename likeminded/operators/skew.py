@@ -116,37 +116,21 @@ def expanding_join(
     sizes, limit = _measure(left, right, keys, groups), settings.broadcast_bytes(spark)
     partitions, per_task = settings.shuffle_partitions(spark), settings.tile_rows(spark)
     per_tile = min(per_task, max(_SMALLEST_TILE, sizes.n_output // (_TILES_PER_TASK * partitions)))
-    small = right if sizes.right_bytes <= limit else left if sizes.left_bytes <= limit else None
+    small = "right" if sizes.right_bytes <= limit else "left" if sizes.left_bytes <= limit else None
+    if grid := _output_grid(spark, sizes.largest, per_tile, small):
+        left, right = _cut_into_tiles(left, right, keys, grid)
+        keys = keys + _TILE
 
-    outputs = {key: a * b for key, (a, b) in sizes.largest.items() if a * b > per_tile}
-    grid = {}
-    for key, tiles in _tile_counts(spark, outputs, per_tile).items():
-        n_left, n_right = sizes.largest[key]
-        # A broadcast side is never copied. Otherwise square tiles copy the fewest rows.
-        if small is right:
-            shape = (1, math.ceil(n_right / per_tile))
-        elif small is left:
-            shape = (math.ceil(n_left / per_tile), 1)
-        else:
-            strips = min(tiles, math.ceil(math.sqrt(tiles * n_left / n_right)))
-            shape = (strips, math.ceil(tiles / strips))
-        if shape != (1, 1):
-            grid[key] = shape
-    sides = _cut_into_tiles(left, right, keys, grid) if grid else (left, right)
-    keys = keys + _TILE if grid else keys
-
-    if small is None:
-        first, second = (rows.repartition(partitions, *keys) for rows in sides)
-        return first.join(second.hint("merge"), keys).drop(*_TILE)
     tasks = partitions * min(1 + sizes.n_output // (partitions * per_task), MAX_TILES_PER_PARTITION)
-    first, second = sides
-    if small is not right:
-        first, second = F.broadcast(first), second.repartition(tasks, _salt(second))
-    elif groups and not grid and sizes.largest_group_share * partitions <= 1:
-        first, second = first.repartition(tasks, *groups), F.broadcast(second)
+    if small == "right":
+        whole_groups = groups and not grid and sizes.largest_group_share * partitions <= 1
+        spread = groups if whole_groups else [_salt(left)]
+        left, right = left.repartition(tasks, *spread), F.broadcast(right)
+    elif small == "left":
+        left, right = F.broadcast(left), right.repartition(tasks, _salt(right))
     else:
-        first, second = first.repartition(tasks, _salt(first)), F.broadcast(second)
-    return first.join(second, keys).drop(*_TILE)
+        left, right = (rows.repartition(partitions, *keys).hint("merge") for rows in (left, right))
+    return left.join(right, keys).drop(*_TILE)
 
 
 def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
@@ -189,6 +173,21 @@ def _measure(left: DataFrame, right: DataFrame, keys: list[str], groups: list[st
     return _JoinSizes({tuple(key): (a, b) for *key, a, b in largest}, **totals.get)
 
 
+def _output_grid(spark: SparkSession, sizes: Grid, per_tile: int, small: str | None) -> Grid:
+    """Tiles that copy no row of a ``small`` side, and otherwise, being square, the fewest."""
+    outputs = {key: math.prod(size) for key, size in sizes.items() if math.prod(size) > per_tile}
+    grid = {}
+    for key, tiles in _tile_counts(spark, outputs, per_tile).items():
+        n_left, n_right = sizes[key]
+        strips = min(tiles, math.ceil(math.sqrt(tiles * n_left / n_right)))
+        grid[key] = {
+            "left": (math.ceil(n_left / per_tile), 1),
+            "right": (1, math.ceil(n_right / per_tile)),
+            None: (strips, math.ceil(tiles / strips)),
+        }[small]
+    return {key: shape for key, shape in grid.items() if shape != (1, 1)}
+
+
 def _tile_counts(spark: SparkSession, sizes: KeySizes, per_tile: int) -> dict[tuple, int]:
     most = MAX_TILES_PER_PARTITION * settings.shuffle_partitions(spark)
     return {key: min(most, math.ceil(size / per_tile)) for key, size in sizes.items()}
