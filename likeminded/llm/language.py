@@ -36,8 +36,6 @@ from likeminded.operators.ranking import top_k
 
 UNDETERMINED = "und"
 
-# With this many features, the limit on languages bounds the broadcast weights at 128 MB.
-MAX_LANGUAGES = 256
 _FEATURE_BITS = 17
 _AFFIX_LETTERS = (1, 2, 3, 4)
 _NGRAM_LETTERS = (1, 2, 3)
@@ -74,7 +72,11 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, docs_per_language: int = 1000, excerpt_chars: int = 600, seed: int = 0
+    docs: DataFrame,
+    docs_per_language: int = 1000,
+    excerpt_chars: int = 600,
+    max_languages: int = 256,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` of the documents that have a ``lang``.
 
@@ -84,12 +86,13 @@ def fit_language_model(
     is, which settles very short texts, is counted over all documents.
 
     Rows with a null ``lang`` or an empty text are passed over; if that leaves none, the model knows
-    no language. More than ``MAX_LANGUAGES`` are an error.
+    no language. A model takes half a megabyte for each language, so finding more than
+    ``max_languages`` is an error.
     """
     labelled = texts(docs, "lang").where("lang IS NOT NULL AND text <> ''")
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The documents are labelled with over {MAX_LANGUAGES} languages")
+    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"The documents are labelled with over {max_languages} languages")
     if not counts:
         return LanguageModel([], pd.Series(), np.empty((0, 0)), np.empty(0), np.empty((0, 0)))
 
@@ -143,13 +146,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     @F.arrow_udf("boolean")
     def is_accepted(strings: pa.Array) -> pa.Array:
         accepted = np.zeros(len(strings), bool)
-        rows = pa.record_batch({"row": np.arange(len(strings)), "text": strings.fill_null("")})
+        rows = pa.record_batch({"row": np.arange(len(strings)), "text": strings})
         for chunk in _chunks_by_length([rows], shared.value):
             _, score, n_words, _ = _label_texts(chunk["text"], shared.value)
             accepted[chunk["row"].to_numpy()] = (n_words > 0) & (score >= least)
         return pa.array(accepted)
 
-    return docs.where(F.isnotnull("doc_id") & is_accepted("text"))
+    return docs.where(F.isnotnull("doc_id") & is_accepted(F.coalesce("text", F.lit(""))))
 
 
 def _chunks_by_length(batches: Batches, model: LanguageModel) -> Iterator[pa.RecordBatch]:

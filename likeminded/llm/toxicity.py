@@ -20,6 +20,9 @@ from likeminded.llm.toxicity_features import UNSEEN, Lexicon, Reading
 from likeminded.operators.ranking import first_rows, top_k
 from likeminded.workspace import materialize
 
+# A term has to occur this often per word of toxic text. As a word has at most three terms, the
+# lexicon can't have more than three million.
+_MIN_TERM_RATE = 1e-6
 _FOLDS = 4
 # Points on the diagonal, which stand in wherever few examples calibrate the scores.
 _DIAGONAL = np.linspace(0, 1, 21)
@@ -39,26 +42,25 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_terms: int = 200_000,
     n_trees: int = 30,
     depth: int = 3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    The fit sees a bounded sample of at most ``max_examples`` of them, and its lexicon keeps the
-    ``max_terms`` most telling terms. Spark reduces the sample to rows of features, and only those
-    are collected. Each of four forests is fitted without a quarter of them, and its scores for that
-    quarter calibrate the result.
+    The fit sees a bounded sample of at most ``max_examples`` of them. Spark learns the lexicon from
+    it and reduces it to rows of features, and only those are collected. Each of four forests is
+    fitted without a quarter of the rows, and its scores for that quarter calibrate the result.
 
     Copies with the same label count once, as do most near copies. Other labels, and labels without
     a document, are passed over; of a document's conflicting labels 1 wins.
     """
     examples = _examples(docs, labels, max_examples, seed)
-    base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
+    totals = examples.selectExpr("coalesce(avg(label), 0)", "sum(label * n_words)")
+    base_rate, n_toxic_words = totals.first()
     if base_rate in (0.0, 1.0):
         return ToxicityModel(base_rate)
-    lexicon = _learn_lexicon(examples, base_rate, max_terms)
+    lexicon = _learn_lexicon(examples, base_rate, _MIN_TERM_RATE * n_toxic_words)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
@@ -106,15 +108,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     drawn = first_rows(shuffled, ["draw"], max_examples).drop("draw")
 
     def sign(chunk: pa.RecordBatch) -> Columns:
-        return *chunk.columns, Reading(chunk["text"]).signatures()
+        reading = Reading(chunk["text"])
+        return *chunk.columns, reading.words.counts, reading.signatures()
 
     sample = texts(docs).join(F.broadcast(materialize(drawn)), "doc_id")
-    signed = map_texts(sample, sign, "doc_id BIGINT, text STRING, label INT, signature BIGINT")
-    return materialize(top_k(signed, ["signature", "label"], ["doc_id"], 1).select(sample.columns))
+    schema = "doc_id BIGINT, text STRING, label INT, n_words BIGINT, signature BIGINT"
+    signed = map_texts(sample, sign, schema)
+    return materialize(top_k(signed, ["signature", "label"], ["doc_id"], 1))
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """The terms of two or more toxic examples that lean most to that side."""
+def _learn_lexicon(examples: DataFrame, base_rate: float, min_weight: float) -> Lexicon:
+    """The terms of two or more toxic examples that lean to that side."""
 
     def weigh(chunk: pa.RecordBatch) -> Columns:
         return Reading(chunk["text"]).term_weights(chunk["label"].to_numpy())
@@ -123,10 +127,8 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         map_texts(examples, weigh, "term BIGINT, clean DOUBLE, toxic DOUBLE, n_toxic DOUBLE")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "n_toxic")))
-        .withColumn("excess", F.expr(f"toxic - (clean + toxic) * {(1 + 3 * base_rate) / 4}D"))
-        .where("n_toxic > 1 AND excess > 0")
-        .orderBy(F.desc("excess"), "term")
-        .limit(max_terms)
+        .where(f"n_toxic > 1 AND toxic >= {min_weight}D")
+        .where(f"toxic > (clean + toxic) * {(1 + 3 * base_rate) / 4}D")
         .toArrow()
     )
     terms, clean, toxic = (listed[name].to_numpy() for name in ("term", "clean", "toxic"))

@@ -86,6 +86,8 @@ def test_fitting_on_odd_documents(spark):
     model = fit_language_model(docs)
     assert model.languages == ["xx", "yy", "zz"]
     assert all(0 <= row.score <= 1 for row in identify_languages(docs, model).collect())
+    with pytest.raises(ValueError, match="over 2 languages"):
+        fit_language_model(docs, max_languages=2)
 
 
 def test_without_labels_nothing_is_identified_and_only_blanks_are_rejected(spark):

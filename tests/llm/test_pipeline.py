@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from likeminded.llm.documents import SCHEMAS
@@ -32,6 +33,24 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted(row.doc_id for row in packed.collect() if row.piece == 0) == sorted(left)
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [3, 3, 4]),
+        ("exact_dedup", [2, 3, 4]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4]),
+        ("best_fit_packing", [1, 2, 3, 3, 4, 4]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path, name, expected):
+    write_benchmark(tmp_path, prose(20, 50))
+    rows = [(1, None), (2, " "), (3, "twice"), (3, "twice"), (4, "long " * 5000), (None, "no id")]
+    docs = docs_table(spark, [(*row, None) for row in rows], "lang STRING")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in result.collect()) == expected
+
+
 def test_the_sample_corpus(spark, sample_dir):
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
     assert 160 < len({row.doc_id for row in pieces}) < 190
