@@ -1,7 +1,9 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the surviving documents with their columns unchanged.
+tables. All but the last return the surviving documents with their columns unchanged,
+whatever those are called. Every stage reads whole texts, takes a null one as empty, leaves out rows
+without a ``doc_id``, and makes an empty table of an empty one.
 
     spark-submit corpus_pipeline.py path/to/tables path/to/result
 """
@@ -17,27 +19,43 @@ from likeminded.workspace import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those of which no one language makes up half."""
+    """Drop texts without letters, and those of which no one language makes up half.
+
+    The languages are learned from the rows that have a ``lang``. If none has, only texts without
+    letters go. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space."""
+    """Of texts that differ only in white space, keep the longest, and then the smallest id.
+
+    A repeated row is kept once, as is one of all null, empty and blank texts.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with nearly equal SimHash fingerprints."""
+    """Keep the smallest id of each group with nearly equal SimHash fingerprints.
+
+    A repeated row is kept once, and texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
+    """Drop documents that contain a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in as few sequences as possible."""
+    """Tokenize the documents, and place their pieces in as few sequences as possible.
+
+    A null or empty text is just the end id, a long one is cut, and a repeated row is packed again.
+    """
     vocabulary = tokenizer_file(queries.PACKING_TOKENIZER)
     return packing.pack_documents(docs, vocabulary, queries.PACKING_END_ID, queries.SEQUENCE_TOKENS)
 
