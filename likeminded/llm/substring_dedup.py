@@ -130,7 +130,10 @@ def _hot_minimisers(docs: DataFrame, cut: Callable, bucket_bytes: float) -> pd.I
 
 
 def _delivered(parcels: DataFrame) -> DataFrame:
-    return parcels.repartition("route").sortWithinPartitions("route")
+    """Routes are equally large, so they are dealt in turn; a hash would heap some up."""
+    n_tasks = settings.shuffle_partitions(parcels.sparkSession)
+    task = F.pmod("route", F.lit(n_tasks)).cast("int")
+    return parcels.repartitionById(n_tasks, task).sortWithinPartitions("route")
 
 
 def _by_route(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:
