@@ -7,6 +7,9 @@ have a fixed size, so there are more of them for a larger corpus. Three things k
 - The windows of a minimiser that is frequent in different surroundings are dealt out one by one.
 - No task addresses more than ``fanout`` destinations. Beyond that, parcels are dealt in stages,
   which keeps them large enough to compress and lets more copies meet.
+
+Which copies meet depends on the order of a task's rows. Every sending task therefore sorts them, so
+that one which is run again after the loss of an executor sends the very same parcels.
 """
 
 import math
@@ -109,7 +112,8 @@ def repeated_spans(
             else:
                 yield SuperKmers.unpack(list(parcels)).repeats(window)
 
-    parcels = map_partitions(docs, partial(send, width=width), _PARCELS)
+    in_order = docs.sortWithinPartitions("doc_id", "text")
+    parcels = map_partitions(in_order, partial(send, width=width), _PARCELS)
     while width := width // fanout:
         parcels = map_partitions(_delivered(parcels), partial(send_on, width=width), _PARCELS)
     return map_partitions(_delivered(parcels), count, "doc_id BIGINT, start BIGINT, end BIGINT")
@@ -133,7 +137,7 @@ def _delivered(parcels: DataFrame) -> DataFrame:
     """Routes are equally large, so they are dealt in turn; a hash would heap some up."""
     n_tasks = settings.shuffle_partitions(parcels.sparkSession)
     task = F.pmod("route", F.lit(n_tasks)).cast("int")
-    return parcels.repartitionById(n_tasks, task).sortWithinPartitions("route")
+    return parcels.repartitionById(n_tasks, task).sortWithinPartitions("route", "labels")
 
 
 def _by_route(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:
