@@ -2,7 +2,7 @@
 
 All pieces bid for room at once, in supersteps:
 
-1. As many sequences are opened as the waiting pieces provably need.
+1. As many sequences are opened as the longer of the waiting pieces provably need.
 2. Pieces and gaps are range-sorted together, largest first.
 3. A sweep in that order gives each piece its successor: the smallest gap that holds it.
 4. Pieces with the same successor are served by rank; the next in line takes the next larger gap.
@@ -120,8 +120,13 @@ def _count_by_size(unsettled: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sequences_needed(n_waiting: np.ndarray, n_gaps: np.ndarray) -> int:
-    """A lower bound on new sequences: the pieces from any size up need enough room and places."""
+    """A lower bound on new sequences: the pieces from any size up need enough room and places.
+
+    Only pieces of over half the longest length count. Sequences for the others would use them up
+    while they could still close gaps exactly.
+    """
     capacity, sizes = len(n_gaps) - 1, np.arange(len(n_gaps))
+    n_waiting = n_waiting * (2 * sizes > np.flatnonzero(n_waiting)[-1])
     excess = _from_size_up((n_waiting - n_gaps) * sizes).max()
     pieces, gaps = _from_size_up(n_waiting), _from_size_up(n_gaps)
     by_places = max(

@@ -59,7 +59,7 @@ def test_skewed_lengths_pack_as_well_as_in_sequence(spark):
     lengths = [min(512, 1 + int(draw.lognormvariate(4.5, 1))) for _ in range(2000)] + [77] * 1000
     placed = best_fit(pieces_of(session, lengths), 512).collect()
     assert sorted((row.doc_id, row.length) for row in placed) == list(enumerate(lengths))
-    assert len(valid_sequences(placed, 512)) <= 1.005 * sequential_best_fit(lengths, 512)
+    assert len(valid_sequences(placed, 512)) <= 1.002 * sequential_best_fit(lengths, 512)
 
 
 @pytest.mark.parametrize("length, n_sequences", [(1, 20), (35, 1000), (100, 2000)])
