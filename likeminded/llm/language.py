@@ -232,14 +232,9 @@ def _train(languages: list[str], words: Words, labels: np.ndarray, seed: int) ->
     start, transitions = np.zeros(n_labels), np.zeros((n_labels, n_labels))
     model = LanguageModel(languages, lexicon, weights, start, transitions)
 
-    owners, features = _features(words, examples, lexicon)
-    features, n_features = features[np.argsort(owners, kind="stable")], np.bincount(owners)
-    first_feature = offsets_of(n_features)
     squares = [np.ones_like(values) for values in (weights, start, transitions)]
     for chosen, lengths in _spliced_chains(words, np.random.default_rng(seed)):
-        kinds = kind[chosen]
-        word = owners_of(n_features[kinds])
-        feature = features[ranges(first_feature[kinds], n_features[kinds])]
+        word, feature = _features(words, chosen, lexicon)
         posterior = Posterior(model.scores(word, feature), lengths, start, transitions)
         truth, heads = np.eye(n_labels)[labels[chosen]], offsets_of(lengths)[:-1]
         errors, later = truth - posterior.labels(), np.delete(np.arange(len(chosen)), heads)

@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,9 @@ LETTER, CAPITAL, MARK, DIGIT, PUNCTUATION = 1, 2, 4, 8, 16
 
 _SPACE = 0x20
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_ROW_BITS = 12
+_ROW = 1 << _ROW_BITS
 _CLASSES = {"L": LETTER, "M": MARK, "N": DIGIT, "P": PUNCTUATION, "S": PUNCTUATION}
 
 
@@ -86,17 +89,27 @@ class SpanHasher:
     """64-bit hashes of any spans of a sequence of numbers, each in constant time (Karp-Rabin)."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(max(21, len(values).bit_length()))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.multiply(values, powers[: len(values)], out=self._sums[1:])
-        np.cumsum(self._sums, out=self._sums)
-
-    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+        n_rows = len(values) // _ROW + 1
+        sums = np.zeros(n_rows * _ROW + 1, np.uint64)
+        sums[1 : len(values) + 1] = values
+        terms = sums[1:].reshape(n_rows, _ROW)
+        of_row, in_row = _powers(_BASE, n_rows)
+        terms *= in_row
+        terms *= of_row[:, None]
+        self._sums = np.cumsum(sums, out=sums)[: len(values) + 1]
+        self._inverses = _powers(_INVERSE, n_rows)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        of_row, in_row = self._inverses
+        hashes = self._sums[ends] - self._sums[starts]
+        hashes *= of_row[starts >> _ROW_BITS]
+        hashes *= in_row[starts & _ROW - 1]
+        return scramble(hashes)
 
     def sliding(self, width: int) -> np.ndarray:
         """The hash of every ``width`` consecutive values."""
-        return self(slice(0, max(0, len(self._sums) - width)), slice(width, None))
+        starts = np.arange(len(self._sums) - width)
+        return self(starts, starts + width)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -120,10 +133,10 @@ def _ended_with_space(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
-    bases = (_BASE, pow(_BASE, -1, 1 << 64))
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+def _powers(base: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``base`` modulo 2**64, as the products of a row's factor and a column's."""
+    exponents = (np.arange(n_rows, dtype=np.uint64) * _ROW, np.arange(_ROW, dtype=np.uint64))
+    return tuple(np.uint64(base) ** some for some in exponents)
 
 
 @cache
