@@ -6,7 +6,8 @@ have a fixed size, so there are more of them for a larger corpus. Three things k
 - Copies of a passage that meet on the way are settled there, and only the earliest travels on.
 - The windows of a minimiser that is frequent in different surroundings are dealt out one by one.
 - No task addresses more than ``fanout`` destinations. Beyond that, parcels are dealt in stages,
-  which keeps them large enough to compress and lets more copies meet.
+  which keeps them large enough to compress and lets more copies meet. Every stage uses all tasks,
+  and once each bucket lies within one task, the rest of the dealing needs no shuffle.
 
 Which copies meet depends on the order of a task's rows. Every sending task therefore sorts them, so
 that one which is run again after the loss of an executor sends the very same parcels.
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -55,6 +57,16 @@ _RESULT = (
 )
 
 
+class Stage(NamedTuple):
+    """A step of the dealing: the buckets in a route, and the tasks that share one as ``lanes``.
+
+    Without lanes, parcels stay in the task that made them.
+    """
+
+    width: int
+    lanes: int
+
+
 def remove_repeats(docs: DataFrame, window: int = 13, **layout: int) -> DataFrame:
     """For every row: ``doc_id``, the kept ``text``, ``n_words``, ``n_removed`` and ``removed``.
 
@@ -87,12 +99,11 @@ def repeated_spans(
     """
     spark, docs, minimiser = docs.sparkSession, texts(docs), min(minimiser, window)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(settings.shuffle_partitions(spark), math.ceil(n_bytes / bucket_bytes))
+    n_tasks = settings.shuffle_partitions(spark)
+    n_buckets = max(n_tasks, math.ceil(n_bytes / bucket_bytes))
+    first, *later = dealing_stages(n_buckets, n_tasks, fanout)
     cut = partial(SuperKmers.cut, window=window, minimiser=minimiser)
     hot = spark.sparkContext.broadcast(_hot_minimisers(docs, cut, n_bytes / n_buckets))
-    width = 1
-    while width * fanout < n_buckets:
-        width *= fanout
 
     def send(batches: Batches, width: int) -> Iterator[Columns]:
         found = (cut(chunk, hot=hot.value) for chunk in chunks(batches))
@@ -113,10 +124,23 @@ def repeated_spans(
                 yield SuperKmers.unpack(list(parcels)).repeats(window)
 
     in_order = docs.sortWithinPartitions("doc_id", "text")
-    parcels = map_partitions(in_order, partial(send, width=width), _PARCELS)
-    while width := width // fanout:
-        parcels = map_partitions(_delivered(parcels), partial(send_on, width=width), _PARCELS)
-    return map_partitions(_delivered(parcels), count, "doc_id BIGINT, start BIGINT, end BIGINT")
+    parcels = _dealt(in_order, send, first)
+    for stage in later:
+        parcels = _dealt(parcels, send_on, stage)
+    return map_partitions(parcels, count, "doc_id BIGINT, start BIGINT, end BIGINT")
+
+
+def dealing_stages(n_buckets: int, n_tasks: int, fanout: int) -> list[Stage]:
+    """The stages that narrow routes, ``fanout`` times at a step, down to single buckets."""
+    if fanout < 2:
+        raise ValueError("A task must address at least two destinations")
+    stages, width, is_scattered = [], n_buckets, True
+    while width > 1 or not stages:
+        width = math.ceil(width / fanout)
+        lanes = math.ceil(n_tasks / math.ceil(n_buckets / width)) if is_scattered else 0
+        stages.append(Stage(width, lanes))
+        is_scattered = lanes > 1
+    return stages
 
 
 def _hot_minimisers(docs: DataFrame, cut: Callable, bucket_bytes: float) -> pd.Index:
@@ -133,11 +157,17 @@ def _hot_minimisers(docs: DataFrame, cut: Callable, bucket_bytes: float) -> pd.I
     return pd.Index(frequent.orderBy(F.desc("n")).limit(_MAX_HOT_MINIMISERS).toArrow()["key"])
 
 
-def _delivered(parcels: DataFrame) -> DataFrame:
-    """Routes are equally large, so they are dealt in turn; a hash would heap some up."""
-    n_tasks = settings.shuffle_partitions(parcels.sparkSession)
-    task = F.pmod("route", F.lit(n_tasks)).cast("int")
-    return parcels.repartitionById(n_tasks, task).sortWithinPartitions("route", "labels")
+def _dealt(rows: DataFrame, pack: Callable, stage: Stage) -> DataFrame:
+    """The parcels that ``pack`` makes of the rows, in the tasks of their routes.
+
+    Routes are equally large, so they are dealt in turn; a hash would heap some up.
+    """
+    parcels = map_partitions(rows, partial(pack, width=stage.width), _PARCELS)
+    if stage.lanes:
+        n_tasks = settings.shuffle_partitions(rows.sparkSession)
+        lane = f"route * {stage.lanes} + pmod(xxhash64(labels), {stage.lanes})"
+        parcels = parcels.repartitionById(n_tasks, F.expr(f"int(pmod({lane}, {n_tasks}))"))
+    return parcels.sortWithinPartitions("route", "labels")
 
 
 def _by_route(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:

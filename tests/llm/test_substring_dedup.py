@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from likeminded.llm.substring_dedup import remove_repeats
+from likeminded.llm.substring_dedup import dealing_stages, remove_repeats
 from likeminded.llm.super_kmers import SuperKmers
 from tests.llm.corpus import ODD_DOCS, docs_table, identified, prose, rows_of, split_words
 
@@ -49,7 +49,13 @@ def test_odd_documents(spark):
 
 @pytest.mark.parametrize(
     "window, layout",
-    [(13, {}), (13, {"bucket_bytes": 2000, "fanout": 4}), (5, {"minimiser": 1}), (1, {})],
+    [
+        (13, {}),
+        (13, {"bucket_bytes": 2000, "fanout": 4}),
+        (13, {"bucket_bytes": 300, "fanout": 11}),
+        (5, {"minimiser": 1}),
+        (1, {}),
+    ],
 )
 def test_any_layout_removes_the_same_words(spark, window, layout):
     rows = patchwork(600)
@@ -57,6 +63,17 @@ def test_any_layout_removes_the_same_words(spark, window, layout):
     assert rows_of(found) == naive_removal(rows, window)
 
 
+@pytest.mark.parametrize(
+    "n_buckets, n_tasks, n_shuffles",
+    [(1, 1, 1), (200, 8, 1), (10_000, 300, 1), (33_000_000, 1_000_000, 2)],
+)
+def test_every_shuffle_uses_all_tasks(n_buckets, n_tasks, n_shuffles):
+    stages = dealing_stages(n_buckets, n_tasks, 2048)
+    shuffles = [stage for stage in stages if stage.lanes]
+    assert len(shuffles) == n_shuffles and shuffles[-1].lanes == stages[-1].width == 1
+    assert all(-(-n_buckets // width) * lanes >= n_tasks for width, lanes in shuffles)
+
+
 def test_windows_with_equal_hashes_are_told_apart():
     # The quick hash of a long word doesn't read its tenth letter.
     texts = [f"{'a' * 9}{letter}{'a' * 40} {prose(12, 0)}" for letter in "bcb"]
