@@ -28,8 +28,10 @@ _TILES_PER_TASK = 8
 _SMALLEST_TILE = 500
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 40
+_ARRAY_OVERHEAD_BYTES = 16
 # How often a key of the size in question should turn up among the rows that are looked at.
 _SIGHTINGS = 100
+_NUMBERS_PER_PAGE = 1000
 _TILE = ["_left_tile", "_right_tile"]
 
 
@@ -103,11 +105,11 @@ def lookup_join(
 def expanding_join(
     left: DataFrame, right: DataFrame, on: Columns, *, grouped_by: Columns = ()
 ) -> DataFrame:
-    """Inner join of two flat tables that may both have many rows per key.
+    """Inner join of two tables that may both have many rows per key.
 
     Adaptive execution sizes tasks by their input and so can't balance such a join. Here both sides
     are measured in one pass, and every key with more output than a task should make is tiled. A
-    side is broadcast if its bytes are within the limit.
+    side is broadcast if its bytes are within the limit. Columns are flat or arrays of numbers.
 
     ``grouped_by`` names columns of ``left`` that the result will be grouped on. If tasks stay even
     that way, they are made of whole groups, which spares the grouping its shuffle.
@@ -133,6 +135,21 @@ def expanding_join(
     return left.join(right, keys).drop(*_TILE)
 
 
+def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """A copy of each row for every number from ``first`` to ``last``, which ``name`` replaces.
+
+    No range may be empty. A long one is divided among tasks before it is listed.
+    """
+    starts = f"sequence({first}, {last}, {_NUMBERS_PER_PAGE})"
+    pages = rows.withColumn(first, F.explode(F.expr(starts)))
+    numbers = f"sequence({first}, least({first} + {_NUMBERS_PER_PAGE - 1}, {last}))"
+    return (
+        pages.repartition(settings.shuffle_partitions(rows.sparkSession), _salt(pages))
+        .withColumn(name, F.explode(F.expr(numbers)))
+        .drop(first, last)
+    )
+
+
 def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
     """Each key's ``size``, right to about a tenth for those of ``resolution`` rows or more."""
     share = min(1.0, _SIGHTINGS / resolution)
@@ -143,8 +160,11 @@ def _estimated_sizes(rows: DataFrame, keys: list[str], resolution: int) -> DataF
 def _measure(left: DataFrame, right: DataFrame, keys: list[str], groups: list[str]) -> _JoinSizes:
     def row_bytes(rows: DataFrame) -> str:
         texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+        arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+        varying = [f"octet_length(`{name}`)" for name in texts]
+        varying += [f"{_ARRAY_OVERHEAD_BYTES} + 8 * array_size(`{name}`)" for name in arrays]
         fixed = f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"
-        return " + ".join([fixed, *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)])
+        return " + ".join([fixed, *(f"coalesce({size}, 0)" for size in varying)])
 
     lefts = left.selectExpr(*keys, f"{row_bytes(left)} AS _left", "bigint(NULL) AS _group")
     rights = right.selectExpr(*keys, f"{row_bytes(right)} AS _right")
