@@ -6,6 +6,10 @@ with the benchmark. The seeds of both sides are joined, and the words around eac
 
 Nearly all seeds of a corpus have no partner. A Bloom filter of bounded size keeps those out of the
 shuffle; a benchmark that overfills it makes the join larger but doesn't change the result.
+
+A phrase that many items share, such as the opening of a template, gives a seed many surroundings.
+A hit on it isn't compared with each. Both sides list the few ways in which an overlap can lie
+around the seed, and are joined on the words that must then agree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,11 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likeminded import settings
 from likeminded.llm.batches import Batches, Columns, chunks, map_partitions
 from likeminded.llm.documents import texts
 from likeminded.llm.words import DIGIT, LETTER, MARK, Characters, Words, scramble
 from likeminded.operators.skew import lookup_join
-from likeminded.workspace import materialize
+from likeminded.workspace import materialize, small_table
 
 # Between them, these find any 13 words of which at most two were replaced.
 MASKS = ("1111101", "1011000111")
@@ -31,7 +36,8 @@ _MAX_CELL_BITS = 22
 _PROBES = (0, 6, 12, 18)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_SEEDS = "id BIGINT, n_words BIGINT, seed BIGINT, start BIGINT, around ARRAY<BIGINT>"
+_SEEDS = "id BIGINT, n_words BIGINT, mask INT, seed BIGINT, start BIGINT, around ARRAY<BIGINT>"
+_MATCH = ["site", "item_id", "width"]
 
 
 def find_contamination(
@@ -61,8 +67,8 @@ def find_contamination(
     tests = materialize(
         _seeds(items, masks, window)
         .where(f"n_words >= {min_words}")
-        .selectExpr("id", "seed", "around AS expected", f"least(n_words, {window}) AS width")
-        .groupBy("seed", "expected", "width")
+        .selectExpr("*", "around AS expected", f"least(n_words, {window}) AS width")
+        .groupBy("mask", "seed", "expected", "width")
         .agg(F.min("id").alias("item_id"))
     )
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
@@ -72,8 +78,8 @@ def find_contamination(
         )
     )
     # Copies of a passage have the same sites, and each is verified once.
-    sites = hits.select("site", "seed", "around").distinct()
-    verdicts = _verify(lookup_join(sites, tests, "seed"), window, max_substitutions)
+    sites = hits.select("site", "mask", "seed", "around").distinct()
+    verdicts = _verify(sites, tests, masks, window, max_substitutions, min_words)
     covered = "flatten(collect_set(sequence(start + first, start + last)))"
     overlaps = (
         lookup_join(hits.select("id", "start", "site"), verdicts, "site")
@@ -123,7 +129,7 @@ def _seeds(
     def scan(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches):
             words = Words(Characters(chunk["text"]), LETTER | MARK | DIGIT)
-            for mask in masks:
+            for number, mask in enumerate(masks):
                 seeds = _masked_hashes(words.hashes, mask)
                 at = np.arange(len(seeds)) if cells is None else _passing(seeds, cells.value)
                 row = np.searchsorted(words.first, at, side="right") - 1
@@ -137,7 +143,8 @@ def _seeds(
                     pa.array(hashes.ravel(), mask=outside.ravel()),
                 )
                 found, start = seeds[at].view(np.int64), near[:, 0] - words.first[row]
-                yield chunk["id"].take(row), words.counts[row], found, start, around
+                numbers = np.full(len(at), number)
+                yield chunk["id"].take(row), words.counts[row], numbers, found, start, around
 
     return map_partitions(rows, scan, _SEEDS)
 
@@ -172,18 +179,78 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return places
 
 
-def _verify(candidates: DataFrame, window: int, max_substitutions: int) -> DataFrame:
-    """For each site with an overlap, the ``first`` and ``last`` of its words that lie in one."""
+def _verify(
+    sites: DataFrame,
+    tests: DataFrame,
+    masks: Sequence[str],
+    window: int,
+    max_substitutions: int,
+    min_words: int,
+) -> DataFrame:
+    """For each site with an overlap, the ``first`` and ``last`` of its words that lie in one.
+
+    A site tries its seed's surroundings or the shapes, whichever are fewer. Both find the same.
+    """
+    shapes = list(_shapes(masks, window, max_substitutions, min_words))
+    sizes = tests.groupBy("seed").count()
+    crowded = materialize(sizes.where(F.col("count") > len(shapes) / len(masks)).select("seed"))
+    if crowded.isEmpty():
+        matches = _compare(sites, tests, window, max_substitutions)
+    else:
+        ordinary = lookup_join(tests, crowded, "seed", "left_anti")
+        sides = (lookup_join(side, crowded, "seed", "left_semi") for side in (sites, tests))
+        compared = _compare(sites, ordinary, window, max_substitutions)
+        matches = compared.union(_join_by_shape(*sides, shapes))
+    return matches.groupBy("site").agg(
+        F.min("item_id").alias("item_id"),
+        F.min("shift").alias("first"),
+        F.expr("max(shift + width - 1) AS last"),
+    )
+
+
+def _compare(sites: DataFrame, tests: DataFrame, window: int, max_substitutions: int) -> DataFrame:
+    """The overlaps, each with its ``shift`` among the site's words, from every test of a seed."""
     changes = "aggregate(slice(changed, shift + 1, int(width)), 0, (sum, one) -> sum + one)"
     allowed = f"IF(width = {window}, {max_substitutions}, 0)"
     shifts = f"filter(sequence(0, size(around) - int(width)), shift -> {changes} <= {allowed})"
     return (
-        candidates.selectExpr("*", "zip_with(around, expected, (a, b) -> int(a <> b)) AS changed")
-        .selectExpr("site", "item_id", "width", f"explode({shifts}) AS shift")
-        .groupBy("site")
-        .agg(
-            F.min("item_id").alias("item_id"),
-            F.min("shift").alias("first"),
-            F.expr("max(shift + width - 1) AS last"),
-        )
+        lookup_join(sites, tests.drop("mask"), "seed")
+        .selectExpr("*", "zip_with(around, expected, (a, b) -> int(a <> b)) AS changed")
+        .selectExpr(*_MATCH, f"explode({shifts}) AS shift")
     )
+
+
+def _shapes(
+    masks: Sequence[str], window: int, max_substitutions: int, min_words: int
+) -> Iterator[tuple[int, int, int, list[int]]]:
+    """How an overlap can lie around a seed: mask, shift, length and the places that must agree."""
+    for number, mask in enumerate(masks):
+        origin = window - len(mask)
+        in_seed = {origin + offset for offset, bit in enumerate(mask) if bit == "1"}
+        for length in range(min(min_words, window), window + 1):
+            allowed = max_substitutions if length == window else 0
+            for shift in range(window - length, origin + 1):
+                others = [place for place in range(shift, shift + length) if place not in in_seed]
+                for places in combinations(others, max(len(others) - allowed, 0)):
+                    yield number, shift, length, sorted({*places, *in_seed})
+
+
+def _join_by_shape(sites: DataFrame, tests: DataFrame, shapes: list[tuple]) -> DataFrame:
+    """As :func:`_compare`, but with one test for all that have the same words in some shape."""
+    spark, key = sites.sparkSession, ["seed", "words"]
+    # The options alone decide how many shapes there are: 257 by default.
+    listed = F.broadcast(small_table(spark, shapes, ["mask", "shift", "length", "places"]))
+
+    def shaped(rows: DataFrame, words: str) -> DataFrame:
+        agreeing = f"transform(places, place -> {words}[place])"
+        return (
+            rows.repartition(settings.shuffle_partitions(spark), words)
+            .join(listed, "mask")
+            .where(f"{words}[shift] IS NOT NULL AND {words}[shift + length - 1] IS NOT NULL")
+            .withColumn("words", F.expr(f"xxhash64(shift, length, places, {agreeing})"))
+        )
+
+    offered = shaped(tests, "expected").where("length = width").groupBy(*key, "width", "shift")
+    sought = materialize(shaped(sites, "around").select("site", *key))
+    found = lookup_join(sought, offered.agg(F.min("item_id").alias("item_id")), key)
+    return found.select(*_MATCH, "shift")

@@ -57,6 +57,31 @@ def test_overlaps_equal_the_naive_ones_even_with_a_full_filter(cramped, monkeypa
     assert [row[2] for row in found] == [naive_overlap(text, items) for _, text in rows]
 
 
+def test_items_that_share_a_template_give_the_naive_overlaps(spark):
+    draw, phrase = random.Random(1), prose(7, 0)
+
+    def templated(n):
+        return f"{prose(4, 2 * n + 1, vocabulary=6)} {phrase} {prose(4, 2 * n + 2, vocabulary=6)}"
+
+    items, short = [(n, templated(n)) for n in range(300)], f"in short {phrase}"
+    rows = [(n, altered(templated(3 * n), draw.sample(range(15), n % 5))) for n in range(150)]
+    docs = docs_table(spark, [*rows, (150, f"so {short}"), (151, altered(short, [0]))])
+    *found, whole, changed = rows_of(
+        find_contamination(docs, benchmark_of(spark, [*items, (300, short)]))
+    )
+    assert [row[2] for row in found] == [naive_overlap(text, items) for _, text in rows]
+    assert (whole, changed) == ((150, True, 9, [300]), (151, False, 0, []))
+
+
+def test_a_phrase_in_all_items_and_documents_does_not_pair_them(spark):
+    """Comparing every item with every document would take 36 million comparisons."""
+    text = f"replace('a# b# c# {prose(7, 0)} d# e# f#', '#', string(id)) AS text"
+    benchmark = spark.range(6000).selectExpr("id AS item_id", text)
+    docs = spark.range(5998, 11_998).selectExpr("id AS doc_id", text)
+    leaks = find_contamination(docs, benchmark).where("contaminated")
+    assert rows_of(leaks) == [(5998, True, 13, [5998]), (5999, True, 13, [5999])]
+
+
 def test_odd_documents_and_items(spark):
     ending = ", ".join(prose(30_000, 3).upper().split()[-13:])
     items = [(1, None), (2, ""), (3, "one two"), (4, ending), (4, ending), (None, prose(9, 1))]
