@@ -75,7 +75,7 @@ def test_a_bulk_account_is_spread_whichever_side_is_broadcast(spark, limit, join
     assert len(loads) == 50 and max(loads) < 3 * median(loads)
 
 
-@pytest.mark.parametrize("note, broadcast", [("", True), ("wide" * 100, False)])
+@pytest.mark.parametrize("note, broadcast", [("", True), ("wide" * 100, False), ([1] * 50, False)])
 @pytest.mark.parametrize("sizes", [(100, 5000), (5000, 100)])
 def test_a_side_is_broadcast_only_up_to_a_limit_in_bytes(spark, sizes, note, broadcast):
     session = spark.newSession()
