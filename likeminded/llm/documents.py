@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeminded.operators.ranking import top_k
+from likeminded.operators.skew import lookup_join, oversized
+from likeminded.workspace import materialize
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -31,11 +33,26 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``chosen``, with all their columns.
 
-    Of rows that share a ``doc_id``, only the one with the longest text is returned.
+    Of rows that share a ``doc_id``, only the one with the longest text is returned. The ids are
+    counted first, so that no other rows are ranked. Those are joined to a stored list of the ids
+    that go or repeat, and if the planner finds it short, their texts aren't shuffled at all.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    single = top_k(rows, ["doc_id"], [F.length("row.text").desc(), F.xxhash64("row.text")], 1)
-    return single.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    rows = rows.where(F.isnotnull("doc_id"))
+    ids = rows.selectExpr("doc_id", "false AS chosen").union(chosen.selectExpr("doc_id", "true"))
+    exceptions = materialize(
+        ids.groupBy("doc_id")
+        .agg(F.count_if(~F.col("chosen")).alias("n_rows"), F.max("chosen").alias("stays"))
+        .where("n_rows > 1 OR NOT stays")
+    )
+    heavy = oversized(exceptions, "doc_id", "n_rows")
+    kept = lookup_join(rows, exceptions.select("doc_id"), "doc_id", "left_anti", heavy=heavy)
+    repeated = exceptions.where("stays").select("doc_id")
+    if not repeated.isEmpty():
+        rivals = lookup_join(rows, repeated, "doc_id", "left_semi", heavy=heavy)
+        preference = [F.length("row.text").desc(), F.xxhash64("row.text")]
+        kept = kept.union(top_k(rivals, ["doc_id"], preference, 1).drop("rank"))
+    return kept.select("row.*")
 
 
 def fold(n_folds: int) -> Column:
