@@ -46,9 +46,13 @@ def map_texts(
 def chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices with at most ``chunk_bytes`` of ``text`` before the last row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        cuts = run_offsets(offsets_of(sizes)[:-1] // chunk_bytes)
-        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), chunk_bytes)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices whose ``sizes`` before the last row add up to under a limit."""
+    cuts = run_offsets(offsets_of(sizes)[:-1] // limit)
+    return (batch.slice(start, end - start) for start, end in pairwise(cuts))
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,7 @@ from likeminded.llm.batches import (
     strings_from,
     struct_lists,
 )
+from likeminded.llm.compressed_texts import compress, expanded_chunks
 from likeminded.llm.documents import texts
 from likeminded.llm.super_kmers import Parcel, SuperKmers, merge_spans
 from likeminded.llm.words import SpacedWords
@@ -82,7 +83,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, **layout: int) -> DataFram
     """
     spans = repeated_spans(docs, window, **layout).groupBy("doc_id")
     listed = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return map_texts(texts(docs).join(listed, "doc_id", "left"), _cut_out, _RESULT)
+    joined = compress(docs).join(listed, "doc_id", "left")
+    return map_partitions(joined, lambda batches: map(_cut_out, expanded_chunks(batches)), _RESULT)
 
 
 def repeated_spans(

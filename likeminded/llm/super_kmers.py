@@ -73,9 +73,11 @@ class SuperKmers(NamedTuple):
     @classmethod
     def unpack(cls, parcels: Sequence[Parcel]) -> "SuperKmers":
         """What was packed into these parcels."""
-        *labels, n_bytes = np.hstack([_expand(parcel.labels, 5) for parcel in parcels])
-        data = b"".join(zstandard.decompress(parcel.strings) for parcel in parcels)
-        return cls(strings_from(np.frombuffer(data, np.uint8), offsets_of(n_bytes)), *labels)
+        doc_id, position, n_words, key = np.hstack([_expand(one.labels, 4) for one in parcels])
+        joined = b"".join(zstandard.decompress(one.strings) for one in parcels)
+        data = np.frombuffer(joined, np.uint8)
+        strings = strings_from(data, _word_offsets(data)[offsets_of(n_words)])
+        return cls(strings, doc_id, position, n_words, key)
 
     def pack(self, n_buckets: int, buckets_per_route: int) -> Iterator[Parcel]:
         """A parcel for each route. A string that an earlier document has here needn't travel."""
@@ -94,7 +96,7 @@ class SuperKmers(NamedTuple):
         order = order[np.argsort(route[order], kind="stable")]
         data, offsets = string_bytes(self.strings.take(order))
         labels = np.stack([self.doc_id, self.position, self.n_words, bucket])[:, order]
-        labels, compressor = np.vstack([labels, np.diff(offsets)]), zstandard.ZstdCompressor()
+        compressor = zstandard.ZstdCompressor()
         for low, high in pairwise(run_offsets(route[order])):
             strings = compressor.compress(data[offsets[low] : offsets[high]])
             yield Parcel(int(route[order[low]]), _shrink(labels[:, low:high]), strings)
@@ -106,7 +108,7 @@ class SuperKmers(NamedTuple):
         bytes, so no two different windows are ever taken for equal.
         """
         data, string_offsets = string_bytes(self.strings)
-        offsets = np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1])
+        offsets = _word_offsets(data)
         first, row = window_starts(np.searchsorted(offsets, string_offsets), window)
         hashes = SpanHasher(_word_hashes(data, offsets))(first, first + window)
         order = np.argsort(hashes)
@@ -132,6 +134,10 @@ def merge_spans(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return np.stack([doc_id[apart[:-1]], start[apart[:-1]], end[apart[1:]]])
 
 
+def _word_offsets(data: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1])
+
+
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A quick hash of each word's length and its first, middle and last eight bytes."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -152,11 +158,16 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _shrink(rows: np.ndarray) -> bytes:
-    """Compress rows of integers byte plane by byte plane, as most planes are constant."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(-1, 8).T
+    """Compress rows of integers byte plane by byte plane, as most planes are constant.
+
+    The first row has document ids, which mostly ascend, and is stored as its steps.
+    """
+    steps = np.vstack([np.diff(rows[0], prepend=0), rows[1:]])
+    planes = np.ascontiguousarray(steps, "<i8").view(np.uint8).reshape(-1, 8).T
     return zstandard.compress(planes.tobytes())
 
 
 def _expand(packed: bytes, n_rows: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").reshape(n_rows, -1)
+    steps = np.ascontiguousarray(planes.T).view("<i8").reshape(n_rows, -1)
+    return np.vstack([np.cumsum(steps[0]), steps[1:]])
