@@ -47,6 +47,26 @@ def test_a_tiled_join_equals_a_plain_one(any_layout, n_left, n_right):
     assert_same(skew.expanding_join(left, right, "key", grouped_by="a"), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("n_left, n_right", [(300, 300), (1000, 3), (3, 1000)])
+def test_a_grouped_join_equals_a_plain_one(any_layout, n_left, n_right):
+    left = skewed(any_layout, n_left, "a")
+    right = skewed(any_layout, n_right, "b").withColumn("c", F.expr("nullif(b % 3, 0)"))
+    beside = any_layout.range(5).selectExpr("id AS a", "-id AS b")
+    joined = skew.grouped_join(
+        left, right, "key", ["a", "b"], where=lambda match: match["b"] != F.col("a"), beside=beside
+    )
+    plain = left.join(right, "key").where("a <> b").unionByName(beside, allowMissingColumns=True)
+    assert_same(joined.select(plain.columns), plain)
+
+
+def test_a_large_group_is_divided_among_tasks_by_member(cramped):
+    left = skewed(cramped, 200, "a").withColumn("a", F.expr("IF(a < 150, 0, a)"))
+    joined = skew.grouped_join(left, skewed(cramped, 500, "b"), "key", ["a", "b"])
+    rows = joined.withColumn("partition", F.spark_partition_id()).toPandas()
+    assert rows.groupby("partition").size().max() < 0.15 * len(rows)
+    assert rows.groupby(["a", "b"]).partition.nunique().max() == 1
+
+
 def test_tiles_share_a_heavy_keys_output_between_tasks(cramped):
     left, right = skewed(cramped, 600, "a"), skewed(cramped, 600, "b")
     joined = skew.expanding_join(left, right, "key", grouped_by="a")
