@@ -67,6 +67,17 @@ def test_a_large_group_is_divided_among_tasks_by_member(cramped):
     assert rows.groupby(["a", "b"]).partition.nunique().max() == 1
 
 
+def test_a_linked_join_equals_two_joins_and_shuffles_none_of_its_rows(any_layout):
+    left, right = skewed(any_layout, 300, "a"), skewed(any_layout, 300, "b")
+    links = any_layout.range(0, 60_000, 7).selectExpr(
+        "id div 250 AS a", "id % 250 AS b", "nullif(id % 3, 0) AS weight"
+    )
+    joined = skew.linked_join(left, right, "key", links, ["a", "b"])
+    plain = left.join(right, "key").join(links, ["a", "b"])
+    assert "Exchange" not in physical_plan(joined).partition("Generate")[0]
+    assert_same(joined.select(plain.columns), plain)
+
+
 def test_tiles_share_a_heavy_keys_output_between_tasks(cramped):
     left, right = skewed(cramped, 600, "a"), skewed(cramped, 600, "b")
     joined = skew.expanding_join(left, right, "key", grouped_by="a")
