@@ -1,6 +1,7 @@
 """The learned models on held-out data, on odd data and on none."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from likeminded.models import blend, factors, least_squares, nearest
 from likeminded.plans import learning
 from likeminded.plans.inputs_sql import MATRIX, MOVIE_GENRES, WITH_SPLIT
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import RATINGS, assert_rows, assert_same_table, run_sql, sql_rows, table
+from tests.support import RATINGS, Stopped, assert_rows, assert_same_table, run_sql, sql_rows, table
 
 VECTORS = "id BIGINT, vector ARRAY<FLOAT>"
 PREDICTORS = [learning.factor_model_predictions, learning.blended_predictions]
@@ -272,3 +273,22 @@ def test_probing_some_cells_finds_nearly_what_probing_all_does(spark, larger_dir
     found, exact = (lists.to_pandas() for lists in results)
     good = found[score] >= found[key].map(exact.groupby(key)[score].min()) - 1e-4
     assert len(found) == len(exact) and 0.9 <= good.mean() < 1
+
+
+def few_ratings(session):
+    rows = [(user, nth, 1.0 + user * nth % 5, nth) for user in range(8) for nth in range(6)]
+    return table(session, rows, f"{RATINGS}, rated_at BIGINT")
+
+
+def blocks_of_a_fit(spark, fit):
+    """The numbers of blocks that ``fit`` asks of ALS, and the larger one of shuffle partitions."""
+    session, partitions = spark.newSession(), 11 + spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    with mock.patch.object(factors, "ALS", side_effect=Stopped) as als, pytest.raises(Stopped):
+        fit(few_ratings(session))
+    return [als.call_args.kwargs[f"num{side}Blocks"] for side in ("User", "Item")], partitions
+
+
+def test_interest_vectors_are_not_copied_to_every_shuffle_partition(spark):
+    blocks, partitions = blocks_of_a_fit(spark, factors.interest_vectors)
+    assert max(blocks) < partitions
