@@ -292,3 +292,17 @@ def blocks_of_a_fit(spark, fit):
 def test_interest_vectors_are_not_copied_to_every_shuffle_partition(spark):
     blocks, partitions = blocks_of_a_fit(spark, factors.interest_vectors)
     assert max(blocks) < partitions
+
+
+def test_a_cell_of_thousands_is_searched_exactly_without_copying_its_queries(spark):
+    points = np.random.default_rng(3).normal(size=(10_001, 4)).astype("float32")
+    scores = points[:1000] @ points[1000:].T
+    order = np.argsort(-scores, axis=1)
+    queries, items = (
+        table(spark, list(enumerate(part.tolist())), VECTORS) for part in np.split(points, [1000])
+    )
+    excluded = table(spark, list(enumerate(order[:, 0].tolist())), "query BIGINT, item BIGINT")
+    with mock.patch.object(nearest, "_cell_directions", return_value=np.eye(1, 4)):
+        matches = nearest.best_matches(queries, items, 5, excluded=excluded)
+    best = [(query, item) for query in range(1000) for item in order[query, 1:6].tolist()]
+    assert_rows(matches.drop("score"), best)
