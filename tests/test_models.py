@@ -306,3 +306,12 @@ def test_a_cell_of_thousands_is_searched_exactly_without_copying_its_queries(spa
         matches = nearest.best_matches(queries, items, 5, excluded=excluded)
     best = [(query, item) for query in range(1000) for item in order[query, 1:6].tolist()]
     assert_rows(matches.drop("score"), best)
+
+
+def test_large_fits_are_tuned_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK_ROWS", 10)
+    with mock.patch.object(factors, "side_by_side", wraps=factors.side_by_side) as together:
+        trials, model = factors.tune_factor_model(few_ratings(spark), [2], [0.1, 0.4])
+    assert all(call.args[2] == ["user_id", "movie_id"] for call in together.call_args_list)
+    assert trials.where("n_validation = 8 AND validation_rmse > 0").count() == 2
+    assert model.movies.where("size(vector) = 2").count() == 6
