@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -184,3 +185,18 @@ def test_approximate_neighbours_when_everyone_rated_the_same_movies(spark, tmp_p
     assert not found.duplicated(["user_id", "neighbour_id"]).any()
     exact.partition(-20, axis=1)
     assert (found.similarity >= exact[found.user_id, -20] - 1e-9).sum() >= 0.85 * 20 * n_users
+
+
+def test_only_the_raters_of_a_wide_movie_are_scored_a_second_time(spark):
+    """Circles of four users share six movies each. The first twelve users also rated movie 0."""
+    chance = random.Random(1)
+    rows = [
+        (user, movie, float(chance.randint(1, 5)))
+        for user in range(40)
+        for movie in [*range(1 + user // 4 * 6, 7 + user // 4 * 6), *[0] * (user < 12)]
+    ]
+    matrix = table(spark, rows, RATINGS)
+    with mock.patch.object(neighbours, "shared_ratings", wraps=pairing.shared_ratings) as rescore:
+        found = neighbours.approx_top_neighbours(matrix, block_size=6)
+    assert rescore.call_args.args[0].agg(F.max("user_id")).first()[0] < 12
+    assert_same(found, neighbours.top_neighbours(matrix))
