@@ -315,3 +315,8 @@ def test_large_fits_are_tuned_one_at_a_time(spark, monkeypatch):
     assert all(call.args[2] == ["user_id", "movie_id"] for call in together.call_args_list)
     assert trials.where("n_validation = 8 AND validation_rmse > 0").count() == 2
     assert model.movies.where("size(vector) = 2").count() == 6
+
+
+def test_rating_factors_are_not_copied_to_every_shuffle_partition(spark):
+    blocks, partitions = blocks_of_a_fit(spark, lambda rows: factors.FactorTrainer(rows).fit())
+    assert max(blocks) < partitions
