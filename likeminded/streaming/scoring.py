@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likeminded import settings
 from likeminded.functions.aggregates import percent_right, total_error, total_extent
 from likeminded.functions.dates import is_plausible_time, utc_day
 from likeminded.operators.changes import rating_events
 from likeminded.operators.matrix import CELL
-from likeminded.operators.pairing import both_directions, larger_id_first
+from likeminded.operators.pairing import as_other
 from likeminded.operators.prediction import predict_targets
 from likeminded.operators.similarity import matrix_similarity
-from likeminded.operators.skew import crowded_ids, heavy_keys, lookup_join
+from likeminded.operators.skew import crowded_ids, lookup_join
 from likeminded.operators.statistics import user_ids
 from likeminded.sources.outputs import similarity_table
 from likeminded.sources.store import summed
 from likeminded.streaming.job import StreamJob
-from likeminded.workspace import materialize, side_by_side
+
+# What an id takes in a broadcast hash table.
+_ID_BYTES = 48
 
 
 class ModelStream(StreamJob):
@@ -33,10 +36,8 @@ class ModelStream(StreamJob):
         similarities = similarity_table(spark, f"{folder}/model_similarities")
         if not similarities.has("fitted"):
             similarities.replace(matrix_similarity(self._matrix).drop("n"), "fitted")
-        self._edges = both_directions(similarities.read())
-        self._hubs = heavy_keys(self._edges, "user_id")
+        self._pairs = similarities.read()
         self._crowded = crowded_ids(self._matrix, "movie_id")
-        self._heavy = heavy_keys(self._matrix, "movie_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rating_events(stream).dropDuplicates(["event_id"])
@@ -44,15 +45,22 @@ class ModelStream(StreamJob):
     def scored(self, events: DataFrame) -> DataFrame:
         """Add ``prediction``, ``confidence`` and ``support`` to a batch of events.
 
-        The model is scanned once, for the pairs of the batch's users and the ratings of its movies.
-        All further work is on those.
+        If the batch's ids can be broadcast, the model is narrowed to the pairs of its users and the
+        ratings of its movies as it is scanned. For a larger batch that would take a shuffle of the
+        whole model, which is all that using it whole does.
         """
-        targets = events.select(CELL).distinct()
-        edges = lookup_join(self._edges, user_ids(events), "user_id", "left_semi", heavy=self._hubs)
-        movies = events.select("movie_id").distinct()
-        rated = lookup_join(self._matrix, movies, "movie_id", "left_semi", heavy=self._heavy)
-        parts = side_by_side(self.spark, materialize, [rated, larger_id_first(edges).distinct()])
-        predictions = predict_targets(targets, *parts, self._crowded)
+        targets, rated, pairs = events.select(CELL).distinct(), self._matrix, self._pairs
+        if events.count() * _ID_BYTES <= settings.broadcast_bytes(self.spark):
+            movies = F.broadcast(events.select("movie_id").distinct())
+            users = F.broadcast(user_ids(events).withColumn("active", F.lit(True)))
+            rated = rated.join(movies, "movie_id", "left_semi")
+            pairs = (
+                pairs.join(users, "user_id", "left")
+                .join(as_other(users), "other_user_id", "left")
+                .where("active OR other_active")
+                .select(pairs.columns)
+            )
+        predictions = predict_targets(targets, rated, pairs, self._crowded)
         return lookup_join(events, predictions, CELL)
 
 
