@@ -1,11 +1,11 @@
 """When each rating stood, from a rating log (see :mod:`likeminded.operators.changes`)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from likeminded.operators.matrix import CELL
 from likeminded.operators.ranking import latest, with_position_in_group
-from likeminded.operators.skew import heavy_keys
+from likeminded.operators.skew import KeySizes, heavy_keys
 from likeminded.workspace import materialize
 
 MOMENT = [*CELL, "rated_at"]
@@ -31,12 +31,39 @@ def rating_periods(changes: DataFrame) -> DataFrame:
     """One row for each unbroken period in which a rating stood, from one change per moment.
 
     ``valid_from`` is when it was set, and ``valid_to`` when another rating or a retraction ended
-    it, or null if none has. ``version`` numbers a user and movie's periods from 1. Changes are
-    numbered and joined to their neighbours, so even a rating that a bot keeps changing needs no
-    single task.
+    it, or null if none has. ``version`` numbers a user and movie's periods from 1. Ratings whose
+    changes fit in a task take one shuffle. One that a bot keeps changing is divided among tasks.
     """
     rows = changes.select(*MOMENT, "rating", F.concat_ws(":", *CELL).alias("cell"))
-    heavy, place = heavy_keys(rows, "cell"), ["cell", "position"]
+    heavy = heavy_keys(rows, "cell")
+    if not heavy:
+        return _periods_by_window(rows)
+    is_heavy = F.col("cell").isin([cell for (cell,) in heavy])
+    ordinary = _periods_by_window(rows.where(~is_heavy))
+    return ordinary.union(_periods_by_joins(rows.where(is_heavy), heavy))
+
+
+def ratings_as_of(history: DataFrame, moment: int) -> DataFrame:
+    """The matrix as it stood at the end of the second ``moment``."""
+    standing = history.where(f"valid_from <= {moment} AND (valid_to <= {moment}) IS NOT TRUE")
+    return standing.selectExpr(*CELL, "rating", "valid_from AS rated_at")
+
+
+def _periods_by_window(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(CELL).orderBy("rated_at")
+    version = F.row_number().over(in_order).cast("long").alias("version")
+    return (
+        rows.withColumn("standing", F.lag("rating").over(in_order))
+        .where("rating IS DISTINCT FROM standing")
+        .withColumn("valid_to", F.lead("rated_at").over(in_order))
+        .where("rating IS NOT NULL")
+        .select(*CELL, version, "rating", F.col("rated_at").alias("valid_from"), "valid_to")
+    )
+
+
+def _periods_by_joins(rows: DataFrame, heavy: KeySizes) -> DataFrame:
+    """Number the changes and join them to their neighbours, which needs no rating in one task."""
+    place = ["cell", "position"]
 
     def numbered(some: DataFrame) -> DataFrame:
         in_order = with_position_in_group(some.drop("position"), "cell", ["rated_at"], heavy)
@@ -49,9 +76,3 @@ def rating_periods(changes: DataFrame) -> DataFrame:
     return numbered(turns.where("rating IS NOT NULL").join(ends, place, "left")).selectExpr(
         *CELL, "position AS version", "rating", "rated_at AS valid_from", "valid_to"
     )
-
-
-def ratings_as_of(history: DataFrame, moment: int) -> DataFrame:
-    """The matrix as it stood at the end of the second ``moment``."""
-    standing = history.where(f"valid_from <= {moment} AND (valid_to <= {moment}) IS NOT TRUE")
-    return standing.selectExpr(*CELL, "rating", "valid_from AS rated_at")
