@@ -26,7 +26,7 @@ from likeminded.operators.pairing import PAIR, sum_over_shared_movies
 from likeminded.operators.prediction import neighbour_votes
 from likeminded.operators.recommendation import LIST_LENGTH
 from likeminded.operators.selection import drop_undefined
-from likeminded.operators.skew import expanding_join, heavy_keys, lookup_join
+from likeminded.operators.skew import heavy_keys, linked_join, lookup_join
 from likeminded.workspace import materialize
 
 # Each trial adds six sums to a pair's row. Many more make generated code too long to be compiled.
@@ -88,8 +88,7 @@ def neighbourhood_size_sweep(split: Split, sizes: Sequence[int] = (5, 10, 20, 50
     weights = (f"IF(rank <= {k}, similarity, NULL)" for k in sizes)
     per_size = (F.expr(f"sum(other_rating * {weight}) / sum({weight})") for weight in weights)
     predictions = (
-        expanding_join(test.select(CELL), lists, "user_id", grouped_by=CELL)
-        .join(theirs, ["neighbour_id", "movie_id"])
+        linked_join(lists, test.select(CELL), "user_id", theirs, ["neighbour_id", "movie_id"])
         .groupBy(CELL)
         .agg(F.array(*per_size).alias("predictions"))
     )
