@@ -78,6 +78,18 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """What collecting ``rows`` writes to shuffles, in a session without adaptive execution."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def sql_rows(statement: str, data_dir: str, **more: pa.Table) -> list[tuple]:
     """The result of :func:`run_sql` as tuples."""
     return list(zip(*(column.to_pylist() for column in run_sql(statement, data_dir, **more))))
