@@ -2,6 +2,7 @@ import time
 from unittest import mock
 
 from likeminded import workspace
+from likeminded.sources import store
 
 
 def test_only_a_long_step_asks_for_its_shuffles_to_be_released(monkeypatch):
@@ -18,3 +19,9 @@ def test_only_a_long_step_asks_for_its_shuffles_to_be_released(monkeypatch):
             time.sleep(0.01)
         n_meanwhile = collect.call_count
     assert 0 < n_meanwhile < collect.call_count
+
+
+def test_writing_a_table_releases_its_shuffles_too(spark, tmp_path):
+    with mock.patch.object(store, "releasing_shuffles", wraps=workspace.releasing_shuffles) as step:
+        assert store.publish(spark.range(3), str(tmp_path / "numbers")).count() == 3
+    step.assert_called_once_with(spark)
