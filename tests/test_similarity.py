@@ -200,3 +200,13 @@ def test_only_the_raters_of_a_wide_movie_are_scored_a_second_time(spark):
         found = neighbours.approx_top_neighbours(matrix, block_size=6)
     assert rescore.call_args.args[0].agg(F.max("user_id")).first()[0] < 12
     assert_same(found, neighbours.top_neighbours(matrix))
+
+
+def test_a_movie_with_a_small_share_of_all_pairs_does_not_widen_every_rating(spark):
+    """Its 30 raters count as a crowd here, but make fewer pairs than there are ratings."""
+    session = spark.newSession()
+    session.conf.set(settings.TILE_ROWS, "400")
+    others = session.range(10, 2010).selectExpr("id", "IF(id < 37, 2L, id)", "3.0D")
+    pairs = similarity.matrix_similarity(table(session, THREE_USERS, RATINGS).union(others))
+    assert "held_0_rating" not in physical_plan(pairs, "formatted")
+    assert_rows(pairs, SIMILARITIES)
