@@ -1,7 +1,7 @@
 """Measuring predictors and lists on ratings that they weren't fitted on."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -22,7 +22,7 @@ from likeminded.functions.scale import is_on_scale, rounded
 from likeminded.operators.catalog import in_each_genre
 from likeminded.operators.matrix import CELL, Split
 from likeminded.operators.neighbours import top_neighbours
-from likeminded.operators.pairing import PAIR, sum_over_shared_movies
+from likeminded.operators.pairing import PAIR, PER_PAIR, shared_movies, sum_over_shared_movies
 from likeminded.operators.prediction import neighbour_votes
 from likeminded.operators.recommendation import LIST_LENGTH
 from likeminded.operators.selection import drop_undefined
@@ -104,7 +104,15 @@ def cross_validate(matrix: DataFrame, folds: int = 5) -> DataFrame:
     """Coverage and error of each ``fold`` when it is predicted from the other folds."""
     fold = f"int((pmod(user_id, {folds}) + pmod(movie_id, {folds})) % {folds})"
     parts = matrix.selectExpr(*CELL, "rating", f"{fold} AS part")
-    return _trial_scores(parts, range(folds), "<>").withColumnRenamed("part", "fold")
+
+    def over_other_folds(term: str) -> str:
+        sums = (
+            f"WHEN {one} THEN sum(IF({one} IN (part, other_part), 0, {term})) OVER ({PER_PAIR})"
+            for one in range(folds)
+        )
+        return f"CASE part {' '.join(sums)} END"
+
+    return _part_scores(parts, "<>", over_other_folds).withColumnRenamed("part", "fold")
 
 
 def yearly_backtest(dated: DataFrame) -> DataFrame:
@@ -152,6 +160,25 @@ def catalog_coverage(lists: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
+def _part_scores(parts: DataFrame, trains: str, summed: Callable[[str], str]) -> DataFrame:
+    """Predict each part from the parts that compare to it as ``trains`` says.
+
+    One pairing of the raters serves all parts, for similarities and votes alike. ``summed`` gives
+    the SQL that adds up a term over those of a pair's movies that a vote's part may be fitted on.
+    """
+    moments = (f"{summed(term)} AS {name}" for name, term in rating_terms("", "other_").items())
+    predictions = (
+        shared_movies(parts, min_shared=2)
+        .selectExpr("*", *moments)
+        .where(f"other_part {trains} part AND n > 1")
+        .withColumn("similarity", F.expr(pearson()))
+        .groupBy(CELL)
+        .agg(weighted_mean("other_rating", "similarity").alias("prediction"))
+    )
+    scored = parts.join(predictions, CELL, "left")
+    return scored.groupBy("part").agg(*coverage(), mae(), accuracy_pct())
+
+
 def _trial_scores(parts: DataFrame, tested: Sequence[int], trains: str) -> DataFrame:
     """Predict each ``tested`` part from the parts that compare to it as ``trains`` says."""
     batches = [tested[i : i + _TRIALS_PER_PASS] for i in range(0, len(tested), _TRIALS_PER_PASS)]

@@ -210,3 +210,21 @@ def test_a_movie_with_a_small_share_of_all_pairs_does_not_widen_every_rating(spa
     pairs = similarity.matrix_similarity(table(session, THREE_USERS, RATINGS).union(others))
     assert "held_0_rating" not in physical_plan(pairs, "formatted")
     assert_rows(pairs, SIMILARITIES)
+
+
+@pytest.mark.parametrize("tile_rows", [200, 10**6])
+def test_shared_movies_are_listed_once_whether_held_back_or_not(spark, tile_rows):
+    chance = random.Random(4)
+    rows = [
+        (user, movie, float(chance.randint(1, 5)))
+        for user in range(120)
+        for movie in range(40)
+        if chance.random() < (0.6 if movie < 3 else 0.04)
+    ]
+    session = spark.newSession()
+    session.conf.set(settings.TILE_ROWS, str(tile_rows))
+    matrix = table(session, rows, RATINGS)
+    found, plain = pairing.shared_movies(matrix, min_shared=2), pairing.co_ratings(matrix)
+    assert ("held_2_rating" in physical_plan(found, "formatted")) == (tile_rows == 200)
+    overlap = "count(*) OVER (PARTITION BY user_id, other_user_id) AS n"
+    assert_same(*(one.selectExpr(*plain.columns, overlap).where("n > 1") for one in (found, plain)))
