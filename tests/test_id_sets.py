@@ -1,7 +1,8 @@
 import pytest
 
 from likeminded.operators.id_sets import IdSet
-from tests.support import assert_rows, physical_plan, table
+from likeminded.operators.selection import ratings_related_to_users
+from tests.support import RATINGS, THREE_USERS, assert_rows, physical_plan, table
 
 WANTED = [-(2**63), -65, -1, 0, 63, 63, 64, 5 * 10**9, 2**63 - 1]
 OTHERS = [-64, -2, 1, 62, 65, 127, 5 * 10**9 + 64, 2**63 - 2]
@@ -20,3 +21,12 @@ def test_millions_of_ids_are_looked_up_without_shuffling_the_table(spark):
     marked = even.mark(spark.range(5_999_000, 9_000_000), "id", "found")
     assert "Exchange" not in physical_plan(marked).partition("Range")[0]
     assert marked.where("found").count() == 500
+
+
+def test_related_ratings_are_found_as_the_table_is_scanned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    users = table(session, [(1,)], "user_id BIGINT")
+    related = ratings_related_to_users(table(session, THREE_USERS, RATINGS), users)
+    assert "SortMergeJoin" not in physical_plan(related)
+    assert_rows(related, [row for row in THREE_USERS if row[1] != 5])
