@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, GroupedData
@@ -22,16 +21,12 @@ from likeminded.functions.scale import is_on_scale, rounded
 from likeminded.operators.catalog import in_each_genre
 from likeminded.operators.matrix import CELL, Split
 from likeminded.operators.neighbours import top_neighbours
-from likeminded.operators.pairing import PAIR, PER_PAIR, shared_movies, sum_over_shared_movies
-from likeminded.operators.prediction import neighbour_votes
+from likeminded.operators.pairing import PER_PAIR, shared_movies
 from likeminded.operators.recommendation import LIST_LENGTH
 from likeminded.operators.selection import drop_undefined
 from likeminded.operators.skew import heavy_keys, linked_join, lookup_join
 from likeminded.workspace import materialize
 
-# Each trial adds six sums to a pair's row. Many more make generated code too long to be compiled.
-_TRIALS_PER_PASS = 5
-
 
 def holdout_accuracy(predicted: DataFrame) -> DataFrame:
     """Each user's ``n_test``, ``n_predicted`` and ``accuracy``."""
@@ -118,9 +113,13 @@ def cross_validate(matrix: DataFrame, folds: int = 5) -> DataFrame:
 def yearly_backtest(dated: DataFrame) -> DataFrame:
     """Coverage and error of each ``test_year`` when it is predicted from the years before it."""
     parts = dated.select(*CELL, "rating", F.year(utc_day()).alias("part"))
-    # There are at most 105 plausible years.
-    years = sorted(parts.agg(F.collect_set("part")).first()[0])
-    return _trial_scores(parts, years[1:], "<").withColumnRenamed("part", "test_year")
+
+    def over_earlier_years(term: str) -> str:
+        # A vote comes from an earlier year, so the later of its two years is the one under test.
+        earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"sum({term}) OVER ({PER_PAIR} ORDER BY greatest(part, other_part) {earlier})"
+
+    return _part_scores(parts, "<", over_earlier_years).withColumnRenamed("part", "test_year")
 
 
 def ranking_quality(
@@ -179,46 +178,6 @@ def _part_scores(parts: DataFrame, trains: str, summed: Callable[[str], str]) ->
     return scored.groupBy("part").agg(*coverage(), mae(), accuracy_pct())
 
 
-def _trial_scores(parts: DataFrame, tested: Sequence[int], trains: str) -> DataFrame:
-    """Predict each ``tested`` part from the parts that compare to it as ``trains`` says."""
-    batches = [tested[i : i + _TRIALS_PER_PASS] for i in range(0, len(tested), _TRIALS_PER_PASS)]
-    nothing = parts.selectExpr(*CELL, "double(NULL) AS prediction").limit(0)
-    predictions = reduce(
-        DataFrame.union, (_predict_trials(parts, batch, trains) for batch in batches), nothing
-    )
-    scored = parts.join(predictions, CELL, "left")
-    return scored.groupBy("part").agg(*coverage(), mae(), accuracy_pct())
-
-
-def _predict_trials(parts: DataFrame, tested: Sequence[int], trains: str) -> DataFrame:
-    """Run several trials on one pairing of the raters: each pair gets a similarity per trial."""
-
-    def terms(a: str, b: str) -> dict[str, str]:
-        usable = {part: f"{a}part {trains} {part} AND {b}part {trains} {part}" for part in tested}
-        return {
-            f"{moment}_{part}": f"IF({usable[part]}, {term}, 0)"
-            for part in tested
-            for moment, term in rating_terms(a, b).items()
-        }
-
-    names = {part: f"similarity_{part}" for part in tested}
-    training = parts.where(" OR ".join(f"part {trains} {part}" for part in tested))
-    similarities = materialize(
-        sum_over_shared_movies(training, terms, min_shared=2)
-        .where(" OR ".join(f"n_{part} > 1" for part in tested))
-        .selectExpr(*PAIR, *(f"{pearson(f'_{part}')} AS {name}" for part, name in names.items()))
-    )
-    targets = parts.where(F.col("part").isin(list(tested))).drop("rating")
-    own_trial = " ".join(f"WHEN {part} THEN {name}" for part, name in names.items())
-    return (
-        neighbour_votes(targets, training, similarities)
-        .where(f"other_part {trains} part")
-        .withColumn("similarity", F.expr(f"CASE part {own_trial} END"))
-        .groupBy(CELL)
-        .agg(weighted_mean("other_rating", "similarity").alias("prediction"))
-    )
-
-
 def _with_every_group(guesses: DataFrame, column: str, values: Sequence) -> GroupedData:
     """Group by ``column`` so that each of ``values`` gets a row, even with nothing to score."""
     blanks = guesses.sparkSession.range(1).select(F.explode(F.lit(list(values))).alias(column))
