@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likeminded import settings
 from likeminded.functions.aggregates import percent_right, total_error, total_extent
 from likeminded.functions.dates import is_plausible_time, utc_day
 from likeminded.operators.changes import rating_events
 from likeminded.operators.matrix import CELL
-from likeminded.operators.pairing import as_other
 from likeminded.operators.prediction import predict_targets
 from likeminded.operators.similarity import matrix_similarity
 from likeminded.operators.skew import crowded_ids, lookup_join
-from likeminded.operators.statistics import user_ids
 from likeminded.sources.outputs import similarity_table
 from likeminded.sources.store import summed
 from likeminded.streaming.job import StreamJob
 
-# What an id takes in a broadcast hash table.
-_ID_BYTES = 48
-
 
 class ModelStream(StreamJob):
     """A job that scores each rating event once, with a model that events never change.
@@ -49,18 +43,8 @@ class ModelStream(StreamJob):
         ratings of its movies as it is scanned. For a larger batch that would take a shuffle of the
         whole model, which is all that using it whole does.
         """
-        targets, rated, pairs = events.select(CELL).distinct(), self._matrix, self._pairs
-        if events.count() * _ID_BYTES <= settings.broadcast_bytes(self.spark):
-            movies = F.broadcast(events.select("movie_id").distinct())
-            users = F.broadcast(user_ids(events).withColumn("active", F.lit(True)))
-            rated = rated.join(movies, "movie_id", "left_semi")
-            pairs = (
-                pairs.join(users, "user_id", "left")
-                .join(as_other(users), "other_user_id", "left")
-                .where("active OR other_active")
-                .select(pairs.columns)
-            )
-        predictions = predict_targets(targets, rated, pairs, self._crowded)
+        targets, model = events.select(CELL).distinct(), (self._matrix, self._pairs, self._crowded)
+        predictions = predict_targets(targets, *model, narrow=True)
         return lookup_join(events, predictions, CELL)
 
 

@@ -5,7 +5,7 @@ import pytest
 from likeminded.operators import accuracy, prediction, similarity
 from likeminded.recommender import PAIRINGS, Recommender
 from likeminded.sources.tables import read_table
-from tests.support import RATINGS, THREE_USERS, assert_rows, assert_same, table
+from tests.support import RATINGS, THREE_USERS, assert_rows, assert_same, shuffled_bytes, table
 
 WEIGHTED = f"{RATINGS}, similarity DOUBLE"
 PREDICTIONS = "user_id BIGINT, movie_id BIGINT, prediction DOUBLE"
@@ -97,3 +97,21 @@ def test_the_stages_of_some_users_are_their_rows_of_the_whole_run(spark, odd_dir
 def test_an_unknown_pairing_is_refused(spark):
     with pytest.raises(ValueError, match="pairing"):
         Recommender(table(spark, THREE_USERS, RATINGS), "some")
+
+
+def test_a_few_targets_do_not_shuffle_the_whole_model(spark):
+    """Each of 2,000 users rated 10 movies and is linked to the 20 users before them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    matrix = session.range(20_000).selectExpr(
+        "id div 10 AS user_id", "id div 10 + id % 10 AS movie_id", "1D + id % 3 AS rating"
+    )
+    pairs = session.range(40_000).selectExpr(
+        "id div 20 AS user_id", "id div 20 - 1 - id % 20 AS other_user_id", "sin(id) AS similarity"
+    )
+    targets = session.range(100, 110).selectExpr("id AS user_id", "id + 12 AS movie_id")
+    narrow, whole = (
+        prediction.predict_targets(targets, matrix, pairs, narrow=one) for one in (True, False)
+    )
+    assert shuffled_bytes(narrow) < shuffled_bytes(whole) / 10
+    assert_same(narrow, whole.where("support > 0"))
