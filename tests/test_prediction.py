@@ -2,10 +2,19 @@ import math
 
 import pytest
 
+from likeminded import settings
 from likeminded.operators import accuracy, prediction, similarity
 from likeminded.recommender import PAIRINGS, Recommender
 from likeminded.sources.tables import read_table
-from tests.support import RATINGS, THREE_USERS, assert_rows, assert_same, shuffled_bytes, table
+from tests.support import (
+    RATINGS,
+    THREE_USERS,
+    assert_rows,
+    assert_same,
+    parquet_writes,
+    shuffled_bytes,
+    table,
+)
 
 WEIGHTED = f"{RATINGS}, similarity DOUBLE"
 PREDICTIONS = "user_id BIGINT, movie_id BIGINT, prediction DOUBLE"
@@ -115,3 +124,17 @@ def test_a_few_targets_do_not_shuffle_the_whole_model(spark):
     )
     assert shuffled_bytes(narrow) < shuffled_bytes(whole) / 10
     assert_same(narrow, whole.where("support > 0"))
+
+
+def test_a_few_targets_on_a_crowded_movie_take_no_second_pass_over_the_links(spark):
+    session = spark.newSession()
+    session.conf.set(settings.TILE_ROWS, "400")
+    matrix = session.range(2000).selectExpr(
+        "id AS user_id", "IF(id < 30, 2L, id) AS movie_id", "1D + id % 5 AS rating"
+    )
+    targets = table(session, [(50, 2)], "user_id BIGINT, movie_id BIGINT")
+    pairs = table(session, [(50, 3, 0.5)], "user_id LONG, other_user_id LONG, similarity DOUBLE")
+    with parquet_writes() as stages:
+        predicted = prediction.predict_targets(targets, matrix, pairs)
+    assert not stages
+    assert_rows(predicted, [(50, 2, 4.0, 0.5, 1)])
