@@ -90,8 +90,10 @@ def user_influence(
         )
     )
     heavy = heavy_keys(flows, "source")
-    restarts = (1 - damping) * even_share * F.expr("count_if(NOT follows)")
-    received = restarts + damping * F.expr("sum(value * share)")
+    # Spark would infer this for only some of the steps, which then couldn't share one shuffle.
+    flows = flows.where("node IS NOT NULL")
+    restart = F.when(F.col("follows"), 0.0).otherwise((1 - damping) * even_share)
+    received = F.sum(restart + damping * F.col("value") * F.col("share"))
 
     def passed_on(values: DataFrame) -> DataFrame:
         sources = values.withColumnRenamed("node", "source").hint("shuffle_hash")
