@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likeminded.functions.scale import clamp_to_scale
-from likeminded.models.biases import fit_baseline
-from likeminded.operators.matrix import CELL, hold_out_latest
-from likeminded.operators.pairing import PAIR
-from likeminded.operators.prediction import neighbour_votes
-from likeminded.operators.similarity import positive_similarity
+from likeminded.models.biases import Biases, fit_baselines
+from likeminded.operators.matrix import CELL, Split, hold_out_latest
+from likeminded.operators.prediction import fit_and_vote
+from likeminded.operators.similarity import positive_part
 from likeminded.operators.skew import heavy_keys, lookup_join
+from likeminded.operators.votes import in_stages
 from likeminded.workspace import materialize
 
 # What may be added to the neighbour prediction, each with a learned weight.
@@ -37,38 +37,60 @@ def blended_predictions(targets: DataFrame, training: DataFrame) -> DataFrame:
     earlier ones, so it sees the features as they behave on unseen ratings. It is a ridge regression
     around the neighbour prediction: the fewer examples there are, the closer it stays to that.
     """
-    earlier, later = hold_out_latest(training)
+    stages = hold_out_latest(training)
+    early_biases, biases = fit_baselines(in_stages(stages), ["stage = 0", "true"])
+    early_votes, votes = _neighbour_sums(stages, targets, [early_biases, biases])
+    examples = _with_features(stages.test, early_biases, early_votes)
     error = "rating - neighbour_prediction"
     products = [f"coalesce(sum(({a}) * ({b})), 0)" for a in TERMS for b in [*TERMS, error]]
-    sums = np.reshape(_with_features(later, earlier).selectExpr(products).first(), (len(TERMS), -1))
+    sums = np.reshape(examples.selectExpr(products).first(), (len(TERMS), -1))
     weights = np.linalg.solve(sums[:, :-1] + _PRIOR_EXAMPLES * np.eye(len(TERMS)), sums[:, -1])
     additions = (weight * F.expr(term) for weight, term in zip(weights.tolist(), TERMS))
     mixed = clamp_to_scale(sum(additions, F.col("neighbour_prediction")))
-    return _with_features(targets, training).select(*targets.columns, mixed.alias("prediction"))
+    features = _with_features(targets, biases, votes)
+    return features.select(*targets.columns, mixed.alias("prediction"))
 
 
-def _with_features(targets: DataFrame, known: DataFrame) -> DataFrame:
-    """Add what the :data:`TERMS` read, none of it null, from the ``known`` ratings alone."""
-    biases = fit_baseline(known)
-    residuals = biases.with_baseline(known).selectExpr(*CELL, "rating - baseline AS residual")
-    weights = positive_similarity(known, min_shared=3).selectExpr(
-        *PAIR, f"similarity * n / (n + {_HALF_TRUST_OVERLAP}) AS weight"
-    )
-    shifts = (
-        neighbour_votes(targets.select(CELL), materialize(residuals), materialize(weights))
-        .groupBy(CELL)
+def _neighbour_sums(stages: Split, targets: DataFrame, biases: list[Biases]) -> list[DataFrame]:
+    """The votes of the earlier ratings on the later ones, and of both on the targets, summed up.
+
+    A vote is a rating less its user's bias. The rest of the baseline is the same for all votes on
+    a movie, so it can be taken off their sum.
+    """
+
+    def trusted(pairs: DataFrame) -> DataFrame:
+        weight = F.expr(f"similarity * n / (n + {_HALF_TRUST_OVERLAP})")
+        return positive_part(pairs).withColumn("similarity", weight)
+
+    levels = [one.users.selectExpr("user_id", "bias AS level") for one in biases]
+    sums = materialize(
+        fit_and_vote(stages, targets, min_shared=3, weigh=trusted, levels=levels)
+        .groupBy("stage", *CELL)
         .agg(
-            F.expr("sum(weight * other_residual) / (sum(weight) + 0.5) AS shift"),
-            F.expr("avg(weight) AS confidence"),
+            F.expr("sum(similarity * other_rating) AS weighted"),
+            F.expr("sum(similarity) AS weight"),
+            F.expr("count(*) AS n_votes"),
         )
     )
-    rows = biases.with_baseline(targets)
-    for key in CELL:
-        means = known.groupBy(key).agg(F.avg("rating").alias(f"{key}_mean"))
-        rows = lookup_join(rows, means, key, "left", heavy=heavy_keys(targets, key))
+    return [sums.where(f"stage = {stage}").drop("stage") for stage in range(len(stages))]
+
+
+def _with_features(targets: DataFrame, biases: Biases, sums: DataFrame) -> DataFrame:
+    """Add what the :data:`TERMS` read, none of it null, from what was fitted on other ratings."""
+    rows = targets
+    for key, side in zip(CELL, (biases.users, biases.movies)):
+        own = side.selectExpr(key, f"bias AS {key}_bias", f"average AS {key}_mean")
+        rows = lookup_join(rows, own, key, "left", heavy=heavy_keys(targets, key))
+    unknown = {f"{key}_bias": 0 for key in CELL} | {f"{key}_mean": biases.mean for key in CELL}
+    shift = "(_weighted - _weight * (overall_mean + movie_id_bias)) / (_weight + 0.5)"
     return (
-        rows.join(shifts, CELL, "left")
-        .fillna({"shift": 0, "confidence": 0} | {f"{key}_mean": biases.mean for key in CELL})
-        .selectExpr("*", "baseline + shift AS neighbour_prediction")
+        rows.join(sums.toDF(*CELL, "_weighted", "_weight", "_n_votes"), CELL, "left")
+        .fillna(unknown)
         .withColumn("overall_mean", F.lit(biases.mean))
+        .selectExpr("*", "overall_mean + user_id_bias + movie_id_bias AS baseline")
+        .selectExpr(
+            "*",
+            f"baseline + coalesce({shift}, 0) AS neighbour_prediction",
+            "coalesce(_weight / _n_votes, 0) AS confidence",
+        )
     )
