@@ -2,7 +2,7 @@
 
 import pytest
 
-from likeminded.models import biases, blend
+from likeminded.models import biases, blend, factors
 from tests.support import assert_same, parquet_writes, physical_plan
 
 
@@ -32,3 +32,13 @@ def test_baselines_fitted_together_equal_those_fitted_alone(spark, cramped):
         for key, ours, theirs in zip(("user_id", "movie_id"), together[1:], alone[1:]):
             averages = rows.groupBy(key).avg("rating").toDF(key, "average")
             assert_same(ours, theirs.join(averages, key))
+
+
+def test_residuals_are_computed_and_renumbered_in_one_stored_copy(spark):
+    matrix = dated_matrix(spark)
+    with parquet_writes() as stages:
+        factors.FactorTrainer(matrix)
+    [path] = [path for rows, path in stages if {"user_id", "movie_id"} <= set(rows.columns)]
+    baselines = biases.fit_baseline(matrix).with_baseline(matrix)
+    residuals = baselines.selectExpr("user_id", "movie_id", "rating - baseline AS value")
+    assert_same(spark.read.parquet(path).select(residuals.columns), residuals)
