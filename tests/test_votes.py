@@ -74,3 +74,11 @@ def test_item_based_predictions_store_no_movie_pairs(spark):
     pairs = similarity.positive_similarity(training, 3)
     stepwise = transposed(prediction.predict_targets(test, training, pairs))
     assert_same(predicted, stepwise.select(predicted.columns))
+
+
+def test_mean_centred_predictions_store_only_the_means(spark, monkeypatch):
+    with parquet_writes() as stages:
+        predicted = prediction.predict_mean_centred(random_split(spark))
+    assert [rows.columns for rows, _ in stages] == [["user_id", "mean"]]
+    monkeypatch.setattr(prediction, "SMALL_AUDIENCE", -1)
+    assert_same(predicted, prediction.predict_mean_centred(random_split(spark)))
