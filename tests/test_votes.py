@@ -82,3 +82,17 @@ def test_mean_centred_predictions_store_only_the_means(spark, monkeypatch):
     assert [rows.columns for rows, _ in stages] == [["user_id", "mean"]]
     monkeypatch.setattr(prediction, "SMALL_AUDIENCE", -1)
     assert_same(predicted, prediction.predict_mean_centred(random_split(spark)))
+
+
+def test_held_out_predictions_store_similarities_only_for_large_audiences(spark):
+    training, test = random_split(spark)
+    with parquet_writes() as stages:
+        predicted = prediction.predict_held_out(Split(training, test))
+    assert not stages
+    pairs = similarity.matrix_similarity(training)
+    assert_same(predicted, prediction.predict_targets(test, training, pairs))
+
+    dense = random_ratings(spark, 200, 5, 1.0)
+    with parquet_writes() as stages:
+        prediction.predict_held_out(Split(dense.where("movie_id > 0"), dense.where("movie_id = 0")))
+    assert any("similarity" in rows.columns for rows, _ in stages)
